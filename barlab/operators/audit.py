@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from barlab.functions.formulas import project, summarize
 from barlab.functions.prices import AUDIT_PAYLOAD, LAST_ON_ANY_MARKET, REASONS
 from barlab.functions.text import read_logged_number
+from barlab.operators.joins import look_up
 from barlab.operators.validation import choose_bars, rejected
 from barlab.sources.schemas import AUDIT_KEY, BAR_KEY
 
@@ -42,7 +43,7 @@ def review(audit_log: DataFrame, validated: DataFrame) -> DataFrame:
     replacements = project(latest, *BAR_KEY, replacement_close="close")
     numbers = {name: read_logged_number("raw_data", entry) for name, entry in LOGGED_ENTRIES.items()}
     entries = project(audit_log.distinct(), *AUDIT_KEY, "raw_data", **numbers)
-    return entries.join(replacements, list(BAR_KEY), "left")
+    return look_up(entries, replacements, BAR_KEY, "left")
 
 
 def monthly_reject_rates(audit_log: DataFrame, bars: DataFrame) -> DataFrame:

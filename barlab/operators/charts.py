@@ -10,6 +10,7 @@ from barlab.functions.formulas import day, derive, project, summarize
 from barlab.functions.indicators import SERIES
 from barlab.operators.averages import with_moving_averages
 from barlab.operators.history import date_range
+from barlab.operators.joins import look_up
 from barlab.sources.schemas import BAR_KEY
 
 REQUESTS_PER_SHARD = 32
@@ -47,7 +48,8 @@ def answer_requests(
     demand = summarize(
         periods, ["symbol"], n_shards=f"least(ceil(count(*) / {per_shard:d}), {MAX_SHARDS})"
     )
-    dealt = derive(periods.join(demand, "symbol"), shard="pmod(xxhash64(request_id), n_shards)")
+    shard = "pmod(xxhash64(request_id), n_shards)"
+    dealt = derive(look_up(periods, demand, ["symbol"]), shard=shard)
     ladder = with_moving_averages(bars.selectExpr(*BAR_KEY, "close").join(demand, "symbol"))
     copies = project(ladder, *BAR_KEY, *SERIES, shard="explode(sequence(0L, n_shards - 1))")
     answers = copies.join(dealt.hint("merge"), ["symbol", "shard"])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from barlab.functions.formulas import derive, project, summarize
 from barlab.functions.indicators import FEATURES, without_noise
 from barlab.operators.history import with_close_return
+from barlab.operators.joins import look_up
 from barlab.operators.ranking import with_position
 from barlab.runtime import checkpoint
 
@@ -46,7 +47,7 @@ def rank_correlations(labelled: DataFrame) -> DataFrame:
     )
     by_outcome = with_position(checkpoint(outcomes), ["pred_date"], ["outcome", "symbol"])
     outcome_ranks = summarize(by_outcome, ["pred_date", "outcome"], outcome_rank=mean_rank)
-    ranked = checkpoint(by_outcome.join(outcome_ranks, ["pred_date", "outcome"]))
+    ranked = checkpoint(look_up(by_outcome, outcome_ranks, ["pred_date", "outcome"]))
 
     group = ["pred_date", "feature"]
     values = derive(_one_row_per_feature(ranked, "outcome_rank"), value=without_noise("value"))

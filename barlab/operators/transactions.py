@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from barlab.functions.formulas import project, summarize
 from barlab.functions.prices import MARKET_RANK
+from barlab.operators.joins import look_up
 from barlab.operators.ranking import top_per_group
 from barlab.runtime import checkpoint
 from barlab.sources.schemas import DOWNLOAD
@@ -56,7 +57,7 @@ def _describe(kept_rows: DataFrame, bars: DataFrame) -> DataFrame:
     stored = summarize(bars, ["symbol"], stored_days="collect_list(trade_date)")
     clashes = "size(days) < n_kept OR coalesce(arrays_overlap(days, stored_days), false)"
     return project(
-        downloads.join(stored, "symbol", "left"),
+        look_up(downloads, stored, ["symbol"], "left"),
         *DOWNLOAD,
         "n_kept",
         first_date="array_min(days)",

@@ -4,16 +4,25 @@ BAR = "trade_date, symbol, open, high, low, close, volume, market"
 TICKERS = "SELECT symbol, market FROM listings WHERE length(symbol) = 4"
 
 
-def validated(raw: str) -> str:
-    """The distinct rows of ``raw`` up to the as-of date, with their predecessor and reason."""
+def conformed(raw: str) -> str:
+    """The rows of ``raw`` with null for NaN.
+
+    NaN is found by its text: DuckDB skips ``isnan`` where Parquet's statistics suggest there is none.
+    """
     prices = ", ".join(
-        f"CASE WHEN NOT isnan({price}) THEN {price} END AS {price}"
+        f"CASE WHEN {price}::VARCHAR NOT LIKE '%nan' THEN {price} END AS {price}"
         for price in ("open", "high", "low", "close", "adj_close")
     )
+    return f"SELECT * REPLACE ({prices}) FROM ({raw})"
+
+
+def validated(raw: str) -> str:
+    """The distinct rows of ``raw`` up to the as-of date, with their predecessor and reason."""
     return f"""
         WITH dated AS (
-            SELECT DISTINCT download_id, row_no, symbol, market, trade_date, {prices}, volume
-            FROM ({raw}) WHERE trade_date <= DATE '2025-12-03'
+            SELECT DISTINCT download_id, row_no, symbol, market, trade_date,
+                            open, high, low, close, adj_close, volume
+            FROM ({conformed(raw)}) WHERE trade_date <= DATE '2025-12-03'
         ), checked AS (
             SELECT *, CASE WHEN open + high + low + close IS NULL THEN 'missing_price'
                            WHEN open <= 0 OR high <= 0 OR low <= 0 OR close <= 0

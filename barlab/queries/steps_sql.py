@@ -1,13 +1,10 @@
 """The single steps as DuckDB SQL over views named like the input tables."""
 
 from barlab.queries.features_sql import FEATURE_SNAPSHOT, LABELLED_SET, LOOKBACK
-from barlab.queries.loading_sql import BAR, REFRESH_STORE, VALIDATED
+from barlab.queries.loading_sql import BAR, REFRESH_STORE, VALIDATED, conformed
 from barlab.queries.series_sql import LATEST_BARS, LATEST_RETURNS, LENGTHS, MA_LADDER, SERIES
 
-CONFORM_BARS = """
-    SELECT download_id, row_no, symbol, market, trade_date,
-           nullif(COLUMNS('^(open|high|low|close|adj_close)$'), 'NaN'::DOUBLE), volume
-    FROM raw_bars"""
+CONFORM_BARS = conformed("SELECT * EXCLUDE (fetched_at) FROM raw_bars")
 
 DROP_FUTURE_BARS = f"SELECT * FROM ({CONFORM_BARS}) WHERE trade_date <= DATE '2025-12-03'"
 

@@ -3,14 +3,14 @@
 The other streams end with the tables of batch queries, and are compared with the SQL of those.
 """
 
-from barlab.queries.loading_sql import BAR
+from barlab.queries.loading_sql import BAR, conformed
 
-_GRADED_ROWS = """
+_GRADED_ROWS = f"""
     SELECT *, CASE WHEN trade_date IS NULL OR trade_date > DATE '2025-12-03' THEN 'bad_date'
-                   WHEN coalesce(isnan(open + high + low + close), true) THEN 'missing_price'
+                   WHEN open + high + low + close IS NULL THEN 'missing_price'
                    WHEN low > 0 AND open BETWEEN low AND high AND close BETWEEN low AND high
                    THEN 'sound' ELSE 'invalid_price' END AS quality
-    FROM (SELECT DISTINCT * FROM raw_bars)"""
+    FROM (SELECT DISTINCT * FROM ({conformed("FROM raw_bars")}))"""
 
 STREAM_QUALITY_COUNTS = f"""
     SELECT time_bucket(INTERVAL 10 MINUTES, make_timestamp(epoch_us(fetched_at))) AS window_start,
