@@ -23,8 +23,9 @@ def relative_change(now: str, before: str) -> str:
 
 
 def one_bar_return(series: str, bars_back: int = 0) -> str:
-    """The change of ``series`` into the last bar, or into one that many bars before it."""
-    return relative_change(earlier(series, bars_back), earlier(series, bars_back + 1))
+    """The change of ``series`` into the last bar, or into one that many before; 0 from a zero."""
+    now, before = earlier(series, bars_back), earlier(series, bars_back + 1)
+    return f"(coalesce(try_divide({now}, {before}), 1D) - 1)"
 
 
 def acceleration(series: str) -> str:
@@ -73,9 +74,9 @@ FEATURE_FORMULAS = {
     "volume": "volume",
     "avg_volume_20": "avg_volume_20",
     "rel_volume": ratio("volume", "avg_volume_20"),
-    **{f"{series}_ret": f"coalesce({one_bar_return(series)}, 0D)" for series in SERIES},
+    **{f"{series}_ret": one_bar_return(series) for series in SERIES},
     "volume_change": "volume - volume_back1",
-    **{f"{series}_acc": f"coalesce({acceleration(series)}, 0D)" for series in (*AVERAGES, "close")},
+    **{f"{series}_acc": acceleration(series) for series in (*AVERAGES, "close")},
     **{flag: f"CAST({is_on} AS INT)" for flag, is_on in TREND_FLAGS.items()},
     "drawdown": ratio("max_close - close", "max_close"),
     "ma_std_short": _SHORT_SPREAD,

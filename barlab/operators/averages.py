@@ -9,6 +9,7 @@ from barlab.defaults import MA_WINDOWS
 from barlab.functions import indicators
 from barlab.functions.formulas import derive, project
 from barlab.operators.history import OLDEST_FIRST, symbols
+from barlab.runtime import spread
 from barlab.sources.schemas import BAR_KEY
 
 _BLOCK = 20
@@ -45,7 +46,7 @@ def with_trailing_sums(
 
 def with_moving_averages(bars: DataFrame, lengths: Sequence[int] = MA_WINDOWS) -> DataFrame:
     """Add ``ma_N`` for each length, with one shuffle and one sort for all of them."""
-    counted = derive(bars, n_so_far=f"row_number() OVER ({OLDEST_FIRST})")
+    counted = derive(spread(bars, "symbol"), n_so_far=f"row_number() OVER ({OLDEST_FIRST})")
     averages = {f"ma_{length}": f"sum_{length} / least(n_so_far, {length})" for length in lengths}
     return project(with_trailing_sums(counted, lengths), *bars.columns, **averages)
 
@@ -63,7 +64,7 @@ def restate_averages(old_bars: DataFrame, new_bars: DataFrame) -> DataFrame:
     """The averages of ``new_bars`` and of the old bars whose longest window now holds a new one."""
     neighbours = old_bars.join(symbols(new_bars), "symbol", "left_semi")
     merged = derive(neighbours, is_new="false").unionByName(derive(new_bars, is_new="true"))
-    numbered = derive(merged, bar_no=f"row_number() OVER ({OLDEST_FIRST})")
+    numbered = derive(with_moving_averages(merged), bar_no=f"row_number() OVER ({OLDEST_FIRST})")
     last_new = f"max(IF(is_new, bar_no, NULL)) OVER ({OLDEST_FIRST} ROWS UNBOUNDED PRECEDING)"
-    restated = derive(with_moving_averages(numbered), since_new=f"bar_no - {last_new}")
+    restated = derive(numbered, since_new=f"bar_no - {last_new}")
     return restated.where(f"since_new < {max(MA_WINDOWS)}").drop("bar_no", "since_new")

@@ -64,6 +64,6 @@ def latest_returns(bars: DataFrame) -> DataFrame:
         "symbol",
         trade_date="last_date",
         close="close",
-        **{f"{series}_ret": one_bar_return(series) for series in SERIES},
-        **{f"{series}_prior_ret": one_bar_return(series, 1) for series in SERIES},
+        **{f"{x}_ret": one_bar_return(x) for x in SERIES},
+        **{f"{x}_prior_ret": f"IF(n_bars > 2, {one_bar_return(x, 1)}, NULL)" for x in SERIES},
     )

@@ -68,40 +68,28 @@ def reconcile(raw: DataFrame, as_of: date) -> DataFrame:
 
 
 def revised_bars(validated: DataFrame, bars: DataFrame) -> DataFrame:
-    """Stored bars that sound downloaded rows contradict, which an insert-only load never notices.
-
-    Stored and downloaded rows are grouped together rather than joined, so the rows of a bar that
-    was polled all day are combined before any shuffle.
-    """
-    bar = (*BAR_KEY, *PRICES, "volume")
-    sightings = project(kept(validated), *bar, delivery="struct(download_id, row_no)").unionByName(
-        bars.selectExpr(*bar), allowMissingColumns=True
-    )
-    variants = summarize(
-        sightings,
-        bar,
-        n_rows="count(delivery)",
-        is_stored="bool_or(delivery IS NULL)",
-        last_delivery="max(delivery)",
+    """Stored bars that sound downloaded rows contradict, which an insert-only load never notices."""
+    values = f"struct({', '.join(PRICES)}, volume)"
+    matches = project(
+        kept(validated).join(project(bars, *BAR_KEY, stored=values), list(BAR_KEY)),
+        # Grouping by the join's own key would pin the rows of a much-polled bar to one task.
+        bar="struct(symbol, trade_date, stored.close, stored.volume)",
+        seen=f"struct(download_id, row_no, close, volume, NOT stored <=> {values} AS differs)",
     )
     compared = summarize(
-        variants,
-        BAR_KEY,
-        n_seen="sum(n_rows)",
-        n_differing="sum(IF(is_stored, 0, n_rows))",
-        stored="max(struct(close, volume)) FILTER (WHERE is_stored)",
-        latest="max_by(struct(close, volume, is_stored), last_delivery)",
+        matches, ["bar"], n_seen="count(*)", n_differing="count_if(seen.differs)", latest="max(seen)"
     )
     return project(
-        compared.where("stored IS NOT NULL AND n_differing > 0"),
-        *BAR_KEY,
+        compared.where("n_differing > 0"),
+        "bar.symbol",
+        "bar.trade_date",
         "n_seen",
         "n_differing",
-        stored_close="stored.close",
+        stored_close="bar.close",
         latest_close="latest.close",
-        stored_volume="stored.volume",
+        stored_volume="bar.volume",
         latest_volume="latest.volume",
-        latest_differs="NOT latest.is_stored",
+        latest_differs="latest.differs",
     )
 
 

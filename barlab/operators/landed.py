@@ -12,6 +12,7 @@ from barlab.defaults import HISTORY_YEARS
 from barlab.functions.formulas import day, derive, project, summarize
 from barlab.functions.text import read_date, read_price, read_volume
 from barlab.operators.listings import tickers
+from barlab.runtime import spread
 from barlab.sources import schemas
 
 # Each column's name in a file's header, and the reader for its values.
@@ -93,8 +94,7 @@ def file_status(parsed: DataFrame) -> DataFrame:
 def _inspect_files(files: DataFrame, listings: DataFrame) -> DataFrame:
     """Find each file's ticker and the places of its fields; -1 for a field that it lacks."""
     expected = project(tickers(listings), *schemas.TICKER, file_name="concat(ticker, '.csv')")
-    # Parsing costs far more than reading, so the files are dealt out evenly first.
-    named = files.join(expected, "file_name", "left").repartition("file_id")
+    named = spread(files, "file_id").join(expected, "file_name", "left")
     headed = derive(named, header=f"split(get(split(file_text, {_LINE_END}, 2), 0), ',')")
     places = {
         f"{name}_at": f"CAST(array_position(header, '{title}') AS INT) - 1"

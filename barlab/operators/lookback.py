@@ -8,7 +8,9 @@ The *lookback* of a date is the 365 days before it. A *summary* of it has these
 - ``max_close`` of the whole lookback;
 - ``avg_volume_20``, ``max_close_20`` and ``min_close_20`` of its last 20 bars.
 
-Nothing in it, not even a long average two bars back, sees a bar outside the lookback.
+Nothing in it, not even a long average two bars back, sees a bar outside the lookback. Values of bars
+that the lookback is too short to have are meaningless. They are not null, because the null checks
+would make the code generated for the features too large for the JVM to compile.
 """
 
 from collections.abc import Iterable
@@ -19,9 +21,10 @@ from pyspark.sql import DataFrame
 
 from barlab.defaults import LOOKBACK_DAYS, MA_WINDOWS, RECENT_BARS
 from barlab.functions.formulas import day, derive, project, summarize
-from barlab.functions.indicators import earlier
+from barlab.functions.indicators import SERIES, earlier, ratio
 from barlab.operators.averages import with_trailing_sums
 from barlab.operators.history import NEWEST_FIRST, date_range
+from barlab.runtime import spread
 
 # A return needs the last two bars, and an acceleration a third.
 BARS_BACK = (0, 1, 2)
@@ -59,11 +62,11 @@ def summarize_ranked(ranked: DataFrame, by: list[str]) -> DataFrame:
 
     totals, averages = {}, {}
     for back in BARS_BACK:
-        totals[earlier("close", back)] = f"max({among('close', back, 1)})"
+        totals[earlier("close", back)] = f"coalesce(max({among('close', back, 1)}), 0D)"
         for length in MA_WINDOWS:
             name = earlier(f"ma_{length}", back)
             totals[name] = f"sum({among('close', back, length)})"
-            averages[name] = f"try_divide({name}, least(n_bars - {back}, {length}))"
+            averages[name] = ratio(name, f"least(n_bars - {back}, {length})")
     summed = summarize(
         ranked,
         by,
@@ -89,7 +92,8 @@ def summarize_every_bar(bars: DataFrame, after_close: bool = False) -> DataFrame
     # How many rows before a bar its lookback ends.
     lag = 0 if after_close else 1
     order = "PARTITION BY symbol ORDER BY span, day"
-    totals = with_trailing_sums(with_lookback_totals(bars, after_close), order=order)
+    sums = with_trailing_sums(with_lookback_totals(bars, after_close), order=order)
+    averaged = derive(sums, **{f"ma_{length}": f"sum_{length} / {length}" for length in MA_WINDOWS})
 
     def at(column: str, back: int) -> str:
         return f"lag({column}, {lag + back}) OVER ({order})" if lag + back else column
@@ -98,10 +102,9 @@ def summarize_every_bar(bars: DataFrame, after_close: bool = False) -> DataFrame
         frame = f"ROWS BETWEEN {lag + RECENT_BARS - 1} PRECEDING AND {lag} PRECEDING"
         return f"{aggregate} OVER ({order} {frame})"
 
-    series = ["close", *(f"sum_{length}" for length in MA_WINDOWS)]
     shifted = derive(
-        totals,
-        **{earlier(name, back): at(name, back) for name in series for back in BARS_BACK},
+        averaged,
+        **{earlier(x, back): f"coalesce({at(x, back)}, 0D)" for x in SERIES for back in BARS_BACK},
         bar_close="close",
         pred_date=f"date_add(trade_date, {1 - lag})",
         last_date=at("trade_date", 0),
@@ -111,21 +114,7 @@ def summarize_every_bar(bars: DataFrame, after_close: bool = False) -> DataFrame
         max_close_20=recent("max(close)"),
         min_close_20=recent("min(close)"),
     )
-
-    # A window of bars that reaches beyond the lookback shrinks to the lookback itself.
-    clipped = {
-        "avg_volume_20": f"IF(n_bars < {RECENT_BARS}, try_divide(sum_volume, n_volumes), avg_volume_20)",
-        "max_close_20": f"IF(n_bars < {RECENT_BARS}, max_close, max_close_20)",
-        "min_close_20": f"IF(n_bars < {RECENT_BARS}, min_close, min_close_20)",
-    }
-    for back in BARS_BACK:
-        remainder = " - ".join(["sum_close", *(earlier("close", later) for later in range(back))])
-        for length in MA_WINDOWS:
-            clipped[earlier(f"ma_{length}", back)] = f"""
-                IF(n_bars < {length + back},
-                   try_divide({remainder}, n_bars - {back}),
-                   {earlier(f"sum_{length}", back)} / {length})"""
-    return derive(shifted, **clipped)
+    return _clip_to_lookback(shifted)
 
 
 def with_lookback_totals(bars: DataFrame, after_close: bool) -> DataFrame:
@@ -150,7 +139,8 @@ def with_lookback_totals(bars: DataFrame, after_close: bool) -> DataFrame:
         "min": "least({}, {})",
     }
     values = ("symbol", "trade_date", "close", "volume")
-    echoed = project(bars.repartition("symbol"), *values, is_echo="explode(array(false, true))")
+    by_symbol = spread(bars.repartition("symbol"), "symbol")
+    echoed = project(by_symbol, *values, is_echo="explode(array(false, true))")
     day_number = f"unix_date(trade_date) + IF(is_echo, {LOOKBACK_DAYS}, 0)"
     placed = derive(echoed, day=day_number, span=f"floor(({day_number}) / {LOOKBACK_DAYS})")
 
@@ -166,6 +156,25 @@ def with_lookback_totals(bars: DataFrame, after_close: bool) -> DataFrame:
     return project(derive(placed, **older).where("NOT is_echo"), *values, "span", "day", **whole)
 
 
+def _clip_to_lookback(rows: DataFrame) -> DataFrame:
+    """Shrink each window of bars that reaches beyond the lookback to the lookback itself."""
+    too_few = f"n_bars < {RECENT_BARS}"
+    clipped = {
+        "avg_volume_20": f"IF({too_few}, try_divide(sum_volume, n_volumes), avg_volume_20)",
+        "max_close_20": f"IF({too_few}, max_close, max_close_20)",
+        "min_close_20": f"IF({too_few}, min_close, min_close_20)",
+    }
+    means = {}
+    for back in BARS_BACK:
+        mean = earlier("mean_close", back)
+        remainder = " - ".join(["sum_close", *(earlier("close", later) for later in range(back))])
+        means[mean] = ratio(remainder, f"n_bars - {back}")
+        for length in MA_WINDOWS:
+            name = earlier(f"ma_{length}", back)
+            clipped[name] = f"IF(n_bars < {length + back}, {mean}, {name})"
+    return derive(derive(rows, **means), **clipped)
+
+
 def _summarize_scan(bars: DataFrame, dates: list[date]) -> DataFrame:
     """Rank the bars for all dates in one sort, and copy them per date only after the shuffle."""
     period = date_range(bars, lookback_start(dates[0]), dates[-1] - timedelta(1))

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SMALL_PARTITION_BYTES = 4 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,6 +54,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Give every core a part of a small input, ahead of work that costs far more than its bytes.
+
+    Scans and adaptive execution go by bytes, and would leave most cores idle. A large input has
+    enough partitions, and is returned as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores, key) if estimated_bytes < cores * SMALL_PARTITION_BYTES else rows
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Mark narrow ``rows`` for broadcast if there prove to be few; otherwise leave them to shuffle.
 

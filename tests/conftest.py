@@ -53,3 +53,24 @@ def tables(request, spark, tmp_path_factory) -> Tables:
     folder = tmp_path_factory.mktemp(AWKWARD)
     awkward_tables.write(folder)
     return Tables(spark, folder)
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes session settings for one test."""
+    changed = []
+
+    def change(settings):
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+            changed.append(name)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def many_partitions(configure):
+    """Keeps small shuffles in several partitions, as large ones would be."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
