@@ -5,10 +5,12 @@ download id and row number are copies of each other.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from barlab.functions.formulas import derive, project, summarize
+from barlab.operators.listings import only_tickers
 from barlab.operators.ranking import in_slices
 from barlab.sources.schemas import DOWNLOAD
 
@@ -24,20 +26,32 @@ _DOWNLOAD = ", ".join(DOWNLOAD)
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-def along_downloads(
-    rows: DataFrame,
-    step: Callable[[DataFrame, LookBack], DataFrame],
-    oversized: str | None,
-) -> DataFrame:
-    """Drop the copies from ``rows`` and apply ``step``, giving it a way to look back.
+class Downloads(NamedTuple):
+    """Some whole downloads without their copies, and the way to look back along them."""
 
-    Ordinary downloads take one shuffle and one sort. Those that match the condition ``oversized``
-    give the same result by a longer way that spreads each of them over many tasks.
+    rows: DataFrame
+    look_back: LookBack
+
+
+def split_by_size(
+    rows: DataFrame, oversized: str | None, listings: DataFrame | None = None
+) -> list[Downloads]:
+    """Separate ordinary downloads from those that match the condition ``oversized``, if any.
+
+    Ordinary ones take one shuffle and one sort. Oversized ones give the same results by a longer
+    way that spreads each over many tasks. With ``listings``, only listed shares are kept.
     """
+
+    def wanted(part: DataFrame) -> DataFrame:
+        return part if listings is None else only_tickers(part, listings)
+
     if oversized is None:
-        return step(_without_copies(rows), _look_back_whole)
-    ordinary = step(_without_copies(rows.where(f"NOT ({oversized})")), _look_back_whole)
-    return ordinary.unionByName(step(rows.where(oversized).distinct(), _look_back_in_slices))
+        return [Downloads(_without_copies(wanted(rows)), _look_back_whole)]
+    return [
+        Downloads(_without_copies(wanted(rows.where(f"NOT ({oversized})"))), _look_back_whole),
+        # After a join by ticker, distinct would reuse that partitioning and run in one task.
+        Downloads(wanted(rows.where(oversized).distinct()), _look_back_in_slices),
+    ]
 
 
 def find_oversized(raw: DataFrame, max_rows: int = MAX_ROWS_IN_ONE_TASK) -> str | None:

@@ -6,16 +6,18 @@ from barlab.defaults import SYMBOL_LENGTH
 from barlab.functions.formulas import project, summarize
 from barlab.sources.schemas import TICKER
 
+_IS_SHARE = f"length(symbol) = {SYMBOL_LENGTH}"
+
 
 def tickers(listings: DataFrame) -> DataFrame:
-    """The listed ordinary shares, each with the ``ticker`` by which the vendor knows it."""
-    shares = listings.where(f"length(symbol) = {SYMBOL_LENGTH}")
+    """The listed ordinary shares, once each, with the ``ticker`` by which the vendor knows them."""
+    shares = listings.where(_IS_SHARE).select(*TICKER).distinct()
     return project(shares, *TICKER, ticker="concat(symbol, '.', market)")
 
 
 def only_tickers(rows: DataFrame, listings: DataFrame) -> DataFrame:
     """The rows of ordinary shares that are listed on the row's market."""
-    return rows.join(tickers(listings), list(TICKER), "left_semi")
+    return rows.join(listings.where(_IS_SHARE), list(TICKER), "left_semi")
 
 
 def only_listed_symbols(rows: DataFrame, listings: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Deciding which downloaded rows are fit to store."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -10,11 +11,10 @@ from barlab.functions.indicators import relative_change
 from barlab.functions.prices import FIRST_DELIVERED, PRICE_FAULT, PRICES
 from barlab.operators.downloads import (
     MAX_ROWS_IN_ONE_TASK,
-    LookBack,
-    along_downloads,
+    Downloads,
     find_oversized,
+    split_by_size,
 )
-from barlab.operators.listings import only_tickers
 from barlab.operators.ranking import first_per_group
 from barlab.sources.schemas import BAR_COLUMNS, BAR_KEY, TICKER
 
@@ -47,13 +47,9 @@ def validate(
     With ``listings``, only the rows of listed ordinary shares are looked at.
     """
     rows = drop_future(conform(raw), as_of)
-    if listings is not None:
-        rows = only_tickers(rows, listings).selectExpr(*rows.columns)
-
-    def step(part: DataFrame, look_back: LookBack) -> DataFrame:
-        return _apply_rules(part, look_back, threshold).selectExpr(*rows.columns, "reason", "jump")
-
-    return along_downloads(rows, step, find_oversized(raw, max_task_rows))
+    parts = split_by_size(rows, find_oversized(raw, max_task_rows), listings)
+    checked = reduce(DataFrame.unionByName, (_apply_rules(part, threshold) for part in parts))
+    return checked.selectExpr(*rows.columns, "reason", "jump")
 
 
 def kept(validated: DataFrame) -> DataFrame:
@@ -90,9 +86,9 @@ def triage_jumps(
              ELSE 'spike'
         END"""
 
-    def step(part: DataFrame, look_back: LookBack) -> DataFrame:
-        history = look_back(
-            _apply_rules(part, look_back, threshold),
+    def triage(part: Downloads) -> DataFrame:
+        history = part.look_back(
+            _apply_rules(part, threshold),
             previous="IF(fault IS NULL, struct(adj_close), NULL)",
             last_kept_close="IF(reason IS NULL, close, NULL)",
         )
@@ -100,17 +96,17 @@ def triage_jumps(
         closes = ("close", "previous_close", "last_kept_close")
         return project(jumps, "download_id", "row_no", *BAR_KEY, *closes, kind=kind)
 
-    rows = drop_future(conform(raw), as_of)
-    return along_downloads(rows, step, find_oversized(raw, max_task_rows))
+    parts = split_by_size(drop_future(conform(raw), as_of), find_oversized(raw, max_task_rows))
+    return reduce(DataFrame.unionByName, map(triage, parts))
 
 
 def _move(now: str, before: str) -> str:
     return f"abs({relative_change(now, before)})"
 
 
-def _apply_rules(rows: DataFrame, look_back: LookBack, threshold: float) -> DataFrame:
-    checked = derive(rows, fault=PRICE_FAULT)
-    compared = look_back(checked, previous_close="IF(fault IS NULL, close, NULL)")
+def _apply_rules(part: Downloads, threshold: float) -> DataFrame:
+    checked = derive(part.rows, fault=PRICE_FAULT)
+    compared = part.look_back(checked, previous_close="IF(fault IS NULL, close, NULL)")
     move = _move("close", "previous_close")
     jumped = f"fault IS NULL AND {move} > {double(threshold)}"
     return derive(

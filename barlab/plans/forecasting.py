@@ -14,7 +14,7 @@ from barlab.operators.labels import labelled_set, labelled_snapshots
 from barlab.plans.load import load_downloads
 from barlab.runtime import concurrently
 from barlab.sources.outputs import publish
-from barlab.sources.store import Store
+from barlab.sources.store import Store, read_bars
 
 
 def train_models(bars: DataFrame, pred_date: date) -> dict[str, LinearModel]:
@@ -43,7 +43,7 @@ def run_nightly(
     """
     load_downloads(store, raw, listings, as_of)
     tomorrow = as_of + timedelta(1)
-    bars = store.bars.read(f"trade_year >= {as_of.year - 1}")
+    bars = read_bars(store.spark, store.location, lookback_start(as_of), as_of)
     model = forecasts.fit_return_model(labelled_snapshots(bars, [as_of]))
     expected = project(
         model.predict(snapshots(bars, [tomorrow])),

@@ -1,7 +1,7 @@
 """The loading queries as DuckDB SQL over views named like the input tables."""
 
 BAR = "trade_date, symbol, open, high, low, close, volume, market"
-TICKERS = "SELECT symbol, market FROM listings WHERE length(symbol) = 4"
+TICKERS = "SELECT DISTINCT symbol, market FROM listings WHERE length(symbol) = 4"
 
 
 def conformed(raw: str) -> str:

@@ -25,6 +25,7 @@ def write(folder: Path) -> None:
     dates += [LAST_SESSION - timedelta(days) for days in (7, 14, 15, 28)]
     listed = [(symbol, "TW") for symbol in LOOKALIKES + ORDINARY[:70] + ["DAYS", "HALT", "NEW1"]]
     listed += [(symbol, "TWO") for symbol in ("0050", "FLAT", "NEW1", "IDLE", "1100")]
+    listed += listed[:8]
     write_table(folder, "stored_bars", stored)
     write_table(folder, "raw_bars", raw)
     write_table(folder, "listings", [{"symbol": s, "market": m} for s, m in listed])

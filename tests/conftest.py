@@ -47,27 +47,34 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def tables(request, spark, tmp_path_factory) -> Tables:
-    if request.param != AWKWARD:
-        return Tables(spark, Path(os.environ["TEST_DATA_DIR"]) / request.param)
+def awkward(spark, tmp_path_factory) -> Tables:
     folder = tmp_path_factory.mktemp(AWKWARD)
     awkward_tables.write(folder)
     return Tables(spark, folder)
 
 
+@pytest.fixture(scope="session")
+def tables(request, spark) -> Tables:
+    if request.param == AWKWARD:
+        return request.getfixturevalue(AWKWARD)
+    return Tables(spark, Path(os.environ["TEST_DATA_DIR"]) / request.param)
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings for one test."""
-    changed = []
+    before, changed = spark.conf.getAll, set()
 
     def change(settings):
+        changed.update(settings)
         for name, value in settings.items():
             spark.conf.set(name, value)
-            changed.append(name)
 
     yield change
     for name in changed:
         spark.conf.unset(name)
+        if name in before:
+            spark.conf.set(name, before[name])
 
 
 @pytest.fixture

@@ -17,9 +17,7 @@ from barlab.streaming import job as stream_job
 from barlab.streaming.ingest import FileIngest, StoreIngest
 from barlab.streaming.monitors import LatestBar, QualityCounts
 from barlab.streaming.scoring import LiveFeatures, LiveForecasts
-from tests import awkward_tables
-from tests.support import TODAY, Tables, arrow, assert_same_rows, bar, day, download
-from tests.support import listings_frame, values
+from tests.support import TODAY, arrow, assert_same_rows, bar, day, download, listings_frame, values
 
 
 class Feed:
@@ -41,13 +39,6 @@ class Feed:
         return job
 
 
-@pytest.fixture(scope="module")
-def awkward(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("streamed")
-    awkward_tables.write(folder)
-    return Tables(spark, folder)
-
-
 @pytest.fixture
 def run_roughly(spark, awkward, tmp_path, monkeypatch):
     """Feeds a table in three shuffled parts, to a new job each, with a crash during the second."""
