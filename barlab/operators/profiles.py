@@ -12,8 +12,10 @@ from barlab.operators.ranking import with_position
 from barlab.runtime import checkpoint
 
 PERCENT_POINTS = (1, 5, 25, 50, 75, 95, 99)
-# An estimated quantile is off by at most one place in this many values.
-QUANTILE_ACCURACY = 2500
+# A KLL sketch of this size misses a rank by under 0.03% of the values, with 99% confidence.
+SKETCH_SIZE = 10_000
+# The partitions' sketches are first merged in this many lanes, so that no task gets them all.
+MERGE_LANES = 256
 
 
 def feature_profile(snapshots: DataFrame) -> DataFrame:
@@ -71,34 +73,32 @@ def rank_correlations(labelled: DataFrame) -> DataFrame:
 def return_quantiles(bars: DataFrame, points: Sequence[int] = PERCENT_POINTS) -> DataFrame:
     """Estimated quantiles of one-bar returns per market and year, to set outlier thresholds by."""
     returns = derive(with_close_return(bars), trade_year="year(trade_date)")
-    group = ["market", "trade_year"]
-    sketches = summarize(
-        returns.where("close_ret IS NOT NULL"),
-        group,
-        n_values="count(*)",
-        quantiles=_quantiles("close_ret", points),
-    )
-    return _one_row_per_point(sketches, group, points)
+    return quantiles(returns, ["market", "trade_year"], ["close_ret"], points).drop("feature")
 
 
 def feature_quantiles(history: DataFrame, points: Sequence[int] = PERCENT_POINTS) -> DataFrame:
     """Estimated quantiles of every feature, from one pass over the feature history."""
-    quantiles = {feature: _quantiles(feature, points) for feature in FEATURES}
-    sketches = summarize(history, [], n_values="count(*)", **quantiles).where("n_values > 0")
-    by_feature = sketches.unpivot("n_values", list(FEATURES), "feature", "quantiles")
-    return _one_row_per_point(by_feature, ["feature"], points)
-
+    return quantiles(history, [], FEATURES, points)
 
-def _one_row_per_feature(snapshots: DataFrame, *carried: str) -> DataFrame:
-    return snapshots.unpivot(["pred_date", "symbol", *carried], list(FEATURES), "feature", "value")
 
-
-def _quantiles(column: str, points: Sequence[int]) -> str:
+def quantiles(rows: DataFrame, by: list[str], columns: Sequence[str], points: Sequence[int]) -> DataFrame:
+    """One row per group, ``feature`` among the columns and percent point. Nulls are left out."""
+    sketch, merge, estimate = {}, {}, {}
     shares = ", ".join(f"{point:d} / 100D" for point in points)
-    return f"approx_percentile(CAST({column} AS DOUBLE), array({shares}), {QUANTILE_ACCURACY})"
+    for name in columns:
+        sketch[name] = f"kll_sketch_agg_double(CAST({name} AS DOUBLE), {SKETCH_SIZE})"
+        merge[name] = f"kll_merge_agg_double({name}, {SKETCH_SIZE})"
+        n_values = f"kll_sketch_get_n_double({name})"
+        estimates = f"IF({n_values} > 0, kll_sketch_get_quantile_double({name}, array({shares})), NULL)"
+        estimate[name] = f"struct({n_values} AS n_values, {estimates} AS estimates)"
+    lanes = summarize(derive(rows, lane=f"spark_partition_id() % {MERGE_LANES}"), [*by, "lane"], **sketch)
+    estimated = project(summarize(lanes, by, **merge), *by, **estimate)
+    pairs = f"arrays_zip(array({', '.join(f'{point:d}' for point in points)}), result.estimates)"
+    unpacked = estimated.unpivot(by, list(columns), "feature", "result").selectExpr(
+        "*", f"inline({pairs}) AS (percent_point, quantile_value)"
+    )
+    return unpacked.selectExpr(*by, "feature", "percent_point", "result.n_values", "quantile_value")
 
 
-def _one_row_per_point(sketches: DataFrame, group: list[str], points: Sequence[int]) -> DataFrame:
-    pairs = f"arrays_zip(array({', '.join(f'{point:d}' for point in points)}), quantiles)"
-    unpacked = sketches.selectExpr("*", f"inline({pairs}) AS (percent_point, quantile_value)")
-    return unpacked.selectExpr(*group, "percent_point", "n_values", "quantile_value")
+def _one_row_per_feature(snapshots: DataFrame, *carried: str) -> DataFrame:
+    return snapshots.unpivot(["pred_date", "symbol", *carried], list(FEATURES), "feature", "value")

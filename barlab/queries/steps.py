@@ -19,6 +19,7 @@ from barlab.operators.lookback import summarize_dates
 from barlab.plans import load
 from barlab.plans.analysis import HoldOutStudy
 from barlab.queries.common import AS_OF, PREDICTION_DATE, downloads, read, scratch_store
+from barlab.runtime import cached
 from barlab.sources.schemas import AUDIT_KEY, BAR_KEY
 from barlab.sources.store import read_bars
 
@@ -69,7 +70,8 @@ def append_bars(spark: SparkSession, folder: str) -> DataFrame:
     """The offered bars that the existing bar table takes: later days, filled holes, new symbols."""
     store = scratch_store(spark).adopt(read_bars(spark, folder))
     before = store.bars.version()
-    load.append_bars(store, load.first_outcomes(_validated_tickers(spark, folder)))
+    with cached(load.first_outcomes(_validated_tickers(spark, folder))) as outcomes:
+        load.append_bars(store, outcomes)
     return store.bars.changes_since(before).drop("change")
 
 

@@ -4,12 +4,22 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from barlab.runtime import is_local
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # A symbol that is polled all day skews joins; splitting it is worth a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The streams forget nothing, so their state belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column slows the planning of wide feature tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -17,4 +27,8 @@ SETTINGS = {
 
 def get_session(app_name: str = "barlab", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's settings; cluster sizing is left to spark-submit."""
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and not spark.sparkContext.getConf().contains(_SHUFFLE_PARTITIONS):
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark

@@ -8,16 +8,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barlab.functions.prices import PRICES
 from barlab.sources import folders
 
 FINISHED = "_FINISHED"
 
 
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+    """Write ``rows`` to a folder that must not exist yet."""
+    # Traded prices repeat but computed numbers do not: trying a dictionary triples the time for them.
+    computed = (name for name, kind in rows.dtypes if kind == "double" and name not in PRICES)
+    plain = {f"parquet.enable.dictionary#{name}": "false" for name in computed}
+    rows.write.options(**plain).partitionBy(*partition_by).parquet(folder)
+
+
 def publish(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the output at ``location``, and return them as read back."""
     spark = rows.sparkSession
     version = folders.next_numbered(spark, f"{location}/version")
-    rows.write.partitionBy(*partition_by).parquet(version)
+    write_parquet(rows, version, partition_by)
     folders.touch(spark, f"{version}/{FINISHED}")
     return spark.read.schema(rows.schema).parquet(version).selectExpr(*rows.columns)
 

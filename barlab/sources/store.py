@@ -27,6 +27,19 @@ def dated_between(start: date, end: date) -> str:
     )
 
 
+def period_of(rows: DataFrame) -> str:
+    """The same filter for the dates that ``rows`` span. This runs a job over that one column."""
+    bounds = (f"{unit}({end}(trade_date))" for unit in ("year", "unix_date") for end in ("min", "max"))
+    first_year, last_year, first_day, last_day = rows.selectExpr(*bounds).first()
+    if first_day is None:
+        return "false"
+    return (
+        f"trade_year BETWEEN {first_year} AND {last_year}"
+        f" AND trade_date >= date_from_unix_date({first_day})"
+        f" AND trade_date <= date_from_unix_date({last_day})"
+    )
+
+
 @dataclass(frozen=True)
 class Store:
     """The tables that loads write and the analysis reads, all below ``location``."""
@@ -50,6 +63,10 @@ class Store:
         self.audit.create()
         return self
 
+    def bars_around(self, rows: DataFrame) -> DataFrame:
+        """The stored bars of the period of ``rows``: all that loading them can collide with."""
+        return self.bars.read(period_of(rows) if self.bars.version() else "false")
+
     def adopt(self, bars: DataFrame | None = None, audit_log: DataFrame | None = None) -> "Store":
         """Start from copies of tables kept elsewhere. A table that was ever written is left alone."""
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barlab.functions.formulas import derive, project, summarize
 from barlab.runtime import local_frame
 from barlab.sources import folders
-from barlab.sources.outputs import FINISHED
+from barlab.sources.outputs import FINISHED, write_parquet
 from barlab.sources.schemas import column_names
 
 
@@ -55,7 +55,7 @@ class Table:
         return self
 
     def read(self, where: str = "true") -> DataFrame:
-        """The current rows. ``where`` may test key and partition columns, to skip folders."""
+        """The current rows. ``where`` may test partitions and columns that a key never changes."""
         return self.read_with_origin(where).selectExpr(*self.columns)
 
     def read_with_origin(self, where: str = "true") -> DataFrame:
@@ -119,8 +119,7 @@ class Table:
         subfolders = ["change", *self.partitions]
         in_files = [name for name in self.columns if name not in self.partitions]
         laid_out = project(changes, *in_files, "change", **self.partitions)
-        ordered = laid_out.sortWithinPartitions(*subfolders, *self.key)
-        ordered.write.partitionBy(*subfolders).parquet(folder)
+        write_parquet(laid_out.sortWithinPartitions(*subfolders, *self.key), folder, subfolders)
         folders.touch(self.spark, f"{folder}/{FINISHED}{'' if position is None else f'_{position}'}")
 
     def _commits(self) -> list[Commit]:

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from barlab.operators import landed
 from barlab.operators.audit import with_payload
 from barlab.operators.changes import differences
+from barlab.operators.joins import look_up
 from barlab.operators.validation import conform, kept, validate
 from barlab.plans.load import first_outcomes
 from barlab.runtime import cached, concurrently
 from barlab.sources import schemas
-from barlab.sources.store import Store
+from barlab.sources.store import BY_YEAR, Store, period_of
 from barlab.sources.table import Table
 from barlab.streaming.job import StreamJob
 
@@ -30,33 +31,39 @@ class StoreIngest(StreamJob):
         self.listings, self.as_of = listings, as_of
         self.bars, self.audit = self.maintain(store.bars), self.maintain(store.audit)
         row_key = ("download_id", "row_no")
-        self.validated = self.own_table("validated_rows", schemas.VALIDATED_ROWS, row_key)
+        self.validated = self.own_table("validated_rows", schemas.VALIDATED_ROWS, row_key, BY_YEAR)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return conform(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        downloads = batch.select("download_id").distinct()
-        known = self.validated.read().join(downloads, "download_id", "left_semi")
+        known = self._known_rows(batch)
         rows = known.selectExpr(*batch.columns).unionByName(batch)
         outcomes = validate(rows, self.as_of, self.listings)
         self.validated.commit(differences(outcomes, known, self.validated.key), batch_id)
         self._update_store()
 
+    def _known_rows(self, batch: DataFrame) -> DataFrame:
+        """The earlier rows of the batch's downloads. Ids rise over time, so their range skips files."""
+        lowest = batch.selectExpr("min(download_id)").first()[0] if self.validated.version() else None
+        recent = self.validated.read("false" if lowest is None else f"download_id >= {lowest}")
+        return look_up(recent, batch.select("download_id").distinct(), ["download_id"], "left_semi")
+
     def _update_store(self) -> None:
         """Pass on the changes in ``validated_rows`` that either table has not caught up with."""
         version = self.validated.version()
         reflected = min(table.position() or 0 for table in (self.bars, self.audit))
-        touched = self.validated.changes_since(reflected).select(*schemas.BAR_KEY).distinct()
+        changed = self.validated.changes_since(reflected).select(*schemas.BAR_KEY)
+        period = period_of(changed) if reflected else "true"
 
-        def in_scope(rows: DataFrame) -> DataFrame:
-            return rows.join(touched, list(schemas.BAR_KEY), "left_semi") if reflected else rows
+        def in_scope(table: Table) -> DataFrame:
+            rows = table.read(period if table.partitions else "true")
+            return look_up(rows, changed.distinct(), schemas.BAR_KEY, "left_semi") if reflected else rows
 
         def align(table: Table, wanted: DataFrame) -> None:
-            current = in_scope(table.read())
-            table.commit(differences(wanted, current, table.key, delete_others=True), version)
+            table.commit(differences(wanted, in_scope(table), table.key, delete_others=True), version)
 
-        with cached(first_outcomes(in_scope(self.validated.read()))) as outcomes:
+        with cached(first_outcomes(in_scope(self.validated))) as outcomes:
             concurrently(
                 self.spark,
                 lambda: align(self.bars, kept(outcomes)),
