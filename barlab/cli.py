@@ -107,8 +107,8 @@ def chart(
 
 
 def averages(spark: SparkSession, store: str, output: str) -> None:
-    """Build a table of bars with their moving averages, or work new bars into it."""
-    derived.extend_ladder(derived.ladder_table(spark, output), read_bars(spark, store))
+    """Build a table of bars with their moving averages, or work new and corrected bars into it."""
+    derived.update_ladder(derived.ladder_table(spark, output), read_bars(spark, store))
 
 
 def snapshot(spark: SparkSession, store: str, output: str, pred_date: date) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from barlab.defaults import MA_WINDOWS
 from barlab.functions import indicators
 from barlab.functions.formulas import derive, project
-from barlab.operators.history import OLDEST_FIRST, symbols
+from barlab.operators.changes import absent
+from barlab.operators.history import OLDEST_FIRST, number_bars, symbols
 from barlab.runtime import spread
 from barlab.sources.schemas import BAR_KEY
 
@@ -60,11 +61,16 @@ def ma_indexes(bars: DataFrame, lengths: Sequence[int] = MA_WINDOWS) -> DataFram
     return project(with_moving_averages(bars, lengths), *BAR_KEY, "close", **indexes)
 
 
-def restate_averages(old_bars: DataFrame, new_bars: DataFrame) -> DataFrame:
-    """The averages of ``new_bars`` and of the old bars whose longest window now holds a new one."""
-    neighbours = old_bars.join(symbols(new_bars), "symbol", "left_semi")
-    merged = derive(neighbours, is_new="false").unionByName(derive(new_bars, is_new="true"))
-    numbered = derive(with_moving_averages(merged), bar_no=f"row_number() OVER ({OLDEST_FIRST})")
-    last_new = f"max(IF(is_new, bar_no, NULL)) OVER ({OLDEST_FIRST} ROWS UNBOUNDED PRECEDING)"
-    restated = derive(numbered, since_new=f"bar_no - {last_new}")
-    return restated.where(f"since_new < {max(MA_WINDOWS)}").drop("bar_no", "since_new")
+def restate_averages(bars: DataFrame, changes: DataFrame) -> DataFrame:
+    """What inserted and updated bars change in the averages of ``bars``, each row with its ``change``.
+
+    That is the changed bars themselves and those whose longest window holds one.
+    """
+    neighbours = bars.join(symbols(changes), "symbol", "left_semi")
+    standing = absent(neighbours, changes.where("change = 'update'"), BAR_KEY)
+    averaged = with_moving_averages(standing.unionByName(changes, allowMissingColumns=True))
+    last_change = f"max(IF(change IS NULL, NULL, bar_no)) OVER ({OLDEST_FIRST} ROWS UNBOUNDED PRECEDING)"
+    marked = derive(
+        number_bars(averaged), distance=f"bar_no - {last_change}", change="coalesce(change, 'update')"
+    )
+    return marked.where(f"distance < {max(MA_WINDOWS)}").drop("bar_no", "distance")

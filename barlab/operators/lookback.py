@@ -57,15 +57,15 @@ def summarize_dates(bars: DataFrame, pred_dates: Iterable[date]) -> DataFrame:
 def summarize_ranked(ranked: DataFrame, by: list[str]) -> DataFrame:
     """A summary of each group of bars, given their ``recency`` from 1 for the newest."""
 
-    def among(value: str, newest: int, count: int) -> str:
-        return f"IF(recency > {newest} AND recency <= {newest + count}, {value}, NULL)"
+    def of_bars(aggregate: str, count: int, back: int = 0) -> str:
+        return f"{aggregate} FILTER (WHERE recency BETWEEN {back + 1} AND {back + count})"
 
     totals, averages = {}, {}
     for back in BARS_BACK:
-        totals[earlier("close", back)] = f"coalesce(max({among('close', back, 1)}), 0D)"
+        totals[earlier("close", back)] = f"coalesce({of_bars('max(close)', 1, back)}, 0D)"
         for length in MA_WINDOWS:
             name = earlier(f"ma_{length}", back)
-            totals[name] = f"sum({among('close', back, length)})"
+            totals[name] = of_bars("sum(close)", length, back)
             averages[name] = ratio(name, f"least(n_bars - {back}, {length})")
     summed = summarize(
         ranked,
@@ -73,12 +73,12 @@ def summarize_ranked(ranked: DataFrame, by: list[str]) -> DataFrame:
         n_bars="count(*)",
         last_date="max(trade_date)",
         **totals,
-        volume=f"max({among('volume', 0, 1)})",
-        volume_back1=f"max({among('volume', 1, 1)})",
+        volume=of_bars("max(volume)", 1),
+        volume_back1=of_bars("max(volume)", 1, back=1),
         max_close="max(close)",
-        avg_volume_20=f"avg({among('volume', 0, RECENT_BARS)})",
-        max_close_20=f"max({among('close', 0, RECENT_BARS)})",
-        min_close_20=f"min({among('close', 0, RECENT_BARS)})",
+        avg_volume_20=of_bars("avg(volume)", RECENT_BARS),
+        max_close_20=of_bars("max(close)", RECENT_BARS),
+        min_close_20=of_bars("min(close)", RECENT_BARS),
     )
     return derive(summed, **averages)
 

@@ -1,6 +1,6 @@
 """Tables derived from the bars, and keeping them current without rebuilding them."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barlab.functions.formulas import derive
 from barlab.operators.averages import restate_averages, with_moving_averages
-from barlab.operators.changes import absent
+from barlab.operators.changes import absent, differences
 from barlab.operators.features import snapshots
 from barlab.operators.lookback import lookbacks_holding
 from barlab.runtime import cached
@@ -28,19 +28,22 @@ def snapshot_table(spark: SparkSession, location: str) -> Table:
     return Table(spark, location, schemas.SNAPSHOTS, ("symbol", "pred_date"), by_date).create()
 
 
-def extend_ladder(ladder: Table, bars: DataFrame) -> None:
-    """Add the bars that the table lacks, and restate the averages that they enter into."""
+def update_ladder(ladder: Table, bars: DataFrame, take_corrections: bool = True) -> None:
+    """Work new bars, and optionally corrected ones, into the table and the averages after them."""
     if ladder.version() == 0:
         ladder.append(with_moving_averages(bars))
         return
-    old_bars = ladder.read().selectExpr(*schemas.BAR_COLUMNS)
-    with cached(absent(bars, old_bars, ladder.key)) as new_bars:
-        restated = restate_averages(old_bars, new_bars)
-        ladder.commit(derive(restated, change="IF(is_new, 'insert', 'update')"))
+    held = ladder.read().selectExpr(*schemas.BAR_COLUMNS)
+    if take_corrections:
+        changes = differences(bars, held, ladder.key)
+    else:
+        changes = derive(absent(bars, held, ladder.key), change="'insert'")
+    with cached(changes):
+        ladder.commit(restate_averages(held, changes))
 
 
 def write_snapshots(
-    table: Table, bars: DataFrame, pred_dates: Sequence[date], position: int | None = None
+    table: Table, bars: DataFrame, pred_dates: Collection[date], position: int | None = None
 ) -> None:
     """Replace the snapshots of the given dates, leaving all other dates as they are."""
     outdated = table.read().where(F.col("pred_date").isin(list(pred_dates))).select(*table.key)
@@ -50,18 +53,21 @@ def write_snapshots(
     table.commit(changes, position)
 
 
-def follow_bars(table: Table, bars: Table, pred_dates: Sequence[date]) -> None:
-    """Bring the snapshots of the given dates up to date with a bar table.
+def follow_bars(table: Table, bars: Table, pred_dates: Collection[date]) -> None:
+    """Bring a snapshot table up to date with a bar table, and add any of the dates that it lacks.
 
-    The snapshot table remembers which version of the bars it reflects. The first run writes all
-    snapshots; later ones restate only those whose lookback holds a bar written since.
+    The snapshot table remembers which version of the bars it reflects, and restates only the
+    snapshots whose lookback holds a bar written since.
     """
     reflected, version = table.position(), bars.version()
+    held = {row.pred_date for row in table.read().select("pred_date").distinct().collect()}
     if reflected is None:
-        write_snapshots(table, bars.read(), pred_dates, version)
-    elif reflected < version:
-        with cached(lookbacks_holding(bars.changes_since(reflected), pred_dates)) as affected:
-            fresh = snapshots(bars.read().join(affected, "symbol", "left_semi"), pred_dates)
+        write_snapshots(table, bars.read(), held.union(pred_dates), version)
+        return
+    if reflected < version:
+        with cached(lookbacks_holding(bars.changes_since(reflected), held)) as affected:
+            fresh = snapshots(bars.read().join(affected, "symbol", "left_semi"), held)
             restated = affected.join(fresh, list(table.key), "left")
-            change = "IF(last_date IS NULL, 'delete', 'update')"
-            table.commit(derive(restated, change=change), version)
+            table.commit(derive(restated, change="IF(last_date IS NULL, 'delete', 'update')"), version)
+    if lacking := set(pred_dates) - held:
+        write_snapshots(table, bars.read(), lacking)

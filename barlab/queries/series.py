@@ -40,10 +40,10 @@ def ma_ladder(spark: SparkSession, folder: str) -> DataFrame:
 def update_ma_ladder(spark: SparkSession, folder: str) -> DataFrame:
     """A written table of averages after the downloads' new and late bars are worked in."""
     ladder = derived.ladder_table(spark, scratch_folder(spark, "ladder"))
-    derived.extend_ladder(ladder, read_bars(spark, folder))
+    derived.update_ladder(ladder, read_bars(spark, folder))
     before = ladder.version()
     raw, listings, as_of = downloads(spark, folder)
-    derived.extend_ladder(ladder, choose_bars(validate(raw, as_of, listings)))
+    derived.update_ladder(ladder, choose_bars(validate(raw, as_of, listings)), take_corrections=False)
     return project(ladder.read_with_origin(), *ladder.columns, is_affected=f"commit > {before}")
 
 

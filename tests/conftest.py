@@ -7,7 +7,7 @@ import pytest
 
 from barlab.session import get_session
 from tests import awkward_tables
-from tests.support import Tables
+from tests.support import Tables, queries_under_test
 
 AWKWARD = "awkward"
 
@@ -56,8 +56,10 @@ def awkward(spark, tmp_path_factory) -> Tables:
 @pytest.fixture(scope="session")
 def tables(request, spark) -> Tables:
     if request.param == AWKWARD:
-        return request.getfixturevalue(AWKWARD)
-    return Tables(spark, Path(os.environ["TEST_DATA_DIR"]) / request.param)
+        folder = request.getfixturevalue(AWKWARD).folder
+    else:
+        folder = Path(os.environ["TEST_DATA_DIR"]) / request.param
+    return Tables(spark, folder).run_ahead(queries_under_test(request))
 
 
 @pytest.fixture

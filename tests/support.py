@@ -1,5 +1,7 @@
 """Building small inputs and comparing results."""
 
+from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
@@ -15,6 +17,8 @@ from pyspark.sql.types import StructType
 from barlab.queries.catalog import QUERIES
 from barlab.sources import schemas
 
+Rows = pa.Table | pd.DataFrame | DataFrame
+
 TODAY = date(2025, 12, 3)
 FETCHED_AT = datetime(2025, 12, 3, 6, tzinfo=timezone.utc)
 
@@ -79,12 +83,25 @@ class Tables:
         self.spark, self.folder = spark, folder
         self._duck = duckdb.connect()
         self._answers: dict[str, pa.Table] = {}
+        self._results: dict[str, Future] = {}
         for name in schemas.INPUT_TABLES:
             self._duck.read_parquet(str(folder / f"{name}.parquet")).create_view(name)
 
     def run(self, query: str) -> DataFrame:
         return QUERIES[query](self.spark, str(self.folder))
 
+    def run_ahead(self, queries: Iterable[str]) -> "Tables":
+        """Compute results side by side: on small tables, one query leaves most cores idle."""
+        with ThreadPoolExecutor(4) as pool:
+            for query in sorted(queries):
+                self._results[query] = pool.submit(lambda name: self.run(name).toArrow(), query)
+        return self
+
+    def result(self, query: str) -> pa.Table:
+        if query not in self._results:
+            self.run_ahead([query])
+        return self._results.pop(query).result()
+
     def sql(self, text: str) -> pa.Table:
         if text not in self._answers:
             self._answers[text] = self._duck.sql(text).to_arrow_table()
@@ -94,9 +111,14 @@ class Tables:
         return self.sql(text).to_pandas()
 
 
-def assert_same_rows(
-    actual: DataFrame, expected: pa.Table | pd.DataFrame | DataFrame, tolerance: float = 1e-9
-) -> None:
+def queries_under_test(request) -> set[str]:
+    """The queries named by the selected tests of a fixture, in their ``name`` parameter or own name."""
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = (test.callspec.params.get("name", test.originalname.removeprefix("test_")) for test in tests)
+    return QUERIES.keys() & names
+
+
+def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> None:
     """Same columns, types and rows in any order. Doubles may be off by ``tolerance``, or 12 digits."""
     got, want = _comparable(actual), _comparable(expected)
     assert [(f.name, f.type) for f in got.schema] == [(f.name, f.type) for f in want.schema]
@@ -110,7 +132,7 @@ def assert_same_rows(
             raise AssertionError(next(f"{a} is not {b}" for a, b in pairs if a[name] != b[name]))
 
 
-def _comparable(rows: pa.Table | pd.DataFrame | DataFrame) -> pa.Table:
+def _comparable(rows: Rows) -> pa.Table:
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
     elif isinstance(rows, pd.DataFrame):

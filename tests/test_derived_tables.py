@@ -38,13 +38,21 @@ def test_training_and_test_rows_go_to_separate_folders(spark, tmp_path):
 def test_a_late_bar_restates_the_239_averages_after_it_and_no_others(spark, tmp_path):
     bars = [bar(number, 10 + number % 13) for number in range(300)] + [bar(20, 5, "0051")]
     ladder = derived.ladder_table(spark, str(tmp_path))
-    derived.extend_ladder(ladder, bars_frame(spark, bars[:10] + bars[11:]))
-    derived.extend_ladder(ladder, bars_frame(spark, bars[5:15]))
-    derived.extend_ladder(ladder, bars_frame(spark, bars[5:15]))
+    derived.update_ladder(ladder, bars_frame(spark, bars[:10] + bars[11:]))
+    derived.update_ladder(ladder, bars_frame(spark, bars[5:15]))
+    derived.update_ladder(ladder, bars_frame(spark, bars[5:15]))
     assert values(ladder.changes_since(1), "trade_date") == [day(n) for n in range(10, 250)]
     assert_same_rows(ladder.read(), with_moving_averages(bars_frame(spark, bars)), tolerance=0)
 
 
+@pytest.mark.parametrize(("take_corrections", "averages"), [(True, [10, 20, 25]), (False, [10, 10, 10])])
+def test_a_corrected_close_is_taken_or_ignored(spark, tmp_path, take_corrections, averages):
+    ladder = derived.ladder_table(spark, str(tmp_path))
+    derived.update_ladder(ladder, bars_frame(spark, [bar(number, 10) for number in (1, 2, 3)]))
+    derived.update_ladder(ladder, bars_frame(spark, [bar(1, 10), bar(2, 40)]), take_corrections)
+    assert values(ladder.read(), "ma_5") == averages
+
+
 def test_rerunning_a_date_replaces_only_that_date(spark, tmp_path):
     table = derived.snapshot_table(spark, str(tmp_path))
     first = bars_frame(spark, [bar(n, 10, symbol) for n in (1, 2, 3) for symbol in "ab"])
@@ -71,9 +79,9 @@ def test_snapshots_follow_late_and_corrected_bars(spark, tmp_path, compacted):
     bars.commit(derive(corrections, change="'update'"))
     if compacted:
         bars.compact()
-    derived.follow_bars(table, bars, dates)
+    derived.follow_bars(table, bars, [day(9)])
     derived.follow_bars(table, bars, dates)
 
-    assert_same_rows(table.read(), snapshots(bars.read(), dates))
+    assert_same_rows(table.read(), snapshots(bars.read(), [*dates, day(9)]))
     restated = table.changes_since(1).where("change = 'update'")
     assert values(restated, "symbol", "pred_date") == [(s, day(6)) for s in ("fixed", "gained", "lost")]

@@ -47,9 +47,13 @@ def scored(rows, fit):
     )
 
 
+def as_tuples(table):
+    return [tuple(row.values()) for row in table.to_pylist()]
+
+
 def check(tables, query, expected, columns):
     assert len(expected) > 0
-    assert_same_rows(tables.run(query), expected[columns.split()], FIT_TOLERANCE)
+    assert_same_rows(tables.result(query), expected[columns.split()], FIT_TOLERANCE)
 
 
 @pytest.fixture
@@ -118,7 +122,7 @@ def test_predict(tables, labelled, close_fit):
 
 def test_fit_ols(tables, labelled):
     rows = labelled.dropna()
-    terms = tables.run("fit_ols").toPandas().set_index("term")
+    terms = tables.result("fit_ols").to_pandas().set_index("term")
     assert list(terms.columns) == ["coefficient", "n_rows"]
     assert sorted(terms.index) == sorted(["intercept", *FOR_CLOSE])
     assert set(terms.n_rows) == {len(rows)}
@@ -128,7 +132,7 @@ def test_fit_ols(tables, labelled):
 
 
 def test_model_coefficients(tables, labelled, close_fit, return_fit):
-    terms = tables.run("model_coefficients").toPandas().set_index(["model_name", "term"])
+    terms = tables.result("model_coefficients").to_pandas().set_index(["model_name", "term"])
     train = labelled[~labelled.is_test]
     for name, fit, rows in ("close_model", close_fit, train.dropna()), ("return_model", return_fit, train):
         own = terms.loc[name]
@@ -213,9 +217,9 @@ def test_analysis_run(tables, close_errors, return_errors):
         "return_model": return_errors,
     }
     expected = {(name, len(rows), rows.symbol.nunique()) for name, rows in outputs.items()}
-    sizes = tables.run("analysis_run")
-    assert sizes.columns == ["output_name", "n_rows", "n_symbols"]
-    assert set(map(tuple, sizes.collect())) == expected | {("model_coefficients", 63, None)}
+    sizes = tables.result("analysis_run")
+    assert sizes.column_names == ["output_name", "n_rows", "n_symbols"]
+    assert set(as_tuples(sizes)) == expected | {("model_coefficients", 63, None)}
 
 
 def test_cross_validation(tables):
@@ -277,10 +281,10 @@ def test_per_symbol_models(tables, history):
 
 def test_forward_feature_selection(tables, history):
     train, test = history[~history.is_test], history[history.is_test]
-    steps = sorted(tables.run("forward_feature_selection").collect())
-    assert [step.round_no for step in steps] == list(range(9)) and steps[0].feature is None
+    steps = tables.result("forward_feature_selection").sort_by("round_no").to_pandas()
+    assert list(steps.round_no) == list(range(9)) and steps.feature[0] is None
     chosen = []
-    for step in steps:
+    for step in steps.itertuples(index=False):
         if step.feature:
             errors = {x: Fit(train, [*chosen, x]).rmse(train) for x in FOR_RETURN if x not in chosen}
             chosen.append(min(x for x in errors if errors[x] <= min(errors.values()) * (1 + 1e-9)))
@@ -293,7 +297,7 @@ def test_robust_return_model(tables, history):
     def huber_loss(residuals):
         return np.where(abs(residuals) <= 0.02, residuals**2 / 2, 0.02 * (abs(residuals) - 0.01)).sum()
 
-    result = tables.run("robust_return_model").toPandas()
+    result = tables.result("robust_return_model").to_pandas()
     assert " ".join(result.columns) == "symbol pred_date is_test label_return prediction residual"
     rows = history.merge(result.drop(columns="label_return"), on=["symbol", "pred_date", "is_test"])
     assert len(rows) == len(history) == len(result)
@@ -315,7 +319,7 @@ def test_feature_correlations(tables, history):
     matrix = history[names].corr()
     pairs = [(a, b, len(history), matrix[a][b]) for a, b in combinations(names, 2)]
     expected = pd.DataFrame(pairs, columns=["feature_a", "feature_b", "n_rows", "correlation"])
-    assert_same_rows(tables.run("feature_correlations"), expected)
+    assert_same_rows(tables.result("feature_correlations"), expected)
 
 
 def assert_near_quantiles(estimates, exact):
@@ -330,7 +334,7 @@ def assert_near_quantiles(estimates, exact):
 
 
 def test_approx_feature_quantiles(tables, history):
-    estimates = tables.run("approx_feature_quantiles").toPandas()
+    estimates = tables.result("approx_feature_quantiles").to_pandas()
     assert set(estimates.feature) == set(FEATURES)
     for feature, rows in estimates.groupby("feature"):
         assert_near_quantiles(rows, history[feature])
@@ -341,7 +345,7 @@ def test_approx_return_quantiles(tables):
         f"""SELECT market, year(trade_date) AS trade_year, close_ret
             FROM ({quality_sql.ONE_BAR_RETURNS}) WHERE close_ret IS NOT NULL"""
     ).groupby(["market", "trade_year"])
-    estimates = tables.run("approx_return_quantiles").toPandas().groupby(["market", "trade_year"])
+    estimates = tables.result("approx_return_quantiles").to_pandas().groupby(["market", "trade_year"])
     assert set(estimates.groups) == set(returns.groups)
     for group, rows in estimates:
         assert_near_quantiles(rows, returns.get_group(group).close_ret)
@@ -355,7 +359,7 @@ def test_approx_raw_coverage(tables):
            FROM (SELECT *, year(trade_date) AS y FROM raw_bars WHERE trade_date <= '2025-12-03')
            GROUP BY ROLLUP (market, y)"""
     )
-    estimates = tables.run("approx_raw_coverage").toPandas()
+    estimates = tables.result("approx_raw_coverage").to_pandas()
     both = exact.merge(estimates, on=["market", "trade_year", "n_rows"])
     assert len(both) == len(exact) == len(estimates)
     for count in ("symbols", "bars"):
@@ -384,17 +388,17 @@ def rejects_with_payloads(tables, validated, columns):
 
 
 def test_rejected_bars(tables):
-    result = tables.run("rejected_bars")
+    result = tables.result("rejected_bars")
     columns = ["download_id", "row_no", "symbol", "trade_date", "reason", "jump"]
     expected = rejects_with_payloads(tables, loading_sql.VALIDATED, columns)
-    assert result.columns == [*columns, "raw_data"] and result.count() == len(expected)
-    assert {row[:-1]: json.loads(row.raw_data) for row in result.collect()} == expected
+    assert result.column_names == [*columns, "raw_data"] and len(result) == len(expected)
+    assert {row[:-1]: json.loads(row[-1]) for row in as_tuples(result)} == expected
 
 
 def test_audit_payload(tables):
     first = f"""FROM ({loading_sql.VALIDATED_LISTED}) QUALIFY row_number() OVER (
         PARTITION BY symbol, trade_date, reason ORDER BY market, download_id, row_no) = 1"""
     expected = rejects_with_payloads(tables, first, ["symbol", "trade_date", "reason"])
-    entries = tables.run("audit_payload").collect()
+    entries = as_tuples(tables.result("audit_payload"))
     assert len(entries) == len(expected)
-    assert {row[:-1]: json.loads(row.raw_data) for row in entries} == expected
+    assert {row[:-1]: json.loads(row[-1]) for row in entries} == expected

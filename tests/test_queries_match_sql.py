@@ -1,5 +1,6 @@
 """Every query that SQL can state returns exactly what its SQL does."""
 
+import duckdb
 import pytest
 
 from barlab.queries import (
@@ -32,12 +33,14 @@ SQL = {
 def test_query_matches_its_sql(tables, name):
     expected = tables.sql(SQL[name])
     assert expected.num_rows > 0
-    assert_same_rows(tables.run(name), expected)
+    assert_same_rows(tables.result(name), expected)
 
 
-def test_ma_index_matches_its_sql_in_units_of_the_squared_close(tables):
-    rows = tables.run("ma_index")
-    scaled = [f"{c} / close / close AS {c}" if c.startswith("ma_") else c for c in rows.columns]
-    expected = tables.sql(f"SELECT {', '.join(scaled)} FROM ({SQL['ma_index']})")
-    assert rows.columns == tables.sql(SQL["ma_index"]).column_names
-    assert_same_rows(rows.selectExpr(*scaled), expected)
+def test_ma_index(tables):
+    """The index is a difference of squared prices, so its error is measured in those."""
+
+    def scaled(rows):
+        columns = (f"{c} / close / close AS {c}" if c.startswith("ma_") else c for c in rows.column_names)
+        return duckdb.from_arrow(rows).project(", ".join(columns)).to_arrow_table()
+
+    assert_same_rows(scaled(tables.result("ma_index")), scaled(tables.sql(SQL["ma_index"])))
