@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barlab.functions.formulas import derive, double, project
 from barlab.models import algebra
@@ -63,6 +64,7 @@ def predict_by_group(rows: DataFrame, group: str, models: Mapping[int, LinearMod
     """Score each row with the model for its value of ``group``, and add that model's ``n_train``."""
     fitted = {group_id: model for group_id, model in models.items() if model.n_train}
     names = sorted({name for model in fitted.values() for name in model.weights})
+    # One short row for each model that is in memory already, hence safe to broadcast.
     table = local_frame(
         rows.sparkSession,
         [
@@ -73,7 +75,7 @@ def predict_by_group(rows: DataFrame, group: str, models: Mapping[int, LinearMod
     )
     terms = (f"weights[{index}] * {name}" for index, name in enumerate(names))
     return project(
-        derive(rows, group_id=f"CAST({group} AS BIGINT)").join(table, "group_id", "left"),
+        derive(rows, group_id=f"CAST({group} AS BIGINT)").join(F.broadcast(table), "group_id", "left"),
         *rows.columns,
         n_train="coalesce(n_train, 0)",
         prediction=" + ".join(["intercept", *terms]),

@@ -9,12 +9,8 @@ from barlab.defaults import MA_WINDOWS
 from barlab.functions.formulas import project
 from barlab.functions.indicators import FEATURE_FORMULAS, SERIES, one_bar_return
 from barlab.operators.history import latest_bars, symbols
-from barlab.operators.lookback import (
-    BARS_BACK,
-    summarize_dates,
-    summarize_every_bar,
-    summarize_ranked,
-)
+from barlab.operators.lookback import BARS_BACK, summarize_dates, summarize_ranked
+from barlab.operators.rolling import summarize_every_bar
 
 HAS_ENOUGH_BARS = f"n_bars >= {len(BARS_BACK)}"
 HAS_VOLUMES = "volume IS NOT NULL AND volume_back1 IS NOT NULL"

@@ -21,10 +21,8 @@ from pyspark.sql import DataFrame
 
 from barlab.defaults import LOOKBACK_DAYS, MA_WINDOWS, RECENT_BARS
 from barlab.functions.formulas import day, derive, project, summarize
-from barlab.functions.indicators import SERIES, earlier, ratio
-from barlab.operators.averages import with_trailing_sums
+from barlab.functions.indicators import earlier, ratio
 from barlab.operators.history import NEWEST_FIRST, date_range
-from barlab.runtime import spread
 
 # A return needs the last two bars, and an acceleration a third.
 BARS_BACK = (0, 1, 2)
@@ -83,98 +81,6 @@ def summarize_ranked(ranked: DataFrame, by: list[str]) -> DataFrame:
     return derive(summed, **averages)
 
 
-def summarize_every_bar(bars: DataFrame, after_close: bool = False) -> DataFrame:
-    """A summary for the date of every bar or, ``after_close``, for the day after it.
-
-    Each row also has the bar's ``trade_date`` and, as ``bar_close``, its close. The bars are
-    shuffled once, and the work per bar does not grow with the length of the lookback.
-    """
-    # How many rows before a bar its lookback ends.
-    lag = 0 if after_close else 1
-    order = "PARTITION BY symbol ORDER BY span, day"
-    sums = with_trailing_sums(with_lookback_totals(bars, after_close), order=order)
-    averaged = derive(sums, **{f"ma_{length}": f"sum_{length} / {length}" for length in MA_WINDOWS})
-
-    def at(column: str, back: int) -> str:
-        return f"lag({column}, {lag + back}) OVER ({order})" if lag + back else column
-
-    def recent(aggregate: str) -> str:
-        frame = f"ROWS BETWEEN {lag + RECENT_BARS - 1} PRECEDING AND {lag} PRECEDING"
-        return f"{aggregate} OVER ({order} {frame})"
-
-    shifted = derive(
-        averaged,
-        **{earlier(x, back): f"coalesce({at(x, back)}, 0D)" for x in SERIES for back in BARS_BACK},
-        bar_close="close",
-        pred_date=f"date_add(trade_date, {1 - lag})",
-        last_date=at("trade_date", 0),
-        volume=at("volume", 0),
-        volume_back1=at("volume", 1),
-        avg_volume_20=recent("avg(volume)"),
-        max_close_20=recent("max(close)"),
-        min_close_20=recent("min(close)"),
-    )
-    return _clip_to_lookback(shifted)
-
-
-def with_lookback_totals(bars: DataFrame, after_close: bool) -> DataFrame:
-    """Add counts, sums and extremes of the 365 days that end before each bar or, optionally, on it.
-
-    A range frame would go over a year of rows for each row. Instead, time is cut into spans of 365
-    days and each bar is echoed 365 days later. A lookback then consists of the echoes still to
-    come in the bar's span and the bars gone by in it: two running aggregates.
-    """
-    totals = {
-        "n_bars": ("count", "close"),
-        "sum_close": ("sum", "close"),
-        "max_close": ("max", "close"),
-        "min_close": ("min", "close"),
-        "n_volumes": ("count", "volume"),
-        "sum_volume": ("sum", "CAST(volume AS DOUBLE)"),
-    }
-    merge = {
-        "count": "{} + {}",
-        "sum": "coalesce({}, 0D) + coalesce({}, 0D)",
-        "max": "greatest({}, {})",
-        "min": "least({}, {})",
-    }
-    values = ("symbol", "trade_date", "close", "volume")
-    by_symbol = spread(bars.repartition("symbol"), "symbol")
-    echoed = project(by_symbol, *values, is_echo="explode(array(false, true))")
-    day_number = f"unix_date(trade_date) + IF(is_echo, {LOOKBACK_DAYS}, 0)"
-    placed = derive(echoed, day=day_number, span=f"floor(({day_number}) / {LOOKBACK_DAYS})")
-
-    # The echo that falls on a bar's own day is 365 days old: it counts only if the bar does not.
-    own_echo, own_bar = ("ASC", "CURRENT ROW") if after_close else ("DESC", "1 PRECEDING")
-    in_span = "PARTITION BY symbol, span ORDER BY day"
-    to_come = f"{in_span} DESC, is_echo {own_echo} ROWS UNBOUNDED PRECEDING"
-    gone_by = f"{in_span} ROWS BETWEEN UNBOUNDED PRECEDING AND {own_bar}"
-    older, whole = {}, {}
-    for name, (aggregate, value) in totals.items():
-        older[name] = f"{aggregate}(IF(is_echo, {value}, NULL)) OVER ({to_come})"
-        whole[name] = merge[aggregate].format(name, f"{aggregate}({value}) OVER ({gone_by})")
-    return project(derive(placed, **older).where("NOT is_echo"), *values, "span", "day", **whole)
-
-
-def _clip_to_lookback(rows: DataFrame) -> DataFrame:
-    """Shrink each window of bars that reaches beyond the lookback to the lookback itself."""
-    too_few = f"n_bars < {RECENT_BARS}"
-    clipped = {
-        "avg_volume_20": f"IF({too_few}, try_divide(sum_volume, n_volumes), avg_volume_20)",
-        "max_close_20": f"IF({too_few}, max_close, max_close_20)",
-        "min_close_20": f"IF({too_few}, min_close, min_close_20)",
-    }
-    means = {}
-    for back in BARS_BACK:
-        mean = earlier("mean_close", back)
-        remainder = " - ".join(["sum_close", *(earlier("close", later) for later in range(back))])
-        means[mean] = ratio(remainder, f"n_bars - {back}")
-        for length in MA_WINDOWS:
-            name = earlier(f"ma_{length}", back)
-            clipped[name] = f"IF(n_bars < {length + back}, {mean}, {name})"
-    return derive(derive(rows, **means), **clipped)
-
-
 def _summarize_scan(bars: DataFrame, dates: list[date]) -> DataFrame:
     """Rank the bars for all dates in one sort, and copy them per date only after the shuffle."""
     period = date_range(bars, lookback_start(dates[0]), dates[-1] - timedelta(1))

@@ -8,8 +8,8 @@ from barlab.functions.indicators import ALIGNED, TREND_FLAGS, relative_change, w
 from barlab.operators.averages import with_moving_averages
 from barlab.operators.history import OLDEST_FIRST, with_close_return
 from barlab.operators.listings import only_listed_symbols
-from barlab.operators.lookback import with_lookback_totals
 from barlab.operators.ranking import top_per_group
+from barlab.operators.rolling import with_lookback_totals
 from barlab.sources.schemas import BAR_KEY
 
 

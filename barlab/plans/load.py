@@ -21,7 +21,7 @@ from barlab.operators.validation import choose_bars, kept, rejected, validate
 from barlab.runtime import cached, checkpoint, concurrently
 from barlab.sources.outputs import publish
 from barlab.sources.schemas import AUDIT_KEY, BAR_KEY, DOWNLOAD
-from barlab.sources.store import Store
+from barlab.sources.store import Store, read_around
 
 
 def first_outcomes(validated: DataFrame) -> DataFrame:
@@ -30,8 +30,8 @@ def first_outcomes(validated: DataFrame) -> DataFrame:
 
 
 def append_bars(store: Store, outcomes: DataFrame) -> None:
-    """Store the kept outcomes whose symbol and date are not stored yet. It reads them twice."""
-    store.bars.append(absent(kept(outcomes), store.bars_around(outcomes), BAR_KEY))
+    """Store the kept outcomes whose symbol and date are not stored yet. Cache them first."""
+    store.bars.append(absent(kept(outcomes), read_around(store.bars, outcomes), BAR_KEY))
 
 
 def append_audit(store: Store, outcomes: DataFrame) -> None:
@@ -69,7 +69,7 @@ def top_up(store: Store, raw: DataFrame, listings: DataFrame, as_of: date) -> No
 def upsert(store: Store, raw: DataFrame, listings: DataFrame, as_of: date) -> None:
     """Add absent bars, and let the latest download replace stored bars that it contradicts."""
     latest = choose_bars(validate(raw, as_of, listings), LAST_DELIVERED)
-    store.bars.commit(differences(latest, store.create().bars_around(raw), BAR_KEY))
+    store.bars.commit(differences(latest, read_around(store.create().bars, raw), BAR_KEY))
 
 
 def load_whole_downloads(
@@ -77,7 +77,7 @@ def load_whole_downloads(
 ) -> DataFrame:
     """Insert each download entirely or, on any key conflict, not at all. Returns their statuses."""
     with cached(kept(validate(raw, as_of, listings)).drop("adj_close", "reason", "jump")) as rows:
-        statuses = checkpoint(settle_downloads(rows, store.create().bars_around(raw)))
+        statuses = checkpoint(settle_downloads(rows, read_around(store.create().bars, raw)))
         inserted = statuses.where("status = 'inserted'")
         store.bars.append(rows.join(inserted, list(DOWNLOAD), "left_semi"))
     return statuses

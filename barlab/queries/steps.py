@@ -20,7 +20,7 @@ from barlab.plans import load
 from barlab.plans.analysis import HoldOutStudy
 from barlab.queries.common import AS_OF, PREDICTION_DATE, downloads, read, scratch_store
 from barlab.runtime import cached
-from barlab.sources.schemas import AUDIT_KEY, BAR_KEY
+from barlab.sources.schemas import AUDIT_KEY
 from barlab.sources.store import read_bars
 
 

@@ -40,6 +40,11 @@ def period_of(rows: DataFrame) -> str:
     )
 
 
+def read_around(table: Table, rows: DataFrame) -> DataFrame:
+    """What a table laid out ``BY_YEAR`` holds in the period of ``rows``: all they can collide with."""
+    return table.read(period_of(rows) if table.version() else "false")
+
+
 @dataclass(frozen=True)
 class Store:
     """The tables that loads write and the analysis reads, all below ``location``."""
@@ -63,10 +68,6 @@ class Store:
         self.audit.create()
         return self
 
-    def bars_around(self, rows: DataFrame) -> DataFrame:
-        """The stored bars of the period of ``rows``: all that loading them can collide with."""
-        return self.bars.read(period_of(rows) if self.bars.version() else "false")
-
     def adopt(self, bars: DataFrame | None = None, audit_log: DataFrame | None = None) -> "Store":
         """Start from copies of tables kept elsewhere. A table that was ever written is left alone."""
 

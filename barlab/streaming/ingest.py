@@ -23,13 +23,15 @@ class StoreIngest(StreamJob):
     A late row can change whether its neighbour jumped, and a bar that is withdrawn makes way for a
     rival from another download. So every row is kept, with its outcome, in ``validated_rows``. A
     batch validates only the downloads that it adds to, and chooses anew only for the bars whose
-    outcomes changed. The store must have no other writer.
+    outcomes changed. The store must start empty and have no other writer.
     """
 
     def __init__(self, store: Store, listings: DataFrame, as_of: date):
         super().__init__(store.spark, store.location)
         self.listings, self.as_of = listings, as_of
         self.bars, self.audit = self.maintain(store.bars), self.maintain(store.audit)
+        if any(table.version() and table.position() is None for table in (self.bars, self.audit)):
+            raise ValueError(f"The store at {store.location} has rows that a stream would withdraw")
         row_key = ("download_id", "row_no")
         self.validated = self.own_table("validated_rows", schemas.VALIDATED_ROWS, row_key, BY_YEAR)
 

@@ -12,9 +12,10 @@ from barlab.models.linear import LinearModel
 from barlab.operators.changes import absent
 from barlab.operators.features import IS_ELIGIBLE
 from barlab.operators.history import date_range
-from barlab.operators.lookback import lookback_start, summarize_every_bar, summarize_ranked
+from barlab.operators.lookback import lookback_start, summarize_ranked
+from barlab.operators.rolling import summarize_every_bar
 from barlab.sources import schemas
-from barlab.sources.store import BY_YEAR, dated_between
+from barlab.sources.store import BY_YEAR, dated_between, read_around
 from barlab.streaming.job import StreamJob
 
 _HISTORY = "symbol STRING, trade_date DATE, close DOUBLE, volume BIGINT"
@@ -65,8 +66,8 @@ class LiveForecasts(StreamJob):
         return needed.selectExpr(*self.history.columns)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.dropDuplicates(list(self.history.key))
-        self.history.append(absent(arrived, self.history.read(), self.history.key), batch_id)
+        arrived = batch.dropDuplicates(list(schemas.BAR_KEY))
+        self.history.append(absent(arrived, read_around(self.history, batch), schemas.BAR_KEY), batch_id)
         unscored = self.history.changes_since(self.forecasts.position() or 0)
         oldest = unscored.selectExpr("min(trade_date)").first()[0]
         if oldest is not None:

@@ -17,7 +17,17 @@ from barlab.streaming import job as stream_job
 from barlab.streaming.ingest import FileIngest, StoreIngest
 from barlab.streaming.monitors import LatestBar, QualityCounts
 from barlab.streaming.scoring import LiveFeatures, LiveForecasts
-from tests.support import TODAY, arrow, assert_same_rows, bar, day, download, listings_frame, values
+from tests.support import (
+    TODAY,
+    arrow,
+    assert_same_rows,
+    bar,
+    bars_frame,
+    day,
+    download,
+    listings_frame,
+    values,
+)
 
 
 class Feed:
@@ -120,6 +130,12 @@ def test_a_late_row_overturns_a_jump_and_displaces_a_bar(spark, tmp_path):
     assert (values(job.bars.read(), "close"), job.audit.read().count()) == ([100, 140, 190], 0)
 
 
+def test_a_store_filled_by_other_loads_is_refused(spark, tmp_path):
+    store = Store(spark, str(tmp_path)).adopt(bars_frame(spark, [bar(1, 10)]))
+    with pytest.raises(ValueError, match="withdraw"):
+        StoreIngest(store, listings_frame(spark, "0050"), TODAY)
+
+
 def test_a_bar_without_volume_withdraws_the_symbols_features(spark, tmp_path):
     feed, job = Feed(spark, tmp_path, "stored_bars"), LiveFeatures(spark, f"{tmp_path}/out", day(9))
     assert feed.deliver([bar(n, 10) for n in (1, 2, 4)], job).features.read().count() == 1
