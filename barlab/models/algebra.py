@@ -17,9 +17,9 @@ NOISE = 1e-12
 RANK_TOLERANCE = 1e-10
 
 
-def as_matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-    """Columns of doubles as a matrix, with NaN for null."""
-    return np.array([column.to_numpy(zero_copy_only=False) for column in rows.columns]).T
+def as_matrix(rows: pa.ListArray, width: int) -> np.ndarray:
+    """Arrays of ``width`` doubles as the rows of a matrix, with NaN for null."""
+    return rows.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
 def triangle_of(matrix: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from barlab.functions.formulas import day, project
 from barlab.models.algebra import as_matrix, least_squares, root_mean_square_error, triangle_of
-from barlab.models.factors import as_doubles
+from barlab.models.factors import as_vector
 from barlab.models.forecasts import RETURN_COLUMNS
 from barlab.operators.features import feature_history
 from barlab.operators.history import date_range
@@ -36,7 +36,7 @@ def forecast_per_symbol(
     history = feature_history(past.unionByName(awaited, allowMissingColumns=True))
 
     def fit_symbol(rows: pa.Table) -> pa.Table:
-        values = as_matrix(rows.drop_columns("symbol"))
+        values = as_matrix(rows["vector"].combine_chunks(), len(RETURN_COLUMNS))
         is_awaited = np.isnan(values[:, -1])
         known = values[~is_awaited]
         if len(known) < max(min_rows, 1):
@@ -51,5 +51,5 @@ def forecast_per_symbol(
         }
         return pa.Table.from_pylist([result], _RESULT)
 
-    design = history.selectExpr("symbol", *as_doubles(RETURN_COLUMNS))
+    design = project(history, "symbol", vector=as_vector(RETURN_COLUMNS))
     return design.groupBy("symbol").applyInArrow(fit_symbol, from_arrow_schema(_RESULT))

@@ -63,11 +63,13 @@ class Table:
         commits = self._commits_in_force()
         written = self._scan(commits).where(where)
         rows = written.where("change <> 'delete'")
-        if any(commit.kinds & {"update", "delete"} for commit in commits):
-            revisions = written.where("change IN ('update', 'delete')")
+        revising = [commit.number for commit in commits[1:] if commit.kinds & {"update", "delete"}]
+        if revising:
+            revisions = written.where(f"commit >= {revising[0]} AND change IN ('update', 'delete')")
             revised = summarize(revisions, self.key, revised_in="max(commit)")
-            rows = rows.join(revised, list(self.key), "left")
-            rows = rows.where("revised_in IS NULL OR commit >= revised_in")
+            older = rows.where(f"commit < {revising[-1]}").join(revised, list(self.key), "left")
+            standing = older.where("revised_in IS NULL OR commit >= revised_in").drop("revised_in")
+            rows = standing.unionByName(rows.where(f"commit >= {revising[-1]}"))
         return rows.selectExpr(*self.columns, "commit", "change")
 
     def changes_since(self, version: int) -> DataFrame:
