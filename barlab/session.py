@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # A symbol that is polled all day skews joins; splitting it is worth a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Without this, a small load that caches its rows writes a file for every shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The streams forget nothing, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
