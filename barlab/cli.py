@@ -167,7 +167,7 @@ def nightly(spark: SparkSession, inputs: str, store: str, output: str, as_of: da
 
 
 def stream_store(
-    spark: SparkSession, inputs: str, store: str, as_of: date, every: str | None = None
+    spark: SparkSession, inputs: str, store: str, as_of: date | None = None, every: str | None = None
 ) -> None:
     """Keep a store current from arriving downloads."""
     tables = Inputs(spark, inputs)
@@ -176,7 +176,7 @@ def stream_store(
 
 
 def stream_files(
-    spark: SparkSession, inputs: str, output: str, as_of: date, every: str | None = None
+    spark: SparkSession, inputs: str, output: str, as_of: date | None = None, every: str | None = None
 ) -> None:
     """Append the typed rows of landing files, each exactly once."""
     tables = Inputs(spark, inputs)
@@ -184,14 +184,14 @@ def stream_files(
 
 
 def stream_quality(
-    spark: SparkSession, inputs: str, output: str, as_of: date, every: str | None = None
+    spark: SparkSession, inputs: str, output: str, as_of: date | None = None, every: str | None = None
 ) -> None:
     """Count arriving rows and their faults in ten-minute windows."""
     QualityCounts(spark, output, as_of).run(Inputs(spark, inputs).stream("raw_bars"), every)
 
 
 def stream_latest(
-    spark: SparkSession, inputs: str, output: str, as_of: date, every: str | None = None
+    spark: SparkSession, inputs: str, output: str, as_of: date | None = None, every: str | None = None
 ) -> None:
     """Keep each symbol's newest sound bar from arriving downloads."""
     LatestBar(spark, output, as_of).run(Inputs(spark, inputs).stream("raw_bars"), every)
@@ -219,10 +219,28 @@ def query(spark: SparkSession, name: str, inputs: str, output: str | None = None
 
 
 COMMANDS = (
-    *(adopt, load, load_files, compact),
-    *(export, chart, averages, snapshot, snapshots, restate, history, training_set),
-    *(analyze, train, forecast, nightly),
-    *(stream_store, stream_files, stream_quality, stream_latest, stream_features, stream_forecasts),
+    adopt,
+    load,
+    load_files,
+    compact,
+    export,
+    chart,
+    averages,
+    snapshot,
+    snapshots,
+    restate,
+    history,
+    training_set,
+    analyze,
+    train,
+    forecast,
+    nightly,
+    stream_store,
+    stream_files,
+    stream_quality,
+    stream_latest,
+    stream_features,
+    stream_forecasts,
     query,
 )
 
@@ -236,7 +254,9 @@ def build_parser() -> ArgumentParser:
         subparser = subparsers.add_parser(name, help=purpose, description=purpose)
         subparser.set_defaults(command=command)
         for option, parameter in list(inspect.signature(command).parameters.items())[1:]:
-            default = date.today() if option in _TODAY_BY_DEFAULT else parameter.default
+            default = parameter.default
+            if default is parameter.empty and option in _TODAY_BY_DEFAULT:
+                default = date.today()
             presence = {"required": True} if default is parameter.empty else {"default": default}
             subparser.add_argument(f"--{option.replace('_', '-')}", **OPTIONS[option], **presence)
     return parser

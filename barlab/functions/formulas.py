@@ -30,3 +30,8 @@ def double(value: float) -> str:
 def day(value: date) -> str:
     """A date literal."""
     return f"DATE '{value.isoformat()}'"
+
+
+def day_or_today(value: date | None) -> str:
+    """A date literal or, for None, the day on which the query or a stream's batch runs."""
+    return "current_date()" if value is None else day(value)

@@ -23,7 +23,7 @@ FIRST_DELIVERED = f"{MARKET_RANK}, download_id, row_no"
 LAST_DELIVERED = f"{MARKET_RANK}, download_id DESC, row_no DESC"
 LAST_ON_ANY_MARKET = "download_id DESC, row_no DESC"
 
-# A rejected row's numbers as one JSON object, with missing ones spelt out as null.
-AUDIT_PAYLOAD = """
-    to_json(struct(open, high, low, close, adj_close, volume, jump),
-            map('ignoreNullFields', 'false'))"""
+# A rejected row's numbers as one JSON object, with missing ones spelt out as null. JSON has no word
+# for infinity, but reads a number beyond the range of doubles as that.
+_JSON = "to_json(struct(open, high, low, close, adj_close, volume, jump), map('ignoreNullFields', 'false'))"
+AUDIT_PAYLOAD = f"""replace(replace({_JSON}, '"Infinity"', '1e999'), '"-Infinity"', '-1e999')"""

@@ -13,7 +13,7 @@ from barlab.models.linear import LinearModel
 HUBER_THRESHOLD = 0.02
 # The share of their reweighted curvature that outliers contribute to each trial step. At 1 the
 # step is that of reweighted least squares, slow but sure to descend; near 0 it is Newton's.
-DAMPINGS = (1.0, 0.3, 0.05, 1e-4)
+DAMPINGS = (1.0, 0.3, 0.1, 0.02, 3e-3, 1e-4)
 MAX_PASSES = 200
 
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from barlab.functions.formulas import day
-from barlab.models.algebra import least_squares, root_mean_square_error
+from barlab.models.algebra import NOISE, least_squares, root_mean_square_error
 from barlab.models.factors import factorize_by
 from barlab.models.forecasts import RETURN_COLUMNS, RETURN_REGRESSORS
 from barlab.runtime import local_frame
@@ -34,9 +34,10 @@ def select_forward(history: DataFrame, test_from: date, n_features: int = 8) ->
     chosen: list[str] = []
     train_error, test_error = errors(chosen)
     steps = [(0, None, train_error, test_error)]
+    noise = NOISE * train_error
     while len(chosen) < min(n_features, len(RETURN_REGRESSORS)):
         trials = {name: errors([*chosen, name]) for name in RETURN_REGRESSORS if name not in chosen}
-        good_enough = min(error for error, _ in trials.values()) * (1 + TIE_TOLERANCE)
+        good_enough = min(error for error, _ in trials.values()) * (1 + TIE_TOLERANCE) + noise
         winner = min(name for name, (error, _) in trials.items() if error <= good_enough)
         chosen.append(winner)
         # A further regressor cannot make the fit worse, though its last digit might say so.

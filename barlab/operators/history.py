@@ -72,18 +72,33 @@ def coverage_gaps(bars: DataFrame, audit_log: DataFrame) -> DataFrame:
 
     A session is a date on which any symbol has a bar.
     """
-    pairs = with_close_return(bars).where("datediff(trade_date, previous_date) > 1")
-    days_between = "explode(sequence(date_add(previous_date, 1), date_sub(trade_date, 1)))"
-    skipped = project(pairs, "symbol", "previous_date", trade_date=days_between)
-    # At most 366 rows a year, however many symbols there are.
-    sessions = F.broadcast(bars.select("trade_date").distinct())
-    audited = project(audit_log, *BAR_KEY, is_audited="true").distinct()
-    missing = skipped.join(sessions, "trade_date", "left_semi").join(audited, list(BAR_KEY), "left")
-    return summarize(
-        missing,
-        ["symbol", "previous_date"],
-        gap_start="min(trade_date)",
-        gap_end="max(trade_date)",
-        n_missing="count(*)",
-        n_audited="count(is_audited)",
-    ).drop("previous_date")
+    logged = project(audit_log, *BAR_KEY, is_bar="false").distinct()
+    marks = project(bars, *BAR_KEY, is_bar="true").unionByName(logged)
+    in_order = "PARTITION BY symbol ORDER BY session_no"
+    logged_until = f"count_if(NOT is_bar) OVER ({in_order} RANGE BETWEEN UNBOUNDED PRECEDING AND {{}})"
+    counted = derive(
+        marks.join(F.broadcast(_sessions(bars)), "trade_date"),
+        logged_before=logged_until.format("1 PRECEDING"),
+        logged_so_far=logged_until.format("CURRENT ROW"),
+    )
+    return project(
+        counted.where("is_bar"),
+        "symbol",
+        gap_start=f"lag(next_session) OVER ({in_order})",
+        gap_end="last_session",
+        n_missing=f"session_no - lag(session_no) OVER ({in_order}) - 1L",
+        n_audited=f"logged_before - lag(logged_so_far) OVER ({in_order})",
+    ).where("n_missing > 0")
+
+
+def _sessions(bars: DataFrame) -> DataFrame:
+    """Each session with its number and neighbours: at most 366 rows a year, for any number of symbols."""
+    dates = bars.select("trade_date").distinct()
+    calendar = summarize(dates, [], days="sort_array(collect_list(trade_date))")
+    return project(
+        calendar.selectExpr("days", "posexplode(days) AS (session_no, trade_date)"),
+        "trade_date",
+        "session_no",
+        last_session="get(days, session_no - 1)",
+        next_session="get(days, session_no + 1)",
+    )

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from barlab.defaults import HISTORY_YEARS
-from barlab.functions.formulas import day, derive, project, summarize
+from barlab.functions.formulas import day_or_today, derive, project, summarize
 from barlab.functions.text import read_date, read_price, read_volume
 from barlab.operators.listings import tickers
 from barlab.runtime import spread
@@ -31,7 +31,7 @@ _LINE_END = r"r'\r?\n'"
 
 
 def parse_files(
-    files: DataFrame, listings: DataFrame, as_of: date, years: int = HISTORY_YEARS
+    files: DataFrame, listings: DataFrame, as_of: date | None, years: int = HISTORY_YEARS
 ) -> DataFrame:
     """One typed row per non-empty line after a header, with the ``fault`` that bars it, if any.
 
@@ -41,7 +41,8 @@ def parse_files(
     """
     lines = _split_lines(_inspect_files(files, listings))
     values = {name: read(f"get(fields, {name}_at)") for name, (_, read) in FIELDS.items()}
-    in_period = f"trade_date BETWEEN add_months({day(as_of)}, {-12 * years:d}) AND {day(as_of)}"
+    last_day = day_or_today(as_of)
+    in_period = f"trade_date BETWEEN add_months({last_day}, {-12 * years:d}) AND {last_day}"
     return project(
         derive(lines, **values),
         *schemas.column_names(schemas.FILE_ROWS),

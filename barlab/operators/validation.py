@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from barlab.defaults import JUMP_THRESHOLD
-from barlab.functions.formulas import day, derive, double, project
+from barlab.functions.formulas import day_or_today, derive, double, project
 from barlab.functions.indicators import relative_change
 from barlab.functions.prices import FIRST_DELIVERED, PRICE_FAULT, PRICES
 from barlab.operators.downloads import (
@@ -25,14 +25,14 @@ def conform(raw: DataFrame) -> DataFrame:
     return project(raw, "download_id", "row_no", *TICKER, "trade_date", **prices, volume="volume")
 
 
-def drop_future(raw: DataFrame, as_of: date) -> DataFrame:
-    """Drop undated rows and those after ``as_of``: vendor artefacts not worth an audit entry."""
-    return raw.where(f"trade_date <= {day(as_of)}")
+def drop_future(raw: DataFrame, as_of: date | None) -> DataFrame:
+    """Drop undated rows and those after ``as_of`` or today: vendor artefacts not worth an audit entry."""
+    return raw.where(f"trade_date <= {day_or_today(as_of)}")
 
 
 def validate(
     raw: DataFrame,
-    as_of: date,
+    as_of: date | None,
     listings: DataFrame | None = None,
     threshold: float = JUMP_THRESHOLD,
     max_task_rows: int = MAX_ROWS_IN_ONE_TASK,

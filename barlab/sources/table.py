@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from barlab.functions.formulas import derive, project, summarize
 from barlab.runtime import local_frame
@@ -54,11 +54,11 @@ class Table:
         folders.make(self.spark, self.location)
         return self
 
-    def read(self, where: str = "true") -> DataFrame:
+    def read(self, where: str | Column = "true") -> DataFrame:
         """The current rows. ``where`` may test partitions and columns that a key never changes."""
         return self.read_with_origin(where).selectExpr(*self.columns)
 
-    def read_with_origin(self, where: str = "true") -> DataFrame:
+    def read_with_origin(self, where: str | Column = "true") -> DataFrame:
         """The current rows, each with the ``commit`` and the ``change`` that wrote it."""
         commits = self._commits_in_force()
         written = self._scan(commits).where(where)
@@ -111,7 +111,7 @@ class Table:
             self._write(derive(self.read(), change="'base'"), self.position())
 
     def superseded_folders(self) -> list[str]:
-        """The folders that compaction has made redundant, for a retention policy to remove."""
+        """The folders that compaction has made redundant, to be removed in this order."""
         commits = self._commits()
         redundant = commits[: len(commits) - len(self._commits_in_force())]
         return [self._folder(commit) for commit in redundant]

@@ -1,5 +1,6 @@
 """Streaming jobs that keep tables current as data arrives.
 
 None of them sets a watermark: a late row is a correction, not noise, so the tables end up the same
-whatever the order of arrival, the batch boundaries and the restarts.
+whatever the order of arrival, the batch boundaries and the restarts. The exception is a job without an
+``as_of`` date, made to run for days: it drops the rows that are in the future when they arrive.
 """

@@ -26,7 +26,7 @@ class StoreIngest(StreamJob):
     outcomes changed. The store must start empty and have no other writer.
     """
 
-    def __init__(self, store: Store, listings: DataFrame, as_of: date):
+    def __init__(self, store: Store, listings: DataFrame, as_of: date | None = None):
         super().__init__(store.spark, store.location)
         self.listings, self.as_of = listings, as_of
         self.bars, self.audit = self.maintain(store.bars), self.maintain(store.audit)
@@ -76,7 +76,7 @@ class StoreIngest(StreamJob):
 class FileIngest(StreamJob):
     """Appends each landed file's typed rows to ``rows``, and what is unreadable to ``quarantine``."""
 
-    def __init__(self, location: str, listings: DataFrame, as_of: date):
+    def __init__(self, location: str, listings: DataFrame, as_of: date | None = None):
         super().__init__(listings.sparkSession, location)
         self.listings, self.as_of = listings, as_of
         line_key = ("file_id", "line_no")

@@ -3,10 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barlab.functions.formulas import day, derive, project, summarize
+from barlab.functions.formulas import day_or_today, derive, project, summarize
 from barlab.functions.prices import MARKET_RANK, PRICE_FAULT
 from barlab.operators.downloads import count_row_numbers
+from barlab.operators.joins import look_up
 from barlab.operators.validation import drop_future
 from barlab.sources import schemas
 from barlab.streaming.job import StreamJob
@@ -29,14 +31,14 @@ class QualityCounts(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, location: str, as_of: date):
+    def __init__(self, spark: SparkSession, location: str, as_of: date | None = None):
         super().__init__(spark, location)
         self.as_of = as_of
         self.blocks = self.own_table("blocks", _BLOCKS, (*_WINDOW, "quality", "download_id", "block"))
         self.counts = self.own_table("counts", _COUNTS, _WINDOW)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        in_time = f"trade_date <= {day(self.as_of)}"
+        in_time = f"trade_date <= {day_or_today(self.as_of)}"
         graded = derive(
             stream,
             window_start=f"window(fetched_at, '{WINDOW_MINUTES} minutes').start",
@@ -48,8 +50,9 @@ class QualityCounts(StreamJob):
         before = self.blocks.version()
         self.blocks.commit(derive(batch, change="'update'"))
         touched = self.blocks.changes_since(before).select(*_WINDOW).distinct()
+        since_oldest = F.col("window_start") >= touched.select(F.min("window_start")).scalar()
         totals = summarize(
-            self.blocks.read().join(touched, list(_WINDOW), "left_semi"),
+            look_up(self.blocks.read(since_oldest), touched, _WINDOW, "left_semi"),
             _WINDOW,
             n_rows="sum(n_distinct)",
             **{f"n_{name}": f"sum(IF(quality = '{name}', n_distinct, 0))" for name in QUALITIES},
@@ -62,7 +65,7 @@ class LatestBar(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, location: str, as_of: date):
+    def __init__(self, spark: SparkSession, location: str, as_of: date | None = None):
         super().__init__(spark, location)
         self.as_of = as_of
         schema = f"{schemas.BARS}, download_id BIGINT, fetched_at TIMESTAMP"

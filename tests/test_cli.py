@@ -19,6 +19,7 @@ def run(command, **options):
 def test_dates_are_parsed_and_default_to_the_day_of_the_call():
     parser = cli.build_parser()
     assert parser.parse_args("load --inputs a --store b".split()).as_of == date.today()
+    assert parser.parse_args("stream-store --inputs a --store b".split()).as_of is None
     parsed = parser.parse_args("snapshots --store a --output b --pred-dates 2025-01-02".split())
     assert parsed.pred_dates == [date(2025, 1, 2)]
 

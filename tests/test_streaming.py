@@ -1,5 +1,7 @@
 """Streams end with the right tables whatever the order of arrival, the batches and the restarts."""
 
+from datetime import date, timedelta
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -130,6 +132,14 @@ def test_a_late_row_overturns_a_jump_and_displaces_a_bar(spark, tmp_path):
     assert (values(job.bars.read(), "close"), job.audit.read().count()) == ([100, 140, 190], 0)
 
 
+def test_without_an_as_of_date_each_batch_goes_by_the_calendar(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "raw_bars")
+    rows = download(1, bar(date.today() - timedelta(2), 10), bar(date.today() + timedelta(2), 11))
+    ingest = StoreIngest(Store(spark, f"{tmp_path}/store"), listings_frame(spark, "0050"))
+    assert values(feed.deliver(rows, ingest).bars.read(), "close") == [10]
+    assert values(feed.resume(LatestBar(spark, f"{tmp_path}/latest")).bars.read(), "close") == [10]
+
+
 def test_a_store_filled_by_other_loads_is_refused(spark, tmp_path):
     store = Store(spark, str(tmp_path)).adopt(bars_frame(spark, [bar(1, 10)]))
     with pytest.raises(ValueError, match="withdraw"):

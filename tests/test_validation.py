@@ -1,7 +1,8 @@
 """The rules for downloaded rows, on ordinary downloads and on oversized ones."""
 
+import json
 from datetime import timedelta
-from math import isnan, nan
+from math import inf, isnan, nan
 
 import pytest
 from hypothesis import given, settings
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 
 from barlab.functions.prices import LAST_DELIVERED
 from barlab.operators import downloads
+from barlab.operators.audit import with_payload
 from barlab.operators.validation import choose_bars, triage_jumps, validate
 from tests.support import TODAY, assert_same_rows, bar, download, raw_frame, values
 
@@ -69,6 +71,13 @@ def test_the_exchange_beats_the_counter_whichever_download_is_preferred(spark):
     assert values(choose_bars(validated, LAST_DELIVERED), "close") == [14]
 
 
+def test_a_payload_keeps_every_number_exactly(spark):
+    numbers = {"open": 0.1 + 0.2, "high": inf, "low": -inf, "close": 5e-324, "volume": 2**63 - 1}
+    raw = raw_frame(spark, download(1, bar(1, None, adj_close=nan) | numbers))
+    (payload,) = values(with_payload(validate(raw, TODAY)), "raw_data")
+    assert json.loads(payload) == numbers | {"adj_close": None, "jump": None}
+
+
 def test_triage_tells_splits_from_spikes_and_their_rebounds(spark):
     rows = closes(1, 100, 25, adj_close=25) + closes(2, 100, 300, 100)
     rows += download(3, bar(1, 100, adj_close=25), bar(2, 100, adj_close=None), bar(3, 25))
