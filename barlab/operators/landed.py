@@ -82,11 +82,12 @@ def file_status(parsed: DataFrame) -> DataFrame:
         "n_bad_date": "count_if(fault = 'bad_date')",
         "n_rows": "count_if(line_no IS NOT NULL AND fault IS NULL)",
     }
-    file = ["file_id", "file_name"]
-    totals = summarize(parsed, file, file_fault="max(IF(line_no IS NULL, fault, NULL))", **counts)
+    # Grouping by the name itself, the key of a join, would pin all files of one name to one task.
+    by_file = derive(parsed, file="struct(file_id, file_name)")
+    totals = summarize(by_file, ["file"], file_fault="max(IF(line_no IS NULL, fault, NULL))", **counts)
     return project(
         totals,
-        *file,
+        "file.*",
         status="coalesce(file_fault, IF(n_rows = 0, 'no_rows', 'loaded'))",
         **{name: f"IF(file_fault IS NULL, {name}, NULL)" for name in counts},
     )

@@ -36,7 +36,8 @@ def append_bars(store: Store, outcomes: DataFrame) -> None:
 
 def append_audit(store: Store, outcomes: DataFrame) -> None:
     """Log the rejected outcomes whose symbol, date and reason are not logged yet."""
-    store.audit.append(absent(with_payload(outcomes), store.audit.read(), AUDIT_KEY))
+    logged = store.audit.read().select(*AUDIT_KEY).distinct()
+    store.audit.append(absent(with_payload(outcomes), logged, AUDIT_KEY))
 
 
 def load_downloads(store: Store, raw: DataFrame, listings: DataFrame, as_of: date) -> None:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from barlab.functions.formulas import day_or_today, derive, project, summarize
 from barlab.functions.prices import MARKET_RANK, PRICE_FAULT
 from barlab.operators.downloads import count_row_numbers
-from barlab.operators.joins import look_up
 from barlab.operators.validation import drop_future
 from barlab.sources import schemas
 from barlab.streaming.job import StreamJob
@@ -26,7 +25,7 @@ class QualityCounts(StreamJob):
     """Keeps ``counts`` of distinct rows by quality, per market and window of fetch time.
 
     A copy may come at any time, so the stream remembers every row: as one bit in the state of its
-    block of row numbers. A batch sums the blocks again only for the windows that it touched.
+    block of row numbers. A batch sums the blocks again from the oldest window that it touched.
     """
 
     output_mode = "update"
@@ -49,10 +48,9 @@ class QualityCounts(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         before = self.blocks.version()
         self.blocks.commit(derive(batch, change="'update'"))
-        touched = self.blocks.changes_since(before).select(*_WINDOW).distinct()
-        since_oldest = F.col("window_start") >= touched.select(F.min("window_start")).scalar()
+        oldest_touched = self.blocks.changes_since(before).select(F.min("window_start")).scalar()
         totals = summarize(
-            look_up(self.blocks.read(since_oldest), touched, _WINDOW, "left_semi"),
+            self.blocks.read(F.col("window_start") >= oldest_touched),
             _WINDOW,
             n_rows="sum(n_distinct)",
             **{f"n_{name}": f"sum(IF(quality = '{name}', n_distinct, 0))" for name in QUALITIES},

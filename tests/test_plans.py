@@ -5,8 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from barlab.functions.formulas import derive, summarize
-from barlab.operators import feed_reports
+from barlab.functions.formulas import derive, project, summarize
+from barlab.operators import feed_reports, landed
 from barlab.operators.downloads import split_by_size
 from barlab.operators.joins import look_up
 from barlab.operators.validation import validate
@@ -115,3 +115,9 @@ def test_a_much_polled_bar_is_compared_with_the_store_by_many_tasks(spark, polls
     revised = feed_reports.revised_bars(validate(polls, TODAY), bars_frame(spark, [bar(1, 10)]))
     assert "skew=true" in final_plan_of(revised)
     assert values(revised, "n_seen", "n_differing", "latest_volume") == [(20_000, 19_999, 19_999)]
+
+
+def test_many_files_of_one_name_are_parsed_by_many_tasks(spark, polls, large_tables):
+    files = project(polls, file_id="id", file_name="concat(symbol, '.TW.csv')", file_text="string(id)")
+    statuses = landed.file_status(landed.parse_files(files, listings_frame(spark, "0050"), TODAY))
+    assert "skew=true" in final_plan_of(statuses)
