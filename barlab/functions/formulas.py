@@ -1,6 +1,6 @@
 """Applying named SQL formulas to DataFrames."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -32,6 +32,11 @@ def day(value: date) -> str:
     return f"DATE '{value.isoformat()}'"
 
 
+def is_any_day(column: str, dates: Collection[date]) -> str:
+    """A condition that ``column`` is one of the dates."""
+    return f"{column} IN ({', '.join(map(day, dates))})" if dates else "false"
+
+
 def day_or_today(value: date | None) -> str:
     """A date literal or, for None, the day on which the query or a stream's batch runs."""
     return "current_date()" if value is None else day(value)

@@ -4,10 +4,9 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barlab.defaults import SPLIT_SEED, TEST_SHARE
-from barlab.functions.formulas import derive, project
+from barlab.functions.formulas import derive, is_any_day, project
 from barlab.functions.sampling import is_held_out
 from barlab.operators.features import snapshots
 
@@ -19,7 +18,7 @@ def labelled_snapshots(bars: DataFrame, pred_dates: Sequence[date]) -> DataFrame
     ``label_close`` and ``label_date`` are those of the last bar up to that date, which is either
     that bar or the snapshot's own, and ``label_return`` is the return to it.
     """
-    on_the_day = bars.where(F.col("trade_date").isin(list(pred_dates)))
+    on_the_day = bars.where(is_any_day("trade_date", pred_dates))
     closes = project(on_the_day, "symbol", pred_date="trade_date", label_exact="close")
     return derive(
         snapshots(bars, pred_dates).join(closes, ["symbol", "pred_date"], "left"),

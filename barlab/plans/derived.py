@@ -4,9 +4,8 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from barlab.functions.formulas import derive
+from barlab.functions.formulas import derive, is_any_day
 from barlab.operators.averages import restate_averages, with_moving_averages
 from barlab.operators.changes import absent, differences
 from barlab.operators.features import snapshots
@@ -46,7 +45,7 @@ def write_snapshots(
     table: Table, bars: DataFrame, pred_dates: Collection[date], position: int | None = None
 ) -> None:
     """Replace the snapshots of the given dates, leaving all other dates as they are."""
-    outdated = table.read().where(F.col("pred_date").isin(list(pred_dates))).select(*table.key)
+    outdated = table.read().where(is_any_day("pred_date", pred_dates)).select(*table.key)
     changes = derive(snapshots(bars, pred_dates), change="'insert'").unionByName(
         derive(outdated, change="'delete'"), allowMissingColumns=True
     )

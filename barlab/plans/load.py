@@ -30,7 +30,10 @@ def first_outcomes(validated: DataFrame) -> DataFrame:
 
 
 def append_bars(store: Store, outcomes: DataFrame) -> None:
-    """Store the kept outcomes whose symbol and date are not stored yet. Cache them first."""
+    """Store the kept outcomes whose symbol and date are not stored yet.
+
+    Unless the store is empty, ``outcomes`` are read twice and should be cached.
+    """
     store.bars.append(absent(kept(outcomes), read_around(store.bars, outcomes), BAR_KEY))
 
 
@@ -73,9 +76,7 @@ def upsert(store: Store, raw: DataFrame, listings: DataFrame, as_of: date) -> No
     store.bars.commit(differences(latest, read_around(store.create().bars, raw), BAR_KEY))
 
 
-def load_whole_downloads(
-    store: Store, raw: DataFrame, listings: DataFrame, as_of: date
-) -> DataFrame:
+def load_whole_downloads(store: Store, raw: DataFrame, listings: DataFrame, as_of: date) -> DataFrame:
     """Insert each download entirely or, on any key conflict, not at all. Returns their statuses."""
     with cached(kept(validate(raw, as_of, listings)).drop("adj_close", "reason", "jump")) as rows:
         statuses = checkpoint(settle_downloads(rows, read_around(store.create().bars, raw)))

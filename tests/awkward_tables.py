@@ -22,7 +22,7 @@ def write(folder: Path) -> None:
     stored = _stored_bars(rng)
     raw = _raw_bars(rng, stored)
     dates = [None, LAST_SESSION, LAST_SESSION, date(2019, 1, 1), date(2024, 2, 29), date(2026, 6, 1)]
-    dates += [LAST_SESSION - timedelta(days) for days in (7, 14, 15, 28)]
+    dates += [LAST_SESSION - timedelta(days) for days in (7, 14, 15, 28)] + [date(25, 12, 1)]
     listed = [(symbol, "TW") for symbol in LOOKALIKES + ORDINARY[:70] + ["DAYS", "HALT", "NEW1"]]
     listed += [(symbol, "TWO") for symbol in ("0050", "FLAT", "NEW1", "IDLE", "1100")]
     listed += listed[:8]
