@@ -1,6 +1,7 @@
 """Building SQL expressions, and adding their results to documents."""
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,11 @@ def string(value: str) -> str:
     return f"'{escaped}'"
 
 
+def constants(values: Iterable[float], kind: str) -> str:
+    """An array of one or more numbers. As text it parses quickly, and is then folded to a literal."""
+    return f"CAST(split('{' '.join(map(repr, values))}', ' ') AS ARRAY<{kind}>)"
+
+
 def let(body: str, /, **values: str) -> str:
     """``body`` with names bound to values, each of which may use those before it.
 

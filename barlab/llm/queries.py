@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from barlab.functions.formulas import project
-from barlab.llm import bpe, decontamination, quality, sharding, token_files
+from barlab.llm import bpe, decontamination, line_dedup, near_duplicates, quality, sharding, token_files, toxicity
 from barlab.llm.pieces import tokenizer_file
 from barlab.runtime import scratch_folder
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+# A third of the documents, whose labels are kept for measuring the toxicity model.
+HELD_OUT = "coalesce(crc32(CAST(doc_id AS STRING)) % 3 = 1, false)"
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,6 +46,11 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.write_shards(placed, scratch_folder(spark, "shards"))
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, its class of near duplicates and whether it is the one to keep."""
+    return near_duplicates.find_near_duplicates(read(spark, folder, "documents"))
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, digests of its byte-level token ids and of the bytes that they decode to."""
     return round_trip(read(spark, folder, "documents"), offsets=False).drop("token_ids")
@@ -63,6 +70,29 @@ def round_trip(docs: DataFrame, offsets: bool) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, its toxicity score, and whether its label was held out from training."""
+    return project(
+        toxicity.score(read(spark, folder, "documents"), toxicity_model(spark, folder)),
+        "doc_id",
+        held_out=HELD_OUT,
+        score="score",
+        predicted="predicted",
+        n_clauses="bigint(size(clauses))",
+    )
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model:
+    """The model trained on the folder's labelled documents that are not held out."""
+    return toxicity.train(read(spark, folder, "documents"), read(spark, folder, "labels").where(f"NOT {HELD_OUT}"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the later copies of repeated runs of lines, and how much it lost."""
+    cleaned = line_dedup.dedup_lines(read(spark, folder, "documents"))
+    return project(cleaned, "doc_id", "text", "n_removed_lines", n_removed_runs="bigint(size(removed_runs))")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, its measures and the rules that it fails.
 

@@ -1,10 +1,12 @@
 """Intermediate tables, global numbering, and joining results back to their documents."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlab.functions.formulas import derive, project, summarize
-from barlab.llm.columns import TEXT, record, unused_name
+from barlab.functions.formulas import derive
+from barlab.llm.columns import TEXT, constants, record, unused_name
 from barlab.runtime import scratch_folder
 
 # What tells documents apart and orders them, even where ids are null or repeated: by id with null
@@ -33,16 +35,13 @@ def ranked(rows: DataFrame, name: str, *order: str) -> DataFrame:
 
 
 def numbered(rows: DataFrame, name: str, *order: str) -> DataFrame:
-    """Number the rows 0, 1, ... by ``order``. Only one count per range is brought together."""
-    # The upper bits of a monotonically increasing id are its partition, the lower 33 count rows.
-    ranges = derive(ranked(rows, name, *order), range_start=f"shiftleft(shiftright({name}, 33), 33)")
-    shifts = project(
-        summarize(ranges, ["range_start"], n_rows="count(*)"),
-        "range_start",
-        shift="sum(n_rows) OVER (ORDER BY range_start) - n_rows - range_start",
-    )
-    shifted = ranges.join(F.broadcast(materialize(shifts, "range-shifts")), "range_start")
-    return project(shifted, *rows.columns, **{name: f"{name} + shift"})
+    """Number the rows 0, 1, ... by ``order``. Only one count per range is collected."""
+    # The upper bits of a monotonically increasing id are its partition; the lower 33 count its rows.
+    ranges, part = ranked(rows, name, *order), f"int(shiftright({name}, 33))"
+    counts = dict(ranges.groupBy(F.expr(part)).count().collect())
+    starts = accumulate((counts.get(number, 0) for number in range(max(counts, default=0))), initial=0)
+    start = f"{constants(starts, 'bigint')}[{part}]"
+    return derive(ranges, **{name: f"{start} + ({name} & {2**33 - 1})"})
 
 
 def attach(docs: DataFrame, results: DataFrame, name: str) -> DataFrame:
