@@ -101,8 +101,10 @@ class _ClauseMatcher:
     def __init__(self, stems: Mapping[str, float]):
         self.stems, self.table = stems, tabulate(GRAMMAR)
         # Every attack needs one of these words, and most texts have none.
-        needed = [word for word, symbol in LEXICON.items() if symbol in (Symbol.INSULT, Symbol.VIOLENCE)]
-        self.trigger = "(?:^|[^a-z])(?:" + "|".join(re.escape(word.strip()) for word in [*needed, *stems]) + ")"
+        kinds = (Symbol.INSULT, Symbol.SLIGHT, Symbol.VIOLENCE)
+        needed = [*stems, *(f"{word} " for word, symbol in LEXICON.items() if symbol in kinds)]
+        patterns = (re.escape(stem.strip()) + "(?:$|[^a-z])" * stem.endswith(" ") for stem in needed)
+        self.trigger = f"(?:^|[^a-z])(?:{'|'.join(patterns)})"
 
     def match(self, texts: pa.Array) -> list[list[tuple]]:
         classify = cache(self._classify)
