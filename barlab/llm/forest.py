@@ -32,7 +32,8 @@ class Forest:
 
     def probability(self, features: str) -> str:
         """The formula for the mean over the trees of the leaf that the array ``features`` leads to."""
-        feature, left, right, roots = (constants(part, "int") for part in (self.feature, self.left, self.right, self.roots))
+        roots, feature = constants(self.roots, "int"), constants(self.feature, "int")
+        left, right = constants(self.left, "int"), constants(self.right, "int")
         threshold, share = constants(self.threshold, "double"), constants(self.positive_share, "double")
         descend = f"IF({features}[{feature}[node]] <= {threshold}[node], {left}[node], {right}[node])"
         leaf = f"aggregate(sequence(1, {self.depth}), root, (node, step) -> {descend})"

@@ -14,7 +14,7 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlab.functions.formulas import derive, project, summarize
+from barlab.functions.formulas import project, summarize
 from barlab.llm import forest
 from barlab.llm.columns import TEXT, let, record, string, unused_name, with_formula
 from barlab.llm.tables import DOCUMENT, attach, materialize
@@ -114,7 +114,8 @@ def scan(docs: DataFrame, model: Model, path: str = "source", threshold: float =
     candidates, a repeated row repeats its own, a null id is reported as null, and other columns are ignored.
     """
     score = let(model.trees.probability("features"), features=_features(model.cues, model.dictionary))
-    scored = project(find_candidates(docs, path), "document.doc_id", "document", "start", length="length(value)", score=score)
+    candidates = find_candidates(docs, path)
+    scored = project(candidates, "document.doc_id", "document", "start", length="length(value)", score=score)
     return scored.withColumn("is_secret", F.col("score") >= threshold)
 
 
