@@ -1,6 +1,6 @@
 """Connected components of a graph that need not fit in any one task.
 
-Each round contracts the links within every task to stars, and then applies the large-star and
+Each pass contracts the links within every task to stars, and then applies the large-star and
 small-star steps across tasks (Kiveris et al., 2014). The number of links never grows, and a node with
 very many of them is handled by a partial aggregation and a join that Spark can split.
 """

@@ -1,7 +1,7 @@
 """The suffix array and longest common prefixes of many sequences, by distributed prefix doubling.
 
-After round ``k`` each suffix has a *name*, a number that sorts like its first ``2**k`` symbols. The
-next round sorts the pairs of its own name and that of the suffix ``2**k`` further on (Manber and Myers,
+After pass ``k`` each suffix has a *name*, a number that sorts like its first ``2**k`` symbols. The
+next pass sorts the pairs of its own name and that of the suffix ``2**k`` further on (Manber and Myers,
 1993). Only distinct pairs are sorted, so a frequent prefix costs no more than a rare one, and a sequence
 leaves the loop once none of its suffixes is tied with a different one.
 """
@@ -31,7 +31,7 @@ def build(symbols: DataFrame) -> DataFrame:
 
 
 def _double(symbols: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """Each position's ``path``, the names it got while tied, and each round's names with their halves."""
+    """Each position's ``path``, the names it got while tied, and each pass's names with their halves."""
     # Equal suffixes stay tied for ever. A fingerprint of the whole suffix tells when only those are left.
     measured = derive(symbols, length=f"row_number() OVER ({_BACKWARDS})")
     fingerprint = f"bit_xor(xxhash64(symbol, length)) OVER ({_BACKWARDS})"
@@ -65,8 +65,8 @@ def _double(symbols: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
 def _common_prefixes(ordered: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """The ``lcp`` of each ``rank`` that begins with the same symbol as the one before it.
 
-    Two neighbours first got different names in some round. Splitting those names into their halves, round
-    by round, finds the length of their common prefix bit by bit.
+    Two neighbours first got different names in some pass. Splitting those names into their halves, pass
+    by pass, finds the length of their common prefix bit by bit.
     """
     before = project(ordered, rank="rank + 1", other_path="path")
     neighbours = ordered.join(before, "rank").where("path[0] = other_path[0]")

@@ -25,7 +25,7 @@ def brute_force(text: str | None) -> tuple:
 
 def test_counts_match_brute_force(spark):
     chance = random.Random(4)
-    parts = ["a ", "a ", "a ", "b ", "a\n", "😀#", "\t\v\f\r", "\n", " ", "\u0085", "<é> "]
+    parts = ["a ", "a ", "a ", "b ", "a\n", "😀#", "\t\v\f\r", "\n", "\u00a0", "\u0085", "<é> "]
     texts = ["".join(chance.choices(parts, k=chance.randrange(70))) for _ in range(300)]
     texts += [None, "", "", " \n ", " ".join(prose(1, 60_000) * 2), "x " * 100_000]
     docs = with_extras(documents(spark, ((None, text) for text in texts)), "words", "counts", "at", "n_words", "a.b")

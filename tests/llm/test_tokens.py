@@ -20,14 +20,14 @@ from tests.llm.support import documents, prose, with_extras
 
 TEXTS = [
     "It's 3.14, isn't it?  We'LL see...\n\n\tDone ",
-    "naïve 漢字かな 👩‍👩‍👧    x é ΟΔΟΣ. \x00\x1c\x85",
+    "naïve 漢字かな 👩\u200d👩\u200d👧 \u00a0 \u2003x e\u0301 ΟΔΟΣ. \x00\x1c\x85",
     "<|endoftext|> 0 00",
     "",
     None,
     " ".join(prose(1, 3000) * 20),
     "a" * 5000 + " " * 3000,
 ]
-AWKWARD = st.text(st.sampled_from(" \n\t\r 　 \x1f.,!'sStdlé́İ漢😀0"), max_size=25) | st.text()
+AWKWARD = st.text(st.sampled_from(" \n\t\r\u00a0\u3000\u2028\x1f.,!'sStdlé\u0301İ漢😀0"), max_size=25) | st.text()
 
 
 @pytest.fixture(scope="module")
@@ -85,9 +85,9 @@ def test_windows_that_split_a_character_and_unknown_ids(spark, vocabulary, by_ti
     ids = by_tiktoken.encode_ordinary("a𐍈")
     windows = [(ids[:2],), (ids[2:],), ([-1, None, 10**6],), (None,)]
     head, tail, unknown, null = bpe.decode(documents(spark, windows, "token_ids array<int>"), vocabulary).collect()
-    assert head.decoded_text == "a�"
+    assert head.decoded_text == "a\ufffd"
     assert (head.decoded_bytes + tail.decoded_bytes).decode() == "a𐍈"
-    assert (unknown.decoded_text, null.decoded_text) == ("�" * 3, "")
+    assert (unknown.decoded_text, null.decoded_text) == ("\ufffd" * 3, "")
 
 
 @settings(deadline=None, max_examples=200)
