@@ -5,9 +5,12 @@ and pointers are then doubled until all have reached the start (Tarjan and Vishk
 pointed to twice, so even a message with a million replies makes no key hot.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
-from barlab.functions.formulas import derive, project
+from barlab.functions.formulas import project
+from barlab.llm.columns import record
 from barlab.llm.tables import materialize, numbered
 
 
@@ -17,23 +20,33 @@ def depth_first(tree: DataFrame) -> DataFrame:
     ``tree`` has a unique, non-negative ``message`` number and its ``parent``, null for a root. Replies to
     one message go by their numbers.
     """
-    steps = materialize(_tour(tree), "tour")
+    steps, finished = materialize(_tour(tree), "tour"), []
     while not steps.where("back IS NOT NULL").isEmpty():
-        behind = project(steps, target="step", further="back", more_entered="n_entered", more_left="n_left")
-        # A finished step joins itself. Joining on its null pointer would send them all to one task.
-        joined = derive(steps, target="coalesce(back, step)").join(behind, "target")
-        jumped = project(
-            joined,
-            "step",
-            back="further",
-            n_entered="n_entered + IF(back IS NULL, 0, more_entered)",
-            n_left="n_left + IF(back IS NULL, 0, more_left)",
-        )
-        steps = materialize(jumped, "tour")
-    entering = steps.where("step % 2 = 0")
+        jumped = materialize(_jump(steps), "tour")
+        finished.append(jumped.where("retired").drop("retired"))
+        steps = jumped.where("NOT retired").drop("retired")
+    entering = reduce(DataFrame.union, finished, steps).where("step % 2 = 0")
     return project(entering, message="step DIV 2", position="n_entered - 1", depth="n_entered - n_left - 1")
 
 
+def _jump(steps: DataFrame) -> DataFrame:
+    """Double every pointer. A step that has reached the start is ``retired`` once nothing points to it.
+
+    Nothing will point to it later either, so short conversations do not wait for the longest.
+    """
+    followers = project(steps.where("back IS NOT NULL"), follower="struct(*)", step="back")
+    moved_on = record(
+        step="follower.step",
+        back="back",
+        n_entered="follower.n_entered + n_entered",
+        n_left="follower.n_left + n_left",
+        retired="false",
+    )
+    arrived = "struct(step, back, n_entered, n_left, follower IS NULL AS retired)"
+    both = f"array(IF(follower IS NULL, NULL, {moved_on}), IF(back IS NULL, {arrived}, NULL))"
+    return steps.join(followers, "step", "left").selectExpr(f"inline({both})").where("step IS NOT NULL")
+
+
 def _tour(tree: DataFrame) -> DataFrame:
     """Step ``2m`` enters message ``m`` and step ``2m + 1`` leaves it; ``back`` is the step before."""
     replies = numbered(tree.where("parent IS NOT NULL").select("message", "parent"), "turn", "parent", "message")
