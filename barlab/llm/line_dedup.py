@@ -11,6 +11,7 @@ from barlab.functions.formulas import derive, project, summarize
 from barlab.llm import suffix_array
 from barlab.llm.columns import TEXT, let, record, unused_name, with_formula
 from barlab.llm.tables import DOCUMENT, attach, broadcast_if_few, materialize, ranked
+from barlab.operators.joins import look_up
 
 MIN_CHARS = 50
 
@@ -102,8 +103,9 @@ def _copied_lengths(repeated: DataFrame) -> DataFrame:
     depths = derive(entries, depth="explode(sequence(shortest, greatest(shortest, longest)))")
     members = suffix_array.intervals(depths).join(entries.select("rank", "position"), "rank")
     originals = summarize(members, ["depth", "range"], original="min(position)")
-    copies = members.join(originals, ["depth", "range"]).where("position > original").select("position", "depth")
-    return summarize(copies.union(entries.selectExpr("position", "0")), ["position"], copied="max(depth)")
+    copies = look_up(members, originals, ["depth", "range"]).where("position > original")
+    lengths = copies.select("position", "depth").union(entries.selectExpr("position", "0"))
+    return summarize(lengths, ["position"], copied="max(depth)")
 
 
 def _maximal_runs(repeated: DataFrame, copied: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from barlab.functions.formulas import derive, project, summarize
 from barlab.llm.columns import TEXT, indices, let, record, string
 from barlab.llm.reply_order import depth_first
 from barlab.llm.tables import materialize, numbered
+from barlab.operators.joins import look_up
 
 MESSAGES_PER_PART = 256
 MESSAGE_START, MESSAGE_END = "<|im_start|>", "<|im_end|>"
@@ -102,7 +103,7 @@ def _quotations(parsed: DataFrame) -> DataFrame:
     blocks = parsed.selectExpr("message", "conv_id", "turn", "inline_outer(blocks)")
     said = _passages(blocks.where("level = 0"))
     originals = summarize(said, ["key"], original="min(message)", original_turn="min_by(turn, message)")
-    matches = _passages(blocks.where("level > 0")).join(originals, "key").where("original < message")
+    matches = look_up(_passages(blocks.where("level > 0")), originals, ["key"]).where("original < message")
     totals = summarize(matches, ["message", "level", "original", "original_turn"], n_chars="sum(key.n_chars)")
     return totals.where("n_chars > 0")
 
