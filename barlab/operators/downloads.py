@@ -10,9 +10,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from barlab.functions.formulas import derive, project, summarize
-from barlab.operators.listings import only_tickers
+from barlab.operators.joins import look_up
+from barlab.operators.listings import only_tickers, tickers
 from barlab.operators.ranking import in_slices
-from barlab.sources.schemas import DOWNLOAD
+from barlab.runtime import fits_broadcast
+from barlab.sources.schemas import DOWNLOAD, TICKER
 
 # Five years are about 1,300 rows. A download far beyond that is not left to a single task.
 MAX_ROWS_IN_ONE_TASK = 50_000
@@ -41,17 +43,16 @@ def split_by_size(
     Ordinary ones take one shuffle and one sort. Oversized ones give the same results by a longer
     way that spreads each over many tasks. With ``listings``, only listed shares are kept.
     """
-
-    def wanted(part: DataFrame) -> DataFrame:
-        return part if listings is None else only_tickers(part, listings)
-
-    if oversized is None:
-        return [Downloads(_without_copies(wanted(rows)), _look_back_whole)]
-    return [
-        Downloads(_without_copies(wanted(rows.where(f"NOT ({oversized})"))), _look_back_whole),
-        # After a join by ticker, distinct would reuse that partitioning and run in one task.
-        Downloads(wanted(rows.where(oversized).distinct()), _look_back_in_slices),
-    ]
+    ordinary = rows if oversized is None else rows.where(f"NOT ({oversized})")
+    listed = ordinary if listings is None else _only_listed(ordinary, listings)
+    parts = [Downloads(_without_copies(listed), _look_back_whole)]
+    if oversized is not None:
+        # No price is among the keys, where -0.0 would become 0.0. Copies go before the join by
+        # ticker, whose partitioning would otherwise be reused and leave them to one task.
+        large = rows.where(oversized).dropDuplicates([*DOWNLOAD, "trade_date", "row_no"])
+        listed = large if listings is None else only_tickers(large, listings)
+        parts.append(Downloads(listed, _look_back_in_slices))
+    return parts
 
 
 def find_oversized(raw: DataFrame, max_rows: int = MAX_ROWS_IN_ONE_TASK) -> str | None:
@@ -80,11 +81,18 @@ def count_row_numbers(raw: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
+def _only_listed(rows: DataFrame, listings: DataFrame) -> DataFrame:
+    """The rows of listed shares, without a shuffle of their own and without one by the skewed ticker."""
+    if fits_broadcast(listings):
+        return only_tickers(rows, listings)
+    # One row per download meets the listings. The rows then need only the shuffle that follows anyway.
+    downloads = look_up(rows.select(*DOWNLOAD).distinct(), tickers(listings), TICKER)
+    return rows.join(downloads, list(DOWNLOAD), "left_semi")
+
+
 def _without_copies(rows: DataFrame) -> DataFrame:
-    # Left to itself, Spark would reuse a partitioning by ticker, in which a busy one is a hot spot.
-    spread = rows.repartition("download_id")
     before = f"lag(row_no) OVER (PARTITION BY {_DOWNLOAD} ORDER BY trade_date, row_no)"
-    return derive(spread, is_copy=f"row_no <=> {before}").where("NOT is_copy").drop("is_copy")
+    return derive(rows, is_copy=f"row_no <=> {before}").where("NOT is_copy").drop("is_copy")
 
 
 def _last_before(value: str, group: str, order: str = "trade_date, row_no") -> str:

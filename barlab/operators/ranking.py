@@ -41,7 +41,7 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> D
     should end in a unique column, so that even a value shared by most rows is spread.
     """
     sliced = in_slices(rows, [*by, *order])
-    group = f"PARTITION BY {', '.join(by)}"
+    group = f"PARTITION BY {', '.join(by)}" if by else ""
     offsets = project(
         summarize(sliced, [*by, "slice"], n_rows="count(*)", first_serial="min(serial)"),
         *by,

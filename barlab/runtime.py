@@ -66,8 +66,17 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     enough partitions, and is returned as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores, key) if estimated_bytes < cores * SMALL_PARTITION_BYTES else rows
+    return rows.repartition(cores, key) if _estimated_bytes(rows) < cores * SMALL_PARTITION_BYTES else rows
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner takes ``rows`` to be small enough to broadcast of its own accord."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= limit
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:

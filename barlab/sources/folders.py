@@ -1,8 +1,16 @@
 """The few file-system calls that DataFrames do not offer, for any storage that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job wrote first. Nothing of the failed write is visible, and its job can be run again."""
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
@@ -32,7 +40,42 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def empty_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The files of length 0 below ``folder``, which Spark's readers skip: URI and time of change in ms."""
+    file_system, path = _resolve(spark, folder)
+    waiting = [path]
+    while waiting:
+        for status in file_system.listStatus(waiting.pop()):
+            is_folder = status.isDirectory()
+            if (is_folder or not status.getLen()) and status.getPath().getName()[0] not in "._":
+                if is_folder:
+                    waiting.append(status.getPath())
+                else:
+                    yield status.getPath().toString(), status.getModificationTime()
+
+
 def next_numbered(spark: SparkSession, prefix: str) -> str:
     """``prefix`` followed by a number above those of all existing paths of that form."""
     numbers = [int(path.rpartition("=")[2]) for path in find(spark, f"{prefix}=*")]
     return f"{prefix}={max(numbers, default=0) + 1}"
+
+
+@contextmanager
+def staging(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new path below ``parent`` that readers ignore. Whatever the block leaves there is removed."""
+    staged = f"{parent}/_staged-{uuid.uuid4().hex}"
+    try:
+        yield staged
+    finally:
+        file_system, path = _resolve(spark, staged)
+        file_system.delete(path, True)
+
+
+def claim(spark: SparkSession, folder: str, target: str) -> None:
+    """Rename ``folder`` to ``target``. Of several jobs that try this, one succeeds and the rest raise."""
+    file_system, source = _resolve(spark, folder)
+    destination = _resolve(spark, target)[1]
+    renamed = not file_system.exists(destination) and file_system.rename(source, destination)
+    # If the target appears at the last moment, the folder lands inside it, under its hidden name.
+    if not renamed or exists(spark, f"{target}/{source.getName()}"):
+        raise ConcurrentWriteError(f"Another job has written {target} since this one began; run it again")

@@ -5,7 +5,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlab.functions.formulas import project
+from barlab.functions.formulas import derive, project
+from barlab.operators.ranking import with_position
+from barlab.runtime import broadcast_if_small, local_frame
+from barlab.sources import folders
 from barlab.sources.schemas import INPUT_TABLES
 
 
@@ -36,14 +39,18 @@ class Inputs:
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files below a landing folder, in the form of the ``landed_files`` table.
 
-    A file's id is a hash of its path and time of change: the same in every run, but in no order.
-    Spark passes over files of length 0.
+    Files are numbered from 1 by their time of change and then their path, so the earlier of two that
+    deliver the same bar wins. Files of length 0 are included, with an empty text.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    filled = project(files, "path", changed="unix_millis(modificationTime)", text="CAST(content AS STRING)")
+    empty = local_frame(spark, list(folders.empty_files(spark, folder)), "path STRING, changed BIGINT")
+    landed = filled.unionByName(derive(empty, text="''"))
+    places = with_position(landed.select("path", "changed"), [], ["changed", "path"])
     return project(
-        files,
-        file_id="xxhash64(path, modificationTime)",
+        landed.join(broadcast_if_small(places.select("path", "position")), "path"),
+        file_id="position + 1",
         file_name="substring_index(path, '/', -1)",
-        landed_at="modificationTime",
-        file_text="make_valid_utf8(CAST(content AS STRING))",
+        landed_at="timestamp_millis(changed)",
+        file_text="make_valid_utf8(text)",
     )

@@ -129,3 +129,10 @@ def test_any_download_is_validated_as_by_walking_through_it(spark, dated_closes)
             expected[row["row_no"]], previous = "price_jump" if jumped else None, close
     validated = validate(raw_frame(spark, rows[::-1] + rows[::3]), TODAY)
     assert dict(values(validated, "row_no", "reason")) == expected
+
+
+def test_the_size_of_a_download_changes_no_payload(spark):
+    rows = raw_frame(spark, download(1, bar(1, 10, low=-0.0), bar(2, 10, low=0.0), bar(3, 10)) * 2)
+    whole, sliced = (with_payload(validate(rows, TODAY, max_task_rows=size)) for size in (100, 1))
+    assert_same_rows(whole, sliced)
+    assert ['"low":-0.0' in payload for _, payload in values(sliced, "row_no", "raw_data")] == [True, False]
