@@ -1,6 +1,6 @@
 """Applying named SQL formulas to DataFrames."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -32,6 +32,11 @@ def day(value: date) -> str:
     return f"DATE '{value.isoformat()}'"
 
 
+def days(values: Iterable[date]) -> str:
+    """An array of dates, which may be empty."""
+    return f"CAST(array({', '.join(map(day, values))}) AS ARRAY<DATE>)"
+
+
 def is_any_day(column: str, dates: Collection[date]) -> str:
     """A condition that ``column`` is one of the dates."""
     return f"{column} IN ({', '.join(map(day, dates))})" if dates else "false"

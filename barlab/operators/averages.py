@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from barlab.defaults import MA_WINDOWS
 from barlab.functions import indicators
 from barlab.functions.formulas import derive, project
-from barlab.operators.changes import absent
-from barlab.operators.history import OLDEST_FIRST, number_bars, symbols
+from barlab.operators.history import OLDEST_FIRST, symbols
 from barlab.runtime import spread
 from barlab.sources.schemas import BAR_KEY
 
@@ -48,8 +47,7 @@ def with_trailing_sums(
 def with_moving_averages(bars: DataFrame, lengths: Sequence[int] = MA_WINDOWS) -> DataFrame:
     """Add ``ma_N`` for each length, with one shuffle and one sort for all of them."""
     counted = derive(spread(bars, "symbol"), n_so_far=f"row_number() OVER ({OLDEST_FIRST})")
-    averages = {f"ma_{length}": f"sum_{length} / least(n_so_far, {length})" for length in lengths}
-    return project(with_trailing_sums(counted, lengths), *bars.columns, **averages)
+    return _averaged(counted, lengths).drop("n_so_far")
 
 
 def ma_indexes(bars: DataFrame, lengths: Sequence[int] = MA_WINDOWS) -> DataFrame:
@@ -61,16 +59,36 @@ def ma_indexes(bars: DataFrame, lengths: Sequence[int] = MA_WINDOWS) -> DataFram
     return project(with_moving_averages(bars, lengths), *BAR_KEY, "close", **indexes)
 
 
+def near_changes(bars: DataFrame, changes: DataFrame) -> DataFrame:
+    """The inserted and updated bars, and those of ``bars`` that share a longest window with one.
+
+    Each has its place in the history as ``n_so_far``. It ``is_affected`` if its own window holds a
+    change; the others are needed only as the earlier part of such windows.
+    """
+    longest = max(MA_WINDOWS)
+    together = bars.join(symbols(changes), "symbol", "left_semi").unionByName(changes, True)
+    # An updated bar sorts right before the one that it replaces.
+    order = f"{OLDEST_FIRST}, change NULLS LAST"
+    standing = derive(together, replaced=f"trade_date <=> lag(trade_date) OVER ({order})").where("NOT replaced")
+    numbered = derive(standing, n_so_far=f"row_number() OVER ({order})")
+    change_no = "IF(change IS NULL, NULL, n_so_far)"
+    marked = derive(
+        numbered,
+        is_affected=f"n_so_far - max({change_no}) OVER ({order} ROWS UNBOUNDED PRECEDING) < {longest}",
+        is_needed=f"lead({change_no}) IGNORE NULLS OVER ({order}) - n_so_far < {longest}",
+    )
+    return marked.where("is_affected OR is_needed").drop("replaced", "is_needed")
+
+
 def restate_averages(bars: DataFrame, changes: DataFrame) -> DataFrame:
     """What inserted and updated bars change in the averages of ``bars``, each row with its ``change``.
 
     That is the changed bars themselves and those whose longest window holds one.
     """
-    neighbours = bars.join(symbols(changes), "symbol", "left_semi")
-    standing = absent(neighbours, changes.where("change = 'update'"), BAR_KEY)
-    averaged = with_moving_averages(standing.unionByName(changes, allowMissingColumns=True))
-    last_change = f"max(IF(change IS NULL, NULL, bar_no)) OVER ({OLDEST_FIRST} ROWS UNBOUNDED PRECEDING)"
-    marked = derive(
-        number_bars(averaged), distance=f"bar_no - {last_change}", change="coalesce(change, 'update')"
-    )
-    return marked.where(f"distance < {max(MA_WINDOWS)}").drop("bar_no", "distance")
+    affected = _averaged(near_changes(bars, changes), MA_WINDOWS).where("is_affected")
+    return derive(affected, change="coalesce(change, 'update')").drop("n_so_far", "is_affected")
+
+
+def _averaged(counted: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    averages = {f"ma_{length}": f"sum_{length} / least(n_so_far, {length})" for length in lengths}
+    return project(with_trailing_sums(counted, lengths), *counted.columns, **averages)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from barlab.functions.formulas import derive, project
+from barlab.functions.formulas import derive, project, summarize
 
 
 def absent(rows: DataFrame, current: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -12,6 +12,17 @@ def absent(rows: DataFrame, current: DataFrame, key: Sequence[str]) -> DataFrame
     return rows.join(current, list(key), "left_anti")
 
 
+def absent_bars(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows whose symbol and date are not stored.
+
+    A symbol's stored dates are folded into one bitmap for every 64 days before they are shuffled.
+    """
+    block, bit = "shiftright(unix_date(trade_date), 6)", "shiftleft(1L, unix_date(trade_date) & 63)"
+    taken = summarize(derive(stored, block=block), ["symbol", "block"], days=f"bit_or({bit})")
+    compared = derive(rows, block=block).join(taken, ["symbol", "block"], "left")
+    return compared.where(f"coalesce(days, 0) & {bit} = 0").select(*rows.columns)
+
+
 def differences(
     wanted: DataFrame, current: DataFrame, key: Sequence[str], delete_others: bool = False
 ) -> DataFrame:

@@ -16,11 +16,20 @@ HAS_ENOUGH_BARS = f"n_bars >= {len(BARS_BACK)}"
 HAS_VOLUMES = "volume IS NOT NULL AND volume_back1 IS NOT NULL"
 # The lookback summaries from which every feature can be computed.
 IS_ELIGIBLE = f"{HAS_ENOUGH_BARS} AND {HAS_VOLUMES}"
+ELIGIBILITY = f"""
+    CASE WHEN n_bars IS NULL THEN 'no_bars'
+         WHEN NOT ({HAS_ENOUGH_BARS}) THEN 'too_few_bars'
+         WHEN NOT ({HAS_VOLUMES}) THEN 'missing_volume'
+         ELSE 'eligible'
+    END"""
 
 
-def snapshots(bars: DataFrame, pred_dates: Iterable[date]) -> DataFrame:
-    """The features of every eligible symbol for each date, with the date of the last bar used."""
-    eligible = summarize_dates(bars, pred_dates).where(IS_ELIGIBLE)
+def snapshots(bars: DataFrame, pred_dates: Iterable[date], only: DataFrame | None = None) -> DataFrame:
+    """The features of every eligible symbol for each date, with the date of the last bar used.
+
+    ``only`` limits the work to its pairs of ``symbol`` and ``pred_date``.
+    """
+    eligible = summarize_dates(bars, pred_dates, only).where(IS_ELIGIBLE)
     return project(eligible, "symbol", "pred_date", "last_date", **FEATURE_FORMULAS)
 
 
@@ -43,12 +52,7 @@ def eligibility(bars: DataFrame, pred_date: date) -> DataFrame:
         "symbol",
         n_bars="coalesce(n_bars, 0)",
         last_date="last_date",
-        status=f"""
-            CASE WHEN n_bars IS NULL THEN 'no_bars'
-                 WHEN NOT ({HAS_ENOUGH_BARS}) THEN 'too_few_bars'
-                 WHEN NOT ({HAS_VOLUMES}) THEN 'missing_volume'
-                 ELSE 'eligible'
-            END""",
+        status=ELIGIBILITY,
     )
 
 

@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from barlab.defaults import LOOKBACK_DAYS, MA_WINDOWS, RECENT_BARS
-from barlab.functions.formulas import day, derive, project, summarize
+from barlab.functions.formulas import day, days, derive, project, summarize
 from barlab.functions.indicators import earlier, ratio
 from barlab.operators.history import NEWEST_FIRST, date_range
 
@@ -38,18 +38,26 @@ def lookback_start(pred_date: date) -> date:
 
 def lookbacks_holding(bars: DataFrame, pred_dates: Iterable[date]) -> DataFrame:
     """The pairs of symbol and prediction date whose lookback holds any of the given bars."""
-    dates = f"CAST(array({', '.join(map(day, pred_dates))}) AS ARRAY<DATE>)"
-    pairs = project(bars, "symbol", "trade_date", pred_date=f"explode({dates})")
+    pairs = project(bars, "symbol", "trade_date", pred_date=f"explode({days(pred_dates)})")
     return pairs.where(_IN_LOOKBACK).drop("trade_date").distinct()
 
 
-def summarize_dates(bars: DataFrame, pred_dates: Iterable[date]) -> DataFrame:
-    """A summary for each of the given dates and each symbol with a bar in its lookback."""
+def year_highs(bars: DataFrame, pred_date: date) -> DataFrame:
+    """Each symbol's highest close in the lookback. It needs no order, and so is reduced before the shuffle."""
+    period = date_range(bars, lookback_start(pred_date), pred_date).where(f"trade_date < {day(pred_date)}")
+    return summarize(period, ["symbol"], max_close="max(close)")
+
+
+def summarize_dates(bars: DataFrame, pred_dates: Iterable[date], only: DataFrame | None = None) -> DataFrame:
+    """A summary for each of the given dates and each symbol with a bar in its lookback.
+
+    ``only`` limits the work to its pairs of ``symbol`` and ``pred_date``.
+    """
     dates = sorted(set(pred_dates) - {date.min})
     if not dates:
         return _summarize_scan(bars, [date.max]).limit(0)
     scans = [dates[at : at + DATES_PER_SCAN] for at in range(0, len(dates), DATES_PER_SCAN)]
-    return reduce(DataFrame.unionByName, (_summarize_scan(bars, scan) for scan in scans))
+    return reduce(DataFrame.unionByName, (_summarize_scan(bars, scan, only) for scan in scans))
 
 
 def summarize_ranked(ranked: DataFrame, by: list[str]) -> DataFrame:
@@ -81,7 +89,7 @@ def summarize_ranked(ranked: DataFrame, by: list[str]) -> DataFrame:
     return derive(summed, **averages)
 
 
-def _summarize_scan(bars: DataFrame, dates: list[date]) -> DataFrame:
+def _summarize_scan(bars: DataFrame, dates: list[date], only: DataFrame | None = None) -> DataFrame:
     """Rank the bars for all dates in one sort, and copy them per date only after the shuffle."""
     period = date_range(bars, lookback_start(dates[0]), dates[-1] - timedelta(1))
     views = ", ".join(
@@ -90,6 +98,9 @@ def _summarize_scan(bars: DataFrame, dates: list[date]) -> DataFrame:
                        OVER ({NEWEST_FIRST} ROWS UNBOUNDED PRECEDING) AS recency)"""
         for pred_date in dates
     )
-    values = ("symbol", "trade_date", "close", "volume")
+    values, wanted = ["symbol", "trade_date", "close", "volume"], _IN_LOOKBACK
+    if only is not None:
+        period = period.join(summarize(only, ["symbol"], due="collect_set(pred_date)"), "symbol")
+        values, wanted = [*values, "due"], f"{wanted} AND array_contains(due, pred_date)"
     ranked = project(period, *values, views=f"array({views})").selectExpr(*values, "inline(views)")
-    return summarize_ranked(ranked.where(_IN_LOOKBACK), ["symbol", "pred_date"])
+    return summarize_ranked(ranked.where(wanted), ["symbol", "pred_date"])

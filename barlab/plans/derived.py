@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlab.functions.formulas import derive, is_any_day
 from barlab.operators.averages import restate_averages, with_moving_averages
-from barlab.operators.changes import absent, differences
+from barlab.operators.changes import absent_bars, differences
 from barlab.operators.features import snapshots
 from barlab.operators.lookback import lookbacks_holding
 from barlab.runtime import cached
 from barlab.sources import schemas
-from barlab.sources.store import BY_YEAR
+from barlab.sources.store import BY_YEAR, read_around
 from barlab.sources.table import Table
 
 
@@ -29,22 +29,25 @@ def snapshot_table(spark: SparkSession, location: str) -> Table:
 
 def update_ladder(ladder: Table, bars: DataFrame, take_corrections: bool = True) -> None:
     """Work new bars, and optionally corrected ones, into the table and the averages after them."""
+    ladder = ladder.pinned()
     if ladder.version() == 0:
         ladder.append(with_moving_averages(bars))
         return
-    held = ladder.read().selectExpr(*schemas.BAR_COLUMNS)
-    if take_corrections:
-        changes = differences(bars, held, ladder.key)
-    else:
-        changes = derive(absent(bars, held, ladder.key), change="'insert'")
-    with cached(changes):
-        ladder.commit(restate_averages(held, changes))
+    with cached(bars):
+        nearby = read_around(ladder, bars).selectExpr(*schemas.BAR_COLUMNS)
+        if take_corrections:
+            changes = differences(bars, nearby, ladder.key)
+        else:
+            changes = derive(absent_bars(bars, nearby), change="'insert'")
+        with cached(changes):
+            ladder.commit(restate_averages(ladder.read().selectExpr(*schemas.BAR_COLUMNS), changes))
 
 
 def write_snapshots(
     table: Table, bars: DataFrame, pred_dates: Collection[date], position: int | None = None
 ) -> None:
     """Replace the snapshots of the given dates, leaving all other dates as they are."""
+    table = table.pinned()
     outdated = table.read().where(is_any_day("pred_date", pred_dates)).select(*table.key)
     changes = derive(snapshots(bars, pred_dates), change="'insert'").unionByName(
         derive(outdated, change="'delete'"), allowMissingColumns=True
@@ -58,15 +61,16 @@ def follow_bars(table: Table, bars: Table, pred_dates: Collection[date]) -> None
     The snapshot table remembers which version of the bars it reflects, and restates only the
     snapshots whose lookback holds a bar written since.
     """
-    reflected, version = table.position(), bars.version()
-    held = {row.pred_date for row in table.read().select("pred_date").distinct().collect()}
+    bars, before = bars.pinned(), table.pinned()
+    reflected, version = before.position(), bars.version()
+    held = {row.pred_date for row in before.read().select("pred_date").distinct().collect()}
     if reflected is None:
         write_snapshots(table, bars.read(), held.union(pred_dates), version)
         return
     if reflected < version:
         with cached(lookbacks_holding(bars.changes_since(reflected), held)) as affected:
-            fresh = snapshots(bars.read().join(affected, "symbol", "left_semi"), held)
+            fresh = snapshots(bars.read(), held, only=affected)
             restated = affected.join(fresh, list(table.key), "left")
-            table.commit(derive(restated, change="IF(last_date IS NULL, 'delete', 'update')"), version)
+            before.commit(derive(restated, change="IF(last_date IS NULL, 'delete', 'update')"), version)
     if lacking := set(pred_dates) - held:
         write_snapshots(table, bars.read(), lacking)

@@ -1,14 +1,16 @@
 """Exports for use outside the library. Each returns its rows as read back."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from barlab.defaults import SPLIT_SEED, TEST_SHARE
 from barlab.functions.formulas import derive
+from barlab.operators.features import snapshots
 from barlab.operators.history import number_bars
 from barlab.operators.labels import labelled_set
-from barlab.sources.outputs import publish
+from barlab.sources.outputs import publish, publish_dates
 from barlab.sources.schemas import BAR_KEY
 from barlab.sources.store import BY_YEAR
 
@@ -22,6 +24,11 @@ def export_history(bars: DataFrame, location: str) -> DataFrame:
     return publish(numbered.sortWithinPartitions(*BY_YEAR, *BAR_KEY), location, list(BY_YEAR))
 
 
+def export_snapshots(bars: DataFrame, pred_dates: Collection[date], location: str) -> DataFrame:
+    """Publish each date's features in a folder of its own, leaving those of other dates as they are."""
+    return publish_dates(snapshots(bars, pred_dates), location, "pred_date", pred_dates)
+
+
 def export_labelled_set(
     bars: DataFrame,
     pred_date: date,

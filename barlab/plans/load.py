@@ -1,7 +1,8 @@
 """Loading downloads and landed files into the store.
 
 Every load writes only what the store lacks, so it needs no record of its own progress: after a
-stop at any point, running it again does exactly the work that is left.
+stop at any point, running it again does exactly the work that is left. That also holds after a
+``ConcurrentWriteError``, which a load raises if another job wrote the table while it was running.
 """
 
 from datetime import date
@@ -14,7 +15,7 @@ from barlab.functions.formulas import derive, summarize
 from barlab.functions.prices import FIRST_DELIVERED, LAST_DELIVERED
 from barlab.operators import landed
 from barlab.operators.audit import with_payload
-from barlab.operators.changes import absent, differences
+from barlab.operators.changes import absent, absent_bars, differences
 from barlab.operators.ranking import first_per_group
 from barlab.operators.transactions import settle_downloads
 from barlab.operators.validation import choose_bars, kept, rejected, validate
@@ -22,6 +23,7 @@ from barlab.runtime import cached, checkpoint, concurrently
 from barlab.sources.outputs import publish
 from barlab.sources.schemas import AUDIT_KEY, BAR_KEY, DOWNLOAD
 from barlab.sources.store import Store, read_around
+from barlab.sources.table import Table
 
 
 def first_outcomes(validated: DataFrame) -> DataFrame:
@@ -29,18 +31,25 @@ def first_outcomes(validated: DataFrame) -> DataFrame:
     return first_per_group(validated, AUDIT_KEY, FIRST_DELIVERED)
 
 
+def new_bars(bars: Table, offered: DataFrame) -> DataFrame:
+    """The offered bars, one per symbol and date, that the table lacks."""
+    return absent_bars(offered, read_around(bars, offered))
+
+
 def append_bars(store: Store, outcomes: DataFrame) -> None:
     """Store the kept outcomes whose symbol and date are not stored yet.
 
     Unless the store is empty, ``outcomes`` are read twice and should be cached.
     """
-    store.bars.append(absent(kept(outcomes), read_around(store.bars, outcomes), BAR_KEY))
+    bars = store.bars.pinned()
+    bars.append(new_bars(bars, kept(outcomes)))
 
 
 def append_audit(store: Store, outcomes: DataFrame) -> None:
-    """Log the rejected outcomes whose symbol, date and reason are not logged yet."""
-    logged = store.audit.read().select(*AUDIT_KEY).distinct()
-    store.audit.append(absent(with_payload(outcomes), logged, AUDIT_KEY))
+    """Log the rejected outcomes whose symbol, date and reason are not logged yet. They too are read twice."""
+    audit, entries = store.audit.pinned(), with_payload(outcomes)
+    logged = read_around(audit, entries).select(*AUDIT_KEY).distinct()
+    audit.append(absent(entries, logged, AUDIT_KEY))
 
 
 def load_downloads(store: Store, raw: DataFrame, listings: DataFrame, as_of: date) -> None:
@@ -60,28 +69,32 @@ def load_market_by_market(store: Store, raw: DataFrame, listings: DataFrame, as_
 
 def log_rejects(store: Store, raw: DataFrame, listings: DataFrame, as_of: date) -> None:
     """Only log new rejects: the companion of the loads below, which write nothing but bars."""
-    append_audit(store.create(), first_outcomes(rejected(validate(raw, as_of, listings))))
+    with cached(first_outcomes(rejected(validate(raw, as_of, listings)))) as outcomes:
+        append_audit(store.create(), outcomes)
 
 
 def top_up(store: Store, raw: DataFrame, listings: DataFrame, as_of: date) -> None:
     """Append only the bars that are newer than all stored ones of their symbol."""
-    newest = summarize(store.create().bars.read(), ["symbol"], stored_until="max(trade_date)")
+    bars = store.create().bars.pinned()
+    newest = summarize(bars.read(), ["symbol"], stored_until="max(trade_date)")
     offered = choose_bars(validate(raw, as_of, listings)).join(newest, "symbol", "left")
-    store.bars.append(offered.where("stored_until IS NULL OR trade_date > stored_until"))
+    bars.append(offered.where("stored_until IS NULL OR trade_date > stored_until"))
 
 
 def upsert(store: Store, raw: DataFrame, listings: DataFrame, as_of: date) -> None:
     """Add absent bars, and let the latest download replace stored bars that it contradicts."""
-    latest = choose_bars(validate(raw, as_of, listings), LAST_DELIVERED)
-    store.bars.commit(differences(latest, read_around(store.create().bars, raw), BAR_KEY))
+    bars = store.create().bars.pinned()
+    with cached(choose_bars(validate(raw, as_of, listings), LAST_DELIVERED)) as latest:
+        bars.commit(differences(latest, read_around(bars, latest), BAR_KEY))
 
 
 def load_whole_downloads(store: Store, raw: DataFrame, listings: DataFrame, as_of: date) -> DataFrame:
     """Insert each download entirely or, on any key conflict, not at all. Returns their statuses."""
+    bars = store.create().bars.pinned()
     with cached(kept(validate(raw, as_of, listings)).drop("adj_close", "reason", "jump")) as rows:
-        statuses = checkpoint(settle_downloads(rows, read_around(store.create().bars, raw)))
+        statuses = checkpoint(settle_downloads(rows, read_around(bars, rows)))
         inserted = statuses.where("status = 'inserted'")
-        store.bars.append(rows.join(inserted, list(DOWNLOAD), "left_semi"))
+        bars.append(rows.join(inserted, list(DOWNLOAD), "left_semi"))
     return statuses
 
 

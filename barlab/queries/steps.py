@@ -15,7 +15,7 @@ from barlab.operators import features, history, validation
 from barlab.operators.audit import with_payload
 from barlab.operators.averages import with_moving_averages
 from barlab.operators.labels import labelled_set, traded_snapshots
-from barlab.operators.lookback import summarize_dates
+from barlab.operators.lookback import summarize_dates, year_highs
 from barlab.plans import load
 from barlab.plans.analysis import HoldOutStudy
 from barlab.queries.common import AS_OF, PREDICTION_DATE, downloads, read, scratch_store
@@ -110,7 +110,7 @@ def attach_symbol_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def year_high(spark: SparkSession, folder: str) -> DataFrame:
     """The highest close of each symbol's lookback."""
-    return attach_symbol_stats(spark, folder).select("symbol", "max_close")
+    return year_highs(read_bars(spark, folder), PREDICTION_DATE)
 
 
 def avg_volume_20(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The Spark session that the command line runs on."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -8,6 +9,14 @@ from barlab.runtime import is_local
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# The streams forget nothing, so their state belongs on disk rather than on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -16,14 +25,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Without this, a small load that caches its rows writes a file for every shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # The streams forget nothing, so their state belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column slows the planning of wide feature tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **STATE_ON_DISK,
 }
 
 
@@ -34,3 +39,16 @@ def get_session(app_name: str = "barlab", settings: Mapping[str, str] | None = N
     if is_local(spark) and not spark.sparkContext.getConf().contains(_SHUFFLE_PARTITIONS):
         spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark
+
+
+@contextmanager
+def by_default(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for one block, those of the ``settings`` that a caller's own session leaves unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -1,10 +1,12 @@
 """Outputs that each run replaces as a whole: exports, reports and saved models.
 
-A run writes ``LOCATION/version=N`` and readers take the highest finished version. Nothing is
-overwritten, so a failed run leaves the last good output in place.
+A run writes a hidden folder and renames it into place, so a failed run leaves the last good output as
+it was. What it replaces is kept in ``LOCATION/_earlier``, which Parquet readers pass over. Any of them
+can therefore read ``LOCATION`` itself, and gets each row once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,14 +25,33 @@ def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str]) ->
 
 
 def publish(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make ``rows`` the output at ``location``, and return them as read back."""
+    """Make ``rows`` the output at ``location``, in a subfolder ``version=N``; return them as read back."""
     spark = rows.sparkSession
-    version = folders.next_numbered(spark, f"{location}/version")
-    write_parquet(rows, version, partition_by)
-    folders.touch(spark, f"{version}/{FINISHED}")
+    with folders.staging(spark, location) as staged:
+        write_parquet(rows, staged, partition_by)
+        folders.touch(spark, f"{staged}/{FINISHED}")
+        version = folders.next_numbered(spark, f"{location}/version")
+        replaced = folders.find(spark, f"{location}/version=*")
+        folders.claim(spark, staged, version)
+    _keep_as_earlier(spark, location, replaced)
     return spark.read.schema(rows.schema).parquet(version).selectExpr(*rows.columns)
 
 
+def publish_dates(rows: DataFrame, location: str, column: str, dates: Collection[date]) -> DataFrame:
+    """Replace the folders ``COLUMN=DATE`` of the given dates and no others. Returns all dates' rows.
+
+    A date that has no rows any more loses its folder.
+    """
+    spark = rows.sparkSession
+    with folders.staging(spark, location) as staged:
+        write_parquet(rows, staged, [column])
+        for name in {f"{column}={day.isoformat()}" for day in dates}:
+            _keep_as_earlier(spark, location, folders.find(spark, f"{location}/{name}"))
+            if folders.exists(spark, f"{staged}/{name}"):
+                folders.claim(spark, f"{staged}/{name}", f"{location}/{name}")
+    return spark.read.schema(rows.schema).parquet(location).selectExpr(*rows.columns)
+
+
 def current_version(spark: SparkSession, location: str) -> str:
     """The folder of the output's newest finished version, for any Parquet reader."""
     markers = folders.find(spark, f"{location}/version=*/{FINISHED}")
@@ -43,3 +64,10 @@ def current_version(spark: SparkSession, location: str) -> str:
 def read_published(spark: SparkSession, location: str) -> DataFrame:
     """The rows last published at ``location``."""
     return spark.read.parquet(current_version(spark, location))
+
+
+def _keep_as_earlier(spark: SparkSession, location: str, replaced: Sequence[str]) -> None:
+    archive = f"{location}/_earlier/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
+    for folder in replaced:
+        folders.make(spark, archive)
+        folders.claim(spark, folder, f"{archive}/{folder.rpartition('/')[2]}")

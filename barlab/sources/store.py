@@ -3,15 +3,18 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barlab.functions.formulas import day
+from barlab.functions.formulas import day, derive, summarize
+from barlab.operators.ranking import top_per_group
 from barlab.runtime import concurrently
 from barlab.sources import folders, schemas
 from barlab.sources.inputs import Inputs
 from barlab.sources.table import Table
 
 BY_YEAR = {"trade_year": "year(trade_date)"}
+MAX_NAMED_SYMBOLS = 100
 
 
 def bar_table(spark: SparkSession, location: str) -> Table:
@@ -27,22 +30,28 @@ def dated_between(start: date, end: date) -> str:
     )
 
 
-def period_of(rows: DataFrame) -> str:
-    """The same filter for the dates that ``rows`` span. This runs a job over that one column."""
-    bounds = (f"{unit}({end}(trade_date))" for unit in ("year", "unix_date") for end in ("min", "max"))
-    first_year, last_year, first_day, last_day = rows.selectExpr(*bounds).first()
-    if first_day is None:
-        return "false"
-    return (
-        f"trade_year BETWEEN {first_year} AND {last_year}"
-        f" AND trade_date >= date_from_unix_date({first_day})"
-        f" AND trade_date <= date_from_unix_date({last_day})"
-    )
+def reach_of(rows: DataFrame, max_named: int = MAX_NAMED_SYMBOLS) -> Column:
+    """A filter for the same tables that keeps all that ``rows`` can collide with, and little else.
+
+    It skips the years that ``rows`` do not touch. Where at most ``max_named`` symbols reach into a year,
+    as one long download does, it names them. This runs a job over the symbols and dates of ``rows``.
+    """
+    dated = derive(rows.where("trade_date IS NOT NULL"), **BY_YEAR)
+    spans = summarize(dated, ["trade_year", "symbol"], first_day="unix_date(min(trade_date))")
+    earliest = top_per_group(spans, ["trade_year"], "first_day, symbol", max_named + 1).collect()
+    if not earliest:
+        return F.lit(False)
+    years = {row.trade_year for row in earliest}
+    crowded = {row.trade_year for row in earliest if row.place > max_named}
+    named = {row.symbol for row in earliest if row.trade_year not in crowded}
+    first_day = F.date_from_unix_date(F.lit(min(row.first_day for row in earliest)))
+    in_years = F.col("trade_year").isin(years) & (F.col("trade_date") >= first_day)
+    return in_years & (F.col("trade_year").isin(crowded) | F.col("symbol").isin(named))
 
 
 def read_around(table: Table, rows: DataFrame) -> DataFrame:
-    """What a table laid out ``BY_YEAR`` holds in the period of ``rows``: all they can collide with."""
-    return table.read(period_of(rows) if table.version() else "false")
+    """What a table laid out ``BY_YEAR`` holds within the reach of ``rows``."""
+    return table.read(reach_of(rows) if table.version() else "false")
 
 
 @dataclass(frozen=True)
@@ -59,8 +68,8 @@ class Store:
 
     @property
     def audit(self) -> Table:
-        """Rejected rows, with the reason and the values of each."""
-        return Table(self.spark, f"{self.location}/audit_log", schemas.AUDIT_LOG, schemas.AUDIT_KEY)
+        """Rejected rows, with the reason and the values of each, in one folder per year."""
+        return Table(self.spark, f"{self.location}/audit_log", schemas.AUDIT_LOG, schemas.AUDIT_KEY, BY_YEAR)
 
     def create(self) -> "Store":
         """Create whichever of the two tables is absent."""
@@ -72,8 +81,8 @@ class Store:
         """Start from copies of tables kept elsewhere. A table that was ever written is left alone."""
 
         def copy(rows: DataFrame | None, table: Table) -> None:
-            if rows is not None and table.version() == 0:
-                table.append(rows)
+            if rows is not None and (unwritten := table.pinned()).version() == 0:
+                unwritten.append(rows)
 
         self.create()
         concurrently(self.spark, lambda: copy(bars, self.bars), lambda: copy(audit_log, self.audit))
@@ -89,3 +98,9 @@ def read_bars(
         return store.bars.read(dated_between(start, end))
     stored = Inputs(spark, location).read("stored_bars")
     return stored.where(f"trade_date >= {day(start)} AND trade_date <= {day(end)}")
+
+
+def read_audit_log(spark: SparkSession, location: str) -> DataFrame:
+    """The logged rejects, from a store or from an input folder with an ``audit_log`` table."""
+    audit = Store(spark, location).audit
+    return audit.read() if folders.exists(spark, audit.location) else Inputs(spark, location).read("audit_log")

@@ -1,15 +1,16 @@
 """Keyed Parquet tables that jobs add to and correct.
 
 Parquet has no keys and no transactions, and overwriting files loses rows if a job stops half way.
-So every write goes to a new folder, ``commit=N/change=KIND/``, and counts once a marker file says
-that it finished. A write costs as much as the rows that change, whatever the size of the table.
-Each table must have one writer at a time.
+So every write goes to a hidden folder, which is then renamed to ``commit=N``, the number after those
+that the job read. If another job has taken that number, the write fails and leaves no trace. This needs
+storage that renames a folder in one step, such as HDFS or a POSIX file system.
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -20,13 +21,30 @@ from barlab.sources.outputs import FINISHED, write_parquet
 from barlab.sources.schemas import column_names
 
 
-@dataclass(frozen=True)
-class Commit:
-    """A finished write: its number, the kinds of change in it, and how far its source was read."""
+class Piece(NamedTuple):
+    """The folder with one commit's rows of one kind of change in one partition."""
+
+    commit: int
+    kind: str
+    partition: str
+
+    @property
+    def folder(self) -> str:
+        """Its path within the table."""
+        return f"commit={self.commit}/change={self.kind}{self.partition}"
+
+
+class History(NamedTuple):
+    """The finished commits, each with how far its source was read, and their pieces in order."""
+
+    positions: dict[int, int | None]
+    pieces: list[Piece]
+    next_commit: int
 
-    number: int
-    kinds: frozenset[str]
-    position: int | None
+    def in_force(self) -> list[Piece]:
+        """The pieces of each partition from its last compaction on."""
+        compacted = {piece.partition: piece.commit for piece in self.pieces if piece.kind == "base"}
+        return [piece for piece in self.pieces if piece.commit >= compacted.get(piece.partition, 0)]
 
 
 @dataclass(frozen=True)
@@ -35,7 +53,7 @@ class Table:
 
     Rows are written with a ``change``. An ``insert`` only adds. An ``update`` also hides the rows
     of earlier commits with the same key, and a ``delete`` only hides them. ``base`` rows come from
-    compaction and stand for everything before.
+    compaction and stand for everything before them in their partition.
     """
 
     spark: SparkSession
@@ -43,6 +61,7 @@ class Table:
     schema: str
     key: tuple[str, ...]
     partitions: Mapping[str, str] = field(default_factory=dict)
+    pinned_at: History | None = None
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -54,98 +73,126 @@ class Table:
         folders.make(self.spark, self.location)
         return self
 
+    def pinned(self) -> "Table":
+        """The table as it is now, for a job whose one write depends on what it reads.
+
+        It shows no later commit, and its write raises ``ConcurrentWriteError`` if there was one.
+        """
+        return replace(self, pinned_at=self._history())
+
     def read(self, where: str | Column = "true") -> DataFrame:
         """The current rows. ``where`` may test partitions and columns that a key never changes."""
         return self.read_with_origin(where).selectExpr(*self.columns)
 
     def read_with_origin(self, where: str | Column = "true") -> DataFrame:
         """The current rows, each with the ``commit`` and the ``change`` that wrote it."""
-        commits = self._commits_in_force()
-        written = self._scan(commits).where(where)
-        rows = written.where("change <> 'delete'")
-        revising = [commit.number for commit in commits[1:] if commit.kinds & {"update", "delete"}]
-        if revising:
-            revisions = written.where(f"commit >= {revising[0]} AND change IN ('update', 'delete')")
-            revised = summarize(revisions, self.key, revised_in="max(commit)")
-            older = rows.where(f"commit < {revising[-1]}").join(revised, list(self.key), "left")
-            standing = older.where("revised_in IS NULL OR commit >= revised_in").drop("revised_in")
-            rows = standing.unionByName(rows.where(f"commit >= {revising[-1]}"))
-        return rows.selectExpr(*self.columns, "commit", "change")
+        return self._resolve(self._history().in_force(), where)
 
     def changes_since(self, version: int) -> DataFrame:
         """Every row changed after ``version``, deletions included.
 
-        If the folders of that time have been removed, all compacted rows count as changed.
+        If a partition's folders of that time have been removed, all its compacted rows count as changed.
         """
-        commits = self._commits()
-        later = [commit for commit in commits if commit.number > version]
-        if len(later) < len(commits):
-            later = [commit for commit in later if "base" not in commit.kinds]
-        return self._scan(later).selectExpr(*self.columns, "change")
+        pieces = self._history().pieces
+        traceable = {piece.partition for piece in pieces if piece.commit <= version}
+        later = (piece for piece in pieces if piece.commit > version)
+        changed = [piece for piece in later if piece.kind != "base" or piece.partition not in traceable]
+        return self._scan(changed).selectExpr(*self.columns, "change")
 
     def version(self) -> int:
         """The number of the last finished commit; 0 for a table that was never written."""
-        return max((commit.number for commit in self._commits()), default=0)
+        return max(self._history().positions, default=0)
 
     def position(self) -> int | None:
         """The source position, such as a stream's batch number, last recorded with a commit."""
-        recorded = (commit.position for commit in self._commits() if commit.position is not None)
-        return max(recorded, default=None)
+        return max(set(self._history().positions.values()) - {None}, default=None)
 
     def append(self, rows: DataFrame, position: int | None = None) -> None:
-        """Add rows. The caller sees to it that their keys are new."""
+        """Add rows. The caller sees to it that their keys are new, by reading the ``pinned`` table."""
         self.commit(derive(rows, change="'insert'"), position)
 
     def commit(self, changes: DataFrame, position: int | None = None) -> None:
-        """Apply rows that carry a ``change``: all of them or, if the job stops, none.
+        """Apply rows that carry a ``change``: all of them or, if the job stops or is overtaken, none.
 
         Changes for a ``position`` that the table has reached are a replay, and are ignored.
         """
-        reached = None if position is None else self.position()
-        if reached is None or position > reached:
-            self._write(changes, position)
+        table = self.pinned()
+        if position is None or table.position() is None or position > table.position():
+            table._write(changes, position)
 
     def compact(self, min_commits: int = 2) -> None:
-        """Rewrite the current rows as one commit, if ``min_commits`` or more have piled up."""
-        if len(self._commits_in_force()) >= min_commits:
-            self._write(derive(self.read(), change="'base'"), self.position())
+        """Rewrite the partitions in which ``min_commits`` or more have piled up, and no others."""
+        table = self.pinned()
+        pieces = table._history().in_force()
+        n_commits = Counter(partition for _, partition in {(p.commit, p.partition) for p in pieces})
+        if crowded := [piece for piece in pieces if n_commits[piece.partition] >= min_commits]:
+            table._write(derive(table._resolve(crowded), change="'base'"), table.position())
 
     def superseded_folders(self) -> list[str]:
         """The folders that compaction has made redundant, to be removed in this order."""
-        commits = self._commits()
-        redundant = commits[: len(commits) - len(self._commits_in_force())]
-        return [self._folder(commit) for commit in redundant]
+        history = self._history()
+        in_force = set(history.in_force())
+        compacted = max((piece.commit for piece in in_force if piece.kind == "base"), default=0)
+        unused = {n for n in history.positions if n < compacted} - {piece.commit for piece in in_force}
+        redundant = {(commit, f"commit={commit}") for commit in unused}
+        redundant |= {(p.commit, p.folder) for p in set(history.pieces) - in_force if p.commit not in unused}
+        return [f"{self.location}/{folder}" for _, folder in sorted(redundant)]
 
     def _write(self, changes: DataFrame, position: int | None) -> None:
-        folder = folders.next_numbered(self.spark, f"{self.location}/commit")
+        target = f"{self.location}/commit={self._history().next_commit}"
         subfolders = ["change", *self.partitions]
         in_files = [name for name in self.columns if name not in self.partitions]
         laid_out = project(changes, *in_files, "change", **self.partitions)
-        write_parquet(laid_out.sortWithinPartitions(*subfolders, *self.key), folder, subfolders)
-        folders.touch(self.spark, f"{folder}/{FINISHED}{'' if position is None else f'_{position}'}")
-
-    def _commits(self) -> list[Commit]:
+        with folders.staging(self.spark, self.location) as staged:
+            write_parquet(laid_out.sortWithinPartitions(*subfolders, *self.key), staged, subfolders)
+            folders.touch(self.spark, f"{staged}/{FINISHED}{'' if position is None else f'_{position}'}")
+            folders.claim(self.spark, staged, target)
+
+    def _history(self) -> History:
+        if self.pinned_at:
+            return self.pinned_at
         if not folders.exists(self.spark, self.location):
             raise FileNotFoundError(f"There is no table at {self.location}")
-        kinds, finished = defaultdict(set), {}
-        for path in folders.find(self.spark, f"{self.location}/commit=*/*"):
-            if subfolder := re.search(r"commit=(\d+)/change=(\w+)$", path):
-                kinds[int(subfolder[1])].add(subfolder[2])
-            elif marker := re.search(rf"commit=(\d+)/{FINISHED}(?:_(\d+))?$", path):
-                finished[int(marker[1])] = int(marker[2]) if marker[2] else None
-        return [Commit(n, frozenset(kinds[n]), finished[n]) for n in sorted(finished)]
-
-    def _commits_in_force(self) -> list[Commit]:
-        commits = self._commits()
-        bases = [index for index, commit in enumerate(commits) if "base" in commit.kinds]
-        return commits[max(bases, default=0) :]
-
-    def _folder(self, commit: Commit) -> str:
-        return f"{self.location}/commit={commit.number}"
-
-    def _scan(self, commits: list[Commit]) -> DataFrame:
+        entries = defaultdict(list)
+        for commit, name in self._list("*"):
+            entries[commit].append(name)
+        positions = {
+            commit: int(marker[1]) if marker[1] else None
+            for commit, names in entries.items()
+            for name in names
+            if (marker := re.fullmatch(rf"{FINISHED}(?:_(\d+))?", name))
+        }
+        pieces = []
+        for commit, path in self._list("change=*" + "/*" * len(self.partitions)):
+            kind, partition = re.fullmatch(r"change=(\w+)(.*)", path).groups()
+            if re.findall(r"/(\w+)=", partition) != list(self.partitions):
+                raise ValueError(f"The table at {self.location} is not laid out by {list(self.partitions)}")
+            if commit in positions:
+                pieces.append(Piece(commit, kind, partition))
+        return History(positions, sorted(pieces), max(entries, default=0) + 1)
+
+    def _list(self, pattern: str) -> list[tuple[int, str]]:
+        """Each commit's matches of ``pattern``, as its number and the path within it."""
+        paths = folders.find(self.spark, f"{self.location}/commit=*/{pattern}")
+        matches = (re.fullmatch(r".*/commit=(\d+)/(.*)", path) for path in paths)
+        return [(int(match[1]), match[2]) for match in matches]
+
+    def _resolve(self, pieces: Sequence[Piece], where: str | Column = "true") -> DataFrame:
+        """The rows of ``pieces`` that no later one of them has replaced."""
+        written = self._scan(pieces).where(where)
+        rows = written.where("change <> 'delete'")
+        later = (piece for piece in pieces if piece.commit > pieces[0].commit)
+        if revising := [piece.commit for piece in later if piece.kind in ("update", "delete")]:
+            revisions = written.where(f"commit >= {revising[0]} AND change IN ('update', 'delete')")
+            revised = summarize(revisions, self.key, revised_in="max(commit)")
+            older = rows.where(f"commit < {revising[-1]}").join(revised, list(self.key), "left")
+            standing = older.where("revised_in IS NULL OR commit >= revised_in").drop("revised_in")
+            rows = standing.unionByName(rows.where(f"commit >= {revising[-1]}"))
+        return rows.selectExpr(*self.columns, "commit", "change")
+
+    def _scan(self, pieces: Sequence[Piece]) -> DataFrame:
         schema = f"{self.schema}, commit INT, change STRING"
-        filled = [self._folder(commit) for commit in commits if commit.kinds]
-        if not filled:
+        if not pieces:
             return derive(local_frame(self.spark, [], schema), **self.partitions)
-        return self.spark.read.schema(schema).option("basePath", self.location).parquet(*filled)
+        paths = (f"{self.location}/{piece.folder}" for piece in pieces)
+        return self.spark.read.schema(schema).option("basePath", self.location).parquet(*paths)

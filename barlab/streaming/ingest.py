@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from barlab.functions.formulas import derive, summarize
 from barlab.operators import landed
 from barlab.operators.audit import with_payload
 from barlab.operators.changes import differences
@@ -12,7 +13,7 @@ from barlab.operators.validation import conform, kept, validate
 from barlab.plans.load import first_outcomes
 from barlab.runtime import cached, concurrently
 from barlab.sources import schemas
-from barlab.sources.store import BY_YEAR, Store, period_of
+from barlab.sources.store import BY_YEAR, Store, reach_of
 from barlab.sources.table import Table
 from barlab.streaming.job import StreamJob
 
@@ -39,27 +40,26 @@ class StoreIngest(StreamJob):
         return conform(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        known = self._known_rows(batch)
-        rows = known.selectExpr(*batch.columns).unionByName(batch)
-        outcomes = validate(rows, self.as_of, self.listings)
-        self.validated.commit(differences(outcomes, known, self.validated.key), batch_id)
+        with cached(batch), cached(self._known_rows(batch)) as known:
+            rows = known.selectExpr(*batch.columns).unionByName(batch)
+            outcomes = validate(rows, self.as_of, self.listings)
+            self.validated.commit(differences(outcomes, known, self.validated.key), batch_id)
         self._update_store()
 
     def _known_rows(self, batch: DataFrame) -> DataFrame:
-        """The earlier rows of the batch's downloads. Ids rise over time, so their range skips files."""
-        lowest = batch.selectExpr("min(download_id)").first()[0] if self.validated.version() else None
-        recent = self.validated.read("false" if lowest is None else f"download_id >= {lowest}")
-        return look_up(recent, batch.select("download_id").distinct(), ["download_id"], "left_semi")
+        """The earlier rows of the batch's downloads."""
+        nearby = self.validated.read(id_ranges(batch) if self.validated.version() else "false")
+        return look_up(nearby, batch.select("download_id").distinct(), ["download_id"], "left_semi")
 
     def _update_store(self) -> None:
         """Pass on the changes in ``validated_rows`` that either table has not caught up with."""
-        version = self.validated.version()
-        reflected = min(table.position() or 0 for table in (self.bars, self.audit))
+        version, bars, audit = self.validated.version(), self.bars.pinned(), self.audit.pinned()
+        reflected = min(table.position() or 0 for table in (bars, audit))
         changed = self.validated.changes_since(reflected).select(*schemas.BAR_KEY)
-        period = period_of(changed) if reflected else "true"
+        reach = reach_of(changed) if reflected else "true"
 
         def in_scope(table: Table) -> DataFrame:
-            rows = table.read(period if table.partitions else "true")
+            rows = table.read(reach)
             return look_up(rows, changed.distinct(), schemas.BAR_KEY, "left_semi") if reflected else rows
 
         def align(table: Table, wanted: DataFrame) -> None:
@@ -67,12 +67,22 @@ class StoreIngest(StreamJob):
 
         with cached(first_outcomes(in_scope(self.validated))) as outcomes:
             concurrently(
-                self.spark,
-                lambda: align(self.bars, kept(outcomes)),
-                lambda: align(self.audit, with_payload(outcomes)),
+                self.spark, lambda: align(bars, kept(outcomes)), lambda: align(audit, with_payload(outcomes))
             )
 
 
+def id_ranges(batch: DataFrame) -> str:
+    """A filter of at most 66 ranges that hold the batch's download ids, by which Parquet skips the rest.
+
+    Ids rise over time, and are grouped by the order of magnitude of their distance from the newest.
+    A late download thus gets a range of its own, instead of one that holds every download since.
+    """
+    ids = batch.select("download_id", batch.selectExpr("max(download_id)").scalar().alias("newest"))
+    aged = derive(ids, magnitude="int(log2(double(newest) - download_id + 1))")
+    ranges = summarize(aged, ["magnitude"], low="min(download_id)", high="max(download_id)").collect()
+    return " OR ".join(f"download_id BETWEEN {row.low} AND {row.high}" for row in ranges) or "false"
+
+
 class FileIngest(StreamJob):
     """Appends each landed file's typed rows to ``rows``, and what is unreadable to ``quarantine``."""
 

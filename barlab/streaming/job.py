@@ -6,9 +6,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from barlab.session import STATE_ON_DISK, by_default
 from barlab.sources.table import Table
 
-# Each batch adds a commit to a table, and readers pay for every commit since the last compaction.
+# Readers pay for every commit to a partition since it was last compacted.
 COMMITS_PER_COMPACTION = 64
 
 
@@ -39,7 +40,8 @@ class StreamJob(ABC):
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         writer = writer.option("checkpointLocation", f"{self.location}/checkpoint")
-        return writer.foreachBatch(self._take).start()
+        with by_default(stream.sparkSession, STATE_ON_DISK):
+            return writer.foreachBatch(self._take).start()
 
     def run(self, stream: DataFrame, every: str | None = None) -> None:
         """Start the job and wait for it to end."""

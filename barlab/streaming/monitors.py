@@ -3,11 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barlab.functions.formulas import day_or_today, derive, project, summarize
 from barlab.functions.prices import MARKET_RANK, PRICE_FAULT
 from barlab.operators.downloads import count_row_numbers
+from barlab.operators.joins import look_up
 from barlab.operators.validation import drop_future
 from barlab.sources import schemas
 from barlab.streaming.job import StreamJob
@@ -16,6 +16,7 @@ WINDOW_MINUTES = 10
 QUALITIES = ("bad_date", "missing_price", "invalid_price", "sound")
 
 _WINDOW = ("window_start", "market")
+_BY_DAY = {"fetch_day": "int(floor(unix_seconds(window_start) / 86400))"}
 _WINDOW_SCHEMA = "window_start TIMESTAMP, market STRING"
 _BLOCKS = f"{_WINDOW_SCHEMA}, quality STRING, download_id BIGINT, block BIGINT, n_distinct BIGINT"
 _COUNTS = ", ".join([_WINDOW_SCHEMA, *(f"n_{name} BIGINT" for name in ("rows", *QUALITIES))])
@@ -25,7 +26,7 @@ class QualityCounts(StreamJob):
     """Keeps ``counts`` of distinct rows by quality, per market and window of fetch time.
 
     A copy may come at any time, so the stream remembers every row: as one bit in the state of its
-    block of row numbers. A batch sums the blocks again from the oldest window that it touched.
+    block of row numbers. A batch reads only the days, and sums only the windows, that it touched.
     """
 
     output_mode = "update"
@@ -33,8 +34,9 @@ class QualityCounts(StreamJob):
     def __init__(self, spark: SparkSession, location: str, as_of: date | None = None):
         super().__init__(spark, location)
         self.as_of = as_of
-        self.blocks = self.own_table("blocks", _BLOCKS, (*_WINDOW, "quality", "download_id", "block"))
-        self.counts = self.own_table("counts", _COUNTS, _WINDOW)
+        block_key = (*_WINDOW, "quality", "download_id", "block")
+        self.blocks = self.own_table("blocks", _BLOCKS, block_key, _BY_DAY)
+        self.counts = self.own_table("counts", _COUNTS, _WINDOW, _BY_DAY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         in_time = f"trade_date <= {day_or_today(self.as_of)}"
@@ -48,9 +50,12 @@ class QualityCounts(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         before = self.blocks.version()
         self.blocks.commit(derive(batch, change="'update'"))
-        oldest_touched = self.blocks.changes_since(before).select(F.min("window_start")).scalar()
+        touched = project(self.blocks.changes_since(before), *_WINDOW, **_BY_DAY).distinct()
+        days = [str(row.fetch_day) for row in touched.select(*_BY_DAY).distinct().collect()]
+        if not days:
+            return
         totals = summarize(
-            self.blocks.read(F.col("window_start") >= oldest_touched),
+            look_up(self.blocks.read(f"fetch_day IN ({', '.join(days)})"), touched, _WINDOW, "left_semi"),
             _WINDOW,
             n_rows="sum(n_distinct)",
             **{f"n_{name}": f"sum(IF(quality = '{name}', n_distinct, 0))" for name in QUALITIES},

@@ -9,7 +9,7 @@ from barlab.functions.formulas import day, derive, project, summarize
 from barlab.functions.indicators import FEATURE_FORMULAS
 from barlab.models.forecasts import implied_close
 from barlab.models.linear import LinearModel
-from barlab.operators.changes import absent
+from barlab.operators.changes import absent_bars
 from barlab.operators.features import IS_ELIGIBLE
 from barlab.operators.history import date_range
 from barlab.operators.lookback import lookback_start, summarize_ranked
@@ -59,7 +59,7 @@ class LiveForecasts(StreamJob):
         super().__init__(spark, location)
         self.model, self.first_date = model, start
         self.history = self.own_table("history", _HISTORY, schemas.BAR_KEY, BY_YEAR)
-        self.forecasts = self.own_table("forecasts", _FORECASTS, schemas.BAR_KEY)
+        self.forecasts = self.own_table("forecasts", _FORECASTS, schemas.BAR_KEY, BY_YEAR)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         needed = date_range(stream, lookback_start(self.first_date), date.max)
@@ -67,7 +67,7 @@ class LiveForecasts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = batch.dropDuplicates(list(schemas.BAR_KEY))
-        self.history.append(absent(arrived, read_around(self.history, batch), schemas.BAR_KEY), batch_id)
+        self.history.append(absent_bars(arrived, read_around(self.history, batch)), batch_id)
         unscored = self.history.changes_since(self.forecasts.position() or 0)
         oldest = unscored.selectExpr("min(trade_date)").first()[0]
         if oldest is not None:

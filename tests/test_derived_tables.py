@@ -19,7 +19,7 @@ def test_an_export_has_one_ordered_folder_per_year_and_replaces_the_last(spark,
     bars = [bar(n, 1, f"{symbol:04d}") for n in (400, 2, -5, 1, -6) for symbol in range(30, 0, -1)]
     exports.export_history(bars_frame(spark, bars), str(tmp_path))
 
-    assert read_published(spark, str(tmp_path)).count() == len(bars)
+    assert read_published(spark, str(tmp_path)).count() == pq.read_table(tmp_path).num_rows == len(bars)
     files = list(Path(tmp_path, "version=2").glob("*/*.parquet"))
     assert {file.parent.name for file in files} == {f"trade_year={y}" for y in (2024, 2025, 2026)}
     for file in files:
@@ -65,6 +65,16 @@ def test_rerunning_a_date_replaces_only_that_date(spark, tmp_path):
     ]
 
 
+def test_any_reader_finds_one_folder_per_exported_date_after_a_rerun(spark, tmp_path):
+    first = bars_frame(spark, [bar(n, 10, symbol) for n in (1, 2, 3) for symbol in "ab"])
+    exports.export_snapshots(first, [day(4), day(5), day(6)], str(tmp_path))
+    second = bars_frame(spark, [bar(n, 20, "a") for n in (2, 3, 4)])
+    exports.export_snapshots(second, [day(4), day(5)], str(tmp_path))
+    written = values(spark.read.parquet(str(tmp_path)), "pred_date", "symbol", "close")
+    assert written == [(day(5), "a", 20), (day(6), "a", 10), (day(6), "b", 10)]
+    assert pq.read_table(tmp_path).num_rows == 3
+
+
 @pytest.mark.parametrize("compacted", [False, True])
 def test_snapshots_follow_late_and_corrected_bars(spark, tmp_path, compacted):
     dates = [day(4), day(6)]

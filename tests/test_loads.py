@@ -6,8 +6,10 @@ import pytest
 
 from barlab.operators.transactions import settle_downloads
 from barlab.plans import load
+from barlab.sources.folders import ConcurrentWriteError
 from barlab.sources.outputs import current_version
 from barlab.sources.store import Store
+from barlab.sources.table import Table
 from tests.support import TODAY, bar, bars_frame, download, listings_frame, raw_frame, values
 
 # Day 2 fills a hole, day 3 contradicts the store, day 4 is new and day 5 is rejected.
@@ -59,6 +61,36 @@ def test_a_load_that_stops_between_its_writes_is_completed_by_a_rerun(store, mon
     assert json.loads(payload) == numbers | {"open": None, "jump": None}
 
 
+@pytest.mark.parametrize(
+    ("job", "rival", "closes"),
+    [
+        (load.load_downloads, "load", [1, 3, 15, 40]),
+        (load.load_downloads, "compaction", [1, 3, 14, 15]),
+        (load.top_up, "load", [1, 3, 15, 40]),
+        (load.upsert, "load", [1, 3, 14, 15]),
+        (load.load_whole_downloads, "load", [1, 3, 40]),
+    ],
+)
+def test_an_overtaken_load_fails_and_is_completed_by_a_rerun(store, monkeypatch, job, rival, closes):
+    delivery, write = download(1, bar(4, 14), bar(5, 15)), Table._write
+
+    def write_after_the_rival(table, *arguments):
+        if table.location.endswith("bars"):
+            monkeypatch.undo()
+            if rival == "load":
+                run(load.top_up, store, download(2, bar(4, 40)))
+            else:
+                store.bars.compact(min_commits=1)
+        write(table, *arguments)
+
+    monkeypatch.setattr(Table, "_write", write_after_the_rival)
+    with pytest.raises(ConcurrentWriteError, match="run it again"):
+        run(job, store, delivery)
+    assert not {14, 15} & set(values(store.bars.read(), "close"))
+    run(job, store, delivery)
+    assert values(store.bars.read(), "close") == closes
+
+
 def test_only_listed_four_character_symbols_are_loaded_or_logged(store):
     rows = download(1, bar(7, 7), bar(8, -1), symbol="123") + download(2, bar(7, 7), symbol="0051")
     run(load.load_downloads, store, rows)

@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from barlab.functions.formulas import derive, project, summarize
 from barlab.operators import feed_reports, landed
+from barlab.operators.averages import near_changes
+from barlab.operators.changes import absent_bars
 from barlab.operators.downloads import split_by_size
 from barlab.operators.joins import look_up
+from barlab.operators.lookback import summarize_dates
 from barlab.operators.validation import validate
-from barlab.runtime import checkpoint
-from barlab.sources.store import Store, read_bars
+from barlab.plans.load import first_outcomes
+from barlab.runtime import checkpoint, local_frame
+from barlab.sources.store import Store, reach_of, read_bars
+from barlab.streaming.ingest import id_ranges
 from tests.support import TODAY, bar, bars_frame, day, download, listings_frame, raw_frame, values
 
 
@@ -121,3 +126,55 @@ def test_many_files_of_one_name_are_parsed_by_many_tasks(spark, polls, large_tab
     files = project(polls, file_id="id", file_name="concat(symbol, '.TW.csv')", file_text="string(id)")
     statuses = landed.file_status(landed.parse_files(files, listings_frame(spark, "0050"), TODAY))
     assert "skew=true" in final_plan_of(statuses)
+
+
+def shuffles_of(rows) -> list[tuple[str, int]]:
+    """Run ``rows``, and give the columns and the number of records of each shuffle."""
+
+    def below(node):
+        if node.nodeName() == "Exchange":
+            yield node.output().toString(), node.metrics().apply("shuffleRecordsWritten").value()
+        children = node.children()
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for number in range(children.size()):
+            yield from below(children.apply(number))
+
+    rows.collect()
+    return list(below(rows._jdf.queryExecution().executedPlan().executedPlan()))
+
+
+def test_a_load_shuffles_its_prices_twice(spark, polls, large_tables):
+    outcomes = first_outcomes(validate(polls, TODAY, listings_frame(spark, "0050")))
+    assert sum("close#" in columns for columns, _ in shuffles_of(outcomes)) == 2
+
+
+def test_one_long_download_reads_old_years_for_its_own_symbol_only(spark, large_tables, tmp_path):
+    stored = [bar(number, 1, symbol) for number in range(-600, 100) for symbol in "abcde"]
+    bars = Store(spark, str(tmp_path)).adopt(bars_frame(spark, stored)).bars
+    long_download = [bar(number, 2, "a") for number in range(-601, 100)]
+    offered = bars_frame(spark, long_download + [bar(100, 2, symbol) for symbol in "abcde"])
+    within_reach = bars.read(reach_of(offered, max_named=2))
+    assert set(values(within_reach.where("year(trade_date) < 2025"), "symbol")) == {"a"}
+    absent = absent_bars(offered, within_reach)
+    assert values(absent, "trade_date") == [day(-601), *[day(100)] * 5]
+    (n_shuffled,) = (count for columns, count in shuffles_of(absent) if "close#" not in columns)
+    assert n_shuffled < within_reach.count() / 20
+
+
+def test_one_new_day_averages_240_bars_of_a_symbol(spark, large_tables):
+    held = bars_frame(spark, [bar(number, 1, symbol) for number in range(600) for symbol in "ab"])
+    new_day = derive(bars_frame(spark, [bar(600, 2, "a")]), change="'insert'")
+    assert values(near_changes(held, new_day), "symbol", "trade_date") == [("a", day(n)) for n in range(361, 601)]
+
+
+def test_only_the_wanted_snapshots_are_aggregated(spark, large_tables):
+    bars = bars_frame(spark, [bar(number, 1, symbol) for number in range(5) for symbol in "ab"])
+    wanted = local_frame(spark, [("a", day(9))], "symbol STRING, pred_date DATE")
+    assert values(summarize_dates(bars, [day(8), day(9)], wanted), "symbol", "pred_date") == [("a", day(9))]
+
+
+def test_a_late_download_does_not_widen_the_range_of_ids_to_read(spark):
+    batch = raw_frame(spark, [row for id in (-7, 5000, 9000, 9001, 9002) for row in download(id, bar(1, 1))])
+    ids = spark.range(-10, 10_000).toDF("download_id")
+    assert values(ids.where(id_ranges(batch)), "download_id") == [-7, 5000, 9000, 9001, 9002]

@@ -11,6 +11,7 @@ from barlab.models.linear import LinearModel
 from barlab.operators import landed
 from barlab.queries import features_sql, loading_sql, streams_sql
 from barlab.queries.common import NEXT_SESSION, TEST_FROM
+from barlab.session import STATE_ON_DISK
 from barlab.sources import schemas
 from barlab.sources.inputs import Inputs
 from barlab.sources.store import Store
@@ -20,6 +21,7 @@ from barlab.streaming.ingest import FileIngest, StoreIngest
 from barlab.streaming.monitors import LatestBar, QualityCounts
 from barlab.streaming.scoring import LiveFeatures, LiveForecasts
 from tests.support import (
+    FETCHED_AT,
     TODAY,
     arrow,
     assert_same_rows,
@@ -150,3 +152,36 @@ def test_a_bar_without_volume_withdraws_the_symbols_features(spark, tmp_path):
     feed, job = Feed(spark, tmp_path, "stored_bars"), LiveFeatures(spark, f"{tmp_path}/out", day(9))
     assert feed.deliver([bar(n, 10) for n in (1, 2, 4)], job).features.read().count() == 1
     assert feed.deliver([bar(3, 10, volume=None)], job).features.read().isEmpty()
+
+
+def spoil(folder, partition):
+    """Overwrite a partition's files with made-up bytes, so that any job that reads them fails."""
+    files = list(folder.glob(f"**/{partition}/*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"not Parquet")
+
+
+def test_a_batch_and_its_compaction_read_only_the_years_that_it_touches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_job, "COMMITS_PER_COMPACTION", 2)
+    feed = Feed(spark, tmp_path, "raw_bars")
+    job = StoreIngest(Store(spark, str(tmp_path / "store")), listings_frame(spark, "0050"), TODAY)
+    feed.deliver(download(1, bar(-9, 10), bar(-8, None), bar(1, 10), bar(2, None)), job)
+    for table in ("bars", "audit_log"):
+        spoil(tmp_path / "store" / table, "trade_year=2024")
+    feed.deliver(download(2, bar(3, 11), bar(4, None)), job)
+    assert values(job.bars.read("trade_year = 2025"), "close") == [10, 11]
+    assert values(job.audit.read_with_origin("trade_year = 2025"), "change") == ["base", "base"]
+
+
+def test_quality_counts_read_only_the_touched_day_and_keep_state_on_disk(spark, tmp_path, configure):
+    configure(STATE_ON_DISK)
+    for name in STATE_ON_DISK:
+        spark.conf.unset(name)
+    feed, job = Feed(spark, tmp_path, "raw_bars"), QualityCounts(spark, f"{tmp_path}/out", TODAY)
+    feed.deliver(download(2, bar(1, 10)), job)
+    spoil(tmp_path / "out" / "blocks", "fetch_day=*")
+    feed.deliver(download(1, bar(1, 10), bar(2, 10), fetched_at=FETCHED_AT - timedelta(3)), job)
+    assert values(job.counts.read_with_origin(), "commit", "n_rows") == [(1, 1), (2, 2)]
+    assert list((tmp_path / "out" / "checkpoint" / "state").glob("**/*.changelog"))
+    assert not STATE_ON_DISK.keys() & spark.conf.getAll.keys()
