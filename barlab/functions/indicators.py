@@ -17,6 +17,12 @@ def ratio(numerator: str, denominator: str) -> str:
     return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
 
 
+def whole_difference(a: str, b: str) -> str:
+    """The difference of two 64-bit integers, or the nearest one where it has more bits."""
+    nearest = f"CASE WHEN {a} > {b} THEN {2**63 - 1}L WHEN {a} < {b} THEN {-(2**63)}L END"
+    return f"coalesce(try_subtract({a}, {b}), {nearest})"
+
+
 def relative_change(now: str, before: str) -> str:
     """The change as a signed fraction; null without a value before."""
     return f"(try_divide({now}, {before}) - 1)"
@@ -75,7 +81,7 @@ FEATURE_FORMULAS = {
     "avg_volume_20": "avg_volume_20",
     "rel_volume": ratio("volume", "avg_volume_20"),
     **{f"{series}_ret": one_bar_return(series) for series in SERIES},
-    "volume_change": "volume - volume_back1",
+    "volume_change": whole_difference("volume", "volume_back1"),
     **{f"{series}_acc": acceleration(series) for series in (*AVERAGES, "close")},
     **{flag: f"CAST({is_on} AS INT)" for flag, is_on in TREND_FLAGS.items()},
     "drawdown": ratio("max_close - close", "max_close"),

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from barlab.functions.formulas import derive, project
-from barlab.models.algebra import as_matrix, merge_triangles, moments, triangle_of
+from barlab.models.algebra import NOISE, as_matrix, merge_triangles, triangle_of
 from barlab.runtime import local_frame
 
 Part = TypeVar("Part")
@@ -75,16 +75,24 @@ def factorize_by(rows: DataFrame, columns: Sequence[str], group: str) -> dict[in
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's correlation for each pair of columns; null where one of the two is constant."""
+    """Pearson's correlation for each pair of columns; null where a deviation is under ``NOISE``."""
     names = sorted(columns)
-    factor = factorize(rows, names)
-    lengths = moments(factor.triangle)[1] if factor.n_rows else np.zeros(len(names))
-    centred = factor.triangle[1:, 1:]
+    parts = reduce_blocks(
+        rows,
+        names,
+        condense=lambda block: (len(block), triangle_of(block), block.min(axis=0), block.max(axis=0)),
+        merge=lambda a, b: (a[0] + b[0], merge_triangles(a[1], b[1]), np.fmin(a[2], b[2]), np.fmax(a[3], b[3])),
+    )
+    n_rows, triangle, lowest, highest = parts.get(0, (0, Factor.empty(names).triangle, 0, 0))
+    centred = triangle[1:, 1:]
+    lengths = np.linalg.norm(centred, axis=0)
+    # Rounding gives a large constant a small deviation, so constants are told by their extremes.
+    lengths[(lowest == highest) | (lengths**2 < NOISE**2 * (n_rows - 1))] = 0
     pairs = []
     for a, b in combinations(range(len(names)), 2):
         scale = lengths[a] * lengths[b]
         value = float(np.clip(centred[:, a] @ centred[:, b] / scale, -1, 1)) if scale else None
-        pairs.append((names[a], names[b], factor.n_rows, value))
+        pairs.append((names[a], names[b], n_rows, value))
     schema = "feature_a STRING, feature_b STRING, n_rows BIGINT, correlation DOUBLE"
     return local_frame(rows.sparkSession, pairs, schema)
 

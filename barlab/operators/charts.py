@@ -1,6 +1,6 @@
 """The data behind price charts. Averages use the whole history, also before the charted period."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ def chart_series(
     if symbol is not None:
         bars = bars.where(F.col("symbol") == symbol)
     ladder = with_moving_averages(date_range(bars, date.min, end))
-    charted = date_range(ladder, end - timedelta(duration_days), end)
+    charted = ladder.where(f"datediff({day(end)}, trade_date) <= {duration_days:d}")
     return charted.unpivot(list(BAR_KEY), list(SERIES), "series", "value")
 
 

@@ -87,3 +87,16 @@ def test_volume_leaders_break_ties_by_symbol_and_ignore_idle_bars(spark):
     bars = [bar(1, 1, symbol, volume=v) for symbol, v in zip("dcbaA", (3, 7, 10, 0, None))]
     leaders = signals.volume_leaders(bars_frame(spark, bars), count=2)
     assert values(leaders, "place", "symbol") == [(1, "b"), (2, "c")]
+
+
+def test_a_chart_may_reach_back_before_the_calendar_begins(spark):
+    assert charts.chart_series(series(spark, 1, 2), TODAY, 1_000_000).where("series = 'close'").count() == 2
+
+
+def test_crossovers_and_spells_of_a_flat_price_that_rises_falls_and_rises(spark):
+    bars = series(spark, *[10] * 20, 11, 12, 1, 30)
+    flags = ["close_gt_ma_120", "ma_10_gt_ma_20", "ma_5_gt_ma_10", "ma_5_gt_ma_20"]
+    switches = [(day(n), way, flag) for n, way in ((21, "up"), (23, "down"), (24, "up")) for flag in flags]
+    assert values(signals.crossovers(bars), "trade_date", "direction", "flag_name") == switches
+    runs = values(signals.alignment_runs(bars), "start_date", "end_date", "n_bars", "run_return", "is_ongoing")
+    assert runs == [(day(21), day(22), 2, 12 / 11 - 1, False), (day(24), day(24), 1, 0, True)]
