@@ -8,15 +8,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barlab.defaults import CHART_DAYS, RANGE_START
-from barlab.models.forecasts import RETURN_MODEL
+from barlab.functions.formulas import is_any_day
+from barlab.models import evaluation
+from barlab.models.forecasts import CLOSE_MODEL, RETURN_MODEL
 from barlab.models.linear import load_models, save_models
 from barlab.operators import features
-from barlab.operators.charts import chart_series
+from barlab.operators.charts import answer_requests, chart_series
+from barlab.operators.labels import labelled_snapshots
 from barlab.operators.lookback import lookback_start
-from barlab.plans import derived, exports, forecasting
+from barlab.plans import corrections, derived, exports, forecasting, reports
 from barlab.plans import load as loads
 from barlab.plans.analysis import run_analysis
 from barlab.queries.catalog import QUERIES
+from barlab.runtime import checkpoint
 from barlab.session import get_session
 from barlab.sources.inputs import Inputs, read_text_files
 from barlab.sources.outputs import publish
@@ -50,6 +54,7 @@ OPTIONS = {
     "days": {"type": int, "help": "calendar days to look back"},
     "symbol": {"help": "a single symbol (default: all)"},
     "mode": {"choices": LOAD_MODES, "help": "how to treat bars that are stored already"},
+    "report": {"choices": reports.FEED_REPORTS, "help": "which report to write"},
     "pooled": {"action": "store_true", "help": "fit only the return model, to all earlier sessions"},
     "every": {"help": "keep running, with a batch every '1 minute' or so (default: catch up and stop)"},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": f"one of {', '.join(QUERIES)}"},
@@ -89,6 +94,27 @@ def compact(spark: SparkSession, store: str) -> None:
             print(folder)
 
 
+def restore(spark: SparkSession, inputs: str, store: str, as_of: date) -> DataFrame:
+    """Put back the sound bars that the jump rule rejected, and report what became of every reject."""
+    tables = Inputs(spark, inputs)
+    raw, listings = tables.read("raw_bars"), tables.read("listings")
+    return corrections.restore_rejected(Store(spark, store), raw, listings, as_of)
+
+
+def adjust(spark: SparkSession, inputs: str, store: str, output: str, as_of: date) -> DataFrame:
+    """Write the bars rescaled across the splits and other corporate actions that the downloads show."""
+    raw = Inputs(spark, inputs).read("raw_bars")
+    return corrections.publish_adjusted(read_bars(spark, store), raw, as_of, output)
+
+
+def feed_report(
+    spark: SparkSession, report: str, inputs: str, output: str, as_of: date, store: str | None = None
+) -> DataFrame:
+    """Write a report on the downloads or on what has been stored of them."""
+    feed = reports.Feed(Inputs(spark, inputs), store or inputs, as_of)
+    return publish(reports.FEED_REPORTS[report](feed), output)
+
+
 def export(spark: SparkSession, store: str, output: str, end: date, start: date = RANGE_START) -> DataFrame:
     """Export a period's bars as one ordered folder per year."""
     return exports.export_history(read_bars(spark, store, start, end), output)
@@ -106,6 +132,12 @@ def chart(
     return publish(chart_series(read_bars(spark, store), end, days, symbol), output)
 
 
+def chart_requests(spark: SparkSession, inputs: str, store: str, output: str, end: date) -> DataFrame:
+    """Answer the requests in the chart_requests table; --end serves those that name no last day."""
+    requests = Inputs(spark, inputs).read("chart_requests")
+    return publish(answer_requests(requests, read_bars(spark, store), end), output)
+
+
 def averages(spark: SparkSession, store: str, output: str) -> None:
     """Build a table of bars with their moving averages, or work new and corrected bars into it."""
     derived.update_ladder(derived.ladder_table(spark, output), read_bars(spark, store))
@@ -118,12 +150,12 @@ def snapshot(spark: SparkSession, store: str, output: str, pred_date: date) -> D
 
 
 def snapshots(spark: SparkSession, store: str, output: str, pred_dates: Sequence[date]) -> None:
-    """Add the snapshots of some dates to a feature table, replacing any of the same dates."""
-    derived.write_snapshots(derived.snapshot_table(spark, output), read_bars(spark, store), pred_dates)
+    """Write the snapshots of some dates, one folder each, replacing any of the same dates."""
+    exports.export_snapshots(read_bars(spark, store), pred_dates, output)
 
 
 def restate(spark: SparkSession, store: str, output: str, pred_dates: Sequence[date]) -> None:
-    """Restate the snapshots in a feature table that late and corrected bars affect."""
+    """Build a feature table, or restate the snapshots in it that late and corrected bars affect."""
     derived.follow_bars(derived.snapshot_table(spark, output), Store(spark, store).bars, pred_dates)
 
 
@@ -154,6 +186,26 @@ def train(
     return save_models(spark, fitted, models)
 
 
+def fit(spark: SparkSession, store: str, models: str, pred_date: date) -> DataFrame:
+    """Fit and save the close model alone, with no symbol held out."""
+    model = forecasting.train_on_all_symbols(read_bars(spark, store), pred_date)
+    return save_models(spark, {CLOSE_MODEL: model}, models)
+
+
+def cross_validate(spark: SparkSession, store: str, output: str, pred_date: date) -> DataFrame:
+    """Write an out-of-sample return prediction for every symbol, through five folds."""
+    labelled = labelled_snapshots(read_bars(spark, store), [pred_date])
+    return publish(evaluation.cross_validate(checkpoint(labelled)), output)
+
+
+def picks(spark: SparkSession, inputs: str, store: str, output: str, pred_dates: Sequence[date]) -> DataFrame:
+    """Write every symbol's eligibility, bullish screen and forecast for some dates; show the picks."""
+    listings = Inputs(spark, inputs).read("listings")
+    written = reports.publish_stock_reports(read_bars(spark, store), listings, pred_dates, output)
+    placed = written.where(f"place IS NOT NULL AND {is_any_day('pred_date', pred_dates)}")
+    return placed.orderBy("pred_date", "place")
+
+
 def forecast(spark: SparkSession, store: str, models: str, output: str, pred_date: date) -> DataFrame:
     """Forecast a date with saved models."""
     return forecasting.publish_forecasts(read_bars(spark, store), models, pred_date, output)
@@ -213,7 +265,7 @@ def stream_forecasts(
 
 
 def query(spark: SparkSession, name: str, inputs: str, output: str | None = None) -> DataFrame:
-    """Run a ready-made query."""
+    """Run a ready-made query, for its fixed dates in December 2025. The other commands take any date."""
     rows = QUERIES[name](spark, inputs)
     return publish(rows, output) if output else rows
 
@@ -223,8 +275,12 @@ COMMANDS = (
     load,
     load_files,
     compact,
+    restore,
+    adjust,
+    feed_report,
     export,
     chart,
+    chart_requests,
     averages,
     snapshot,
     snapshots,
@@ -233,6 +289,9 @@ COMMANDS = (
     training_set,
     analyze,
     train,
+    fit,
+    cross_validate,
+    picks,
     forecast,
     nightly,
     stream_store,

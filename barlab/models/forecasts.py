@@ -21,6 +21,7 @@ RETURN_REGRESSORS = tuple(name for name in CLOSE_REGRESSORS if name != "close")
 RETURN_COLUMNS = (*RETURN_REGRESSORS, "label_return")
 
 N_PICKS = 20
+BEST_FIRST = "predicted_return DESC, symbol"
 
 
 def fit_both(labelled: DataFrame) -> dict[str, LinearModel]:
@@ -101,5 +102,5 @@ def top_picks(
     """The highest predicted returns among listed symbols that traded in the last session."""
     current = forecasts.where(f"last_date = {day(last_session)} AND predicted_return IS NOT NULL")
     tradable = only_listed_symbols(current, listings)
-    picks = top_per_group(tradable, ["last_date"], "predicted_return DESC, symbol", count)
+    picks = top_per_group(tradable, ["last_date"], BEST_FIRST, count)
     return picks.select("symbol", "place", "close", "predicted_return", "implied_close")

@@ -1,12 +1,13 @@
 """Selecting, ordering and checking the bars of each symbol."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlab.defaults import RANGE_START, RECENT_BARS, SUSPICIOUS_MOVE
-from barlab.functions.formulas import day, derive, double, project, summarize
+from barlab.functions.formulas import day, days, derive, double, project, summarize
 from barlab.functions.indicators import relative_change
 from barlab.sources.schemas import BAR_KEY
 
@@ -35,6 +36,25 @@ def latest_bars(bars: DataFrame, take: int = RECENT_BARS, skip: int = 0) -> Data
     return ranked.where(f"recency > {skip:d} AND recency <= {skip + take:d}")
 
 
+def last_bars_before(bars: DataFrame, pred_dates: Collection[date]) -> DataFrame:
+    """For each date and each symbol with an earlier bar, the ``last_date`` and ``close`` of its last one.
+
+    Only a symbol's last bar between two of the dates is shuffled. It then stands until its next one.
+    """
+    dates = days(sorted(set(pred_dates)))
+    first_after = "".join(f"WHEN trade_date < {day(each)} THEN {day(each)} " for each in sorted(pred_dates))
+    periods = derive(bars, seen_from=f"CASE {first_after} WHEN true THEN date(NULL) END")
+    last = summarize(
+        periods.where("seen_from IS NOT NULL"),
+        ["symbol", "seen_from"],
+        last_date="max(trade_date)",
+        close="max_by(close, trade_date)",
+    )
+    spans = derive(last, until="lead(seen_from) OVER (PARTITION BY symbol ORDER BY seen_from)")
+    standing = f"explode(filter({dates}, each -> each >= seen_from AND (each >= until) IS NOT TRUE))"
+    return project(spans, "symbol", "last_date", "close", pred_date=standing)
+
+
 def with_close_return(bars: DataFrame) -> DataFrame:
     """Add the date and close of the symbol's previous bar, however old, and the return since."""
     paired = derive(

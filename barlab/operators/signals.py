@@ -12,10 +12,12 @@ from barlab.operators.ranking import top_per_group
 from barlab.operators.rolling import with_lookback_totals
 from barlab.sources.schemas import BAR_KEY
 
+ALL_FLAGS_ON = " AND ".join(f"{flag} = 1" for flag in TREND_FLAGS)
+
 
 def bullish_screen(snapshots: DataFrame, listings: DataFrame) -> DataFrame:
     """The listed symbols whose trend flags are all on, with the figures for a second look."""
-    aligned = snapshots.where(" AND ".join(f"{flag} = 1" for flag in TREND_FLAGS))
+    aligned = snapshots.where(ALL_FLAGS_ON)
     figures = ("close", "rel_volume", "drawdown", "ma_gap", "stochastic_position", "bias_ratio")
     return only_listed_symbols(aligned, listings).selectExpr("symbol", "last_date", *figures)
 

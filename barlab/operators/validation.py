@@ -76,7 +76,8 @@ def triage_jumps(
     """Say what ``kind`` of event each price jump was.
 
     It is a ``corporate_action`` if the adjusted close did not jump with it, a ``rebound`` if it
-    only returns to the level of the last kept row, and otherwise a ``spike``.
+    only returns to the level of the last kept row, and otherwise a ``spike``. Beside the row's own
+    values are ``previous_date``, ``previous_close`` and ``previous_adj_close`` of the row it jumped from.
     """
     kind = f"""
         CASE WHEN adj_close > 0 AND previous.adj_close > 0
@@ -89,12 +90,18 @@ def triage_jumps(
     def triage(part: Downloads) -> DataFrame:
         history = part.look_back(
             _apply_rules(part, threshold),
-            previous="IF(fault IS NULL, struct(adj_close), NULL)",
+            previous="IF(fault IS NULL, struct(trade_date, adj_close), NULL)",
             last_kept_close="IF(reason IS NULL, close, NULL)",
         )
-        jumps = history.where("reason = 'price_jump'")
-        closes = ("close", "previous_close", "last_kept_close")
-        return project(jumps, "download_id", "row_no", *BAR_KEY, *closes, kind=kind)
+        return project(
+            history.where("reason = 'price_jump'"),
+            *part.rows.columns,
+            "previous_close",
+            "last_kept_close",
+            previous_date="previous.trade_date",
+            previous_adj_close="previous.adj_close",
+            kind=kind,
+        )
 
     parts = split_by_size(drop_future(conform(raw), as_of), find_oversized(raw, max_task_rows))
     return reduce(DataFrame.unionByName, map(triage, parts))

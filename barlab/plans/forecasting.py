@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 
 from barlab.functions.formulas import project
 from barlab.models import forecasts
-from barlab.models.forecasts import CLOSE_MODEL, RETURN_MODEL
-from barlab.models.linear import LinearModel, load_models, save_models
+from barlab.models.forecasts import CLOSE_MODEL, CLOSE_REGRESSORS, RETURN_MODEL
+from barlab.models.linear import LinearModel, fit, load_models, save_models
 from barlab.operators.features import feature_history, snapshots
 from barlab.operators.history import date_range
-from barlab.operators.labels import labelled_set, labelled_snapshots
+from barlab.operators.labels import labelled_set, labelled_snapshots, traded_snapshots
 from barlab.operators.lookback import lookback_start
 from barlab.plans.load import load_downloads
 from barlab.runtime import concurrently
@@ -23,6 +23,11 @@ def train_models(bars: DataFrame, pred_date: date) -> dict[str, LinearModel]:
     return forecasts.fit_both(labelled_set(bars, pred_date).where("NOT is_test"))
 
 
+def train_on_all_symbols(bars: DataFrame, pred_date: date) -> LinearModel:
+    """The close model, fitted to every symbol that traded on one date, with nothing held out."""
+    return fit(traded_snapshots(bars, [pred_date]), CLOSE_REGRESSORS, "label_exact")
+
+
 def train_pooled_model(bars: DataFrame, before: date) -> LinearModel:
     """The return model fitted to every symbol and session before a date."""
     past = date_range(bars, date.min, before - timedelta(1))

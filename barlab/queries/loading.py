@@ -1,17 +1,24 @@
 """Validating downloads and files, and building and refreshing the store."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barlab.defaults import MARKETS
 from barlab.functions.formulas import project, summarize
 from barlab.operators import audit
-from barlab.operators.validation import validate
-from barlab.plans import load
+from barlab.operators.validation import choose_bars, validate
+from barlab.plans import corrections, load
 from barlab.queries.common import AS_OF, downloads, landed_files, read, scratch_store
-from barlab.runtime import scratch_folder
+from barlab.runtime import cached, scratch_folder
+from barlab.sources.folders import ConcurrentWriteError
 from barlab.sources.outputs import publish
-from barlab.sources.schemas import AUDIT_KEY, BAR_COLUMNS
-from barlab.sources.store import read_bars
+from barlab.sources.schemas import AUDIT_KEY, BAR_COLUMNS, BAR_KEY
+from barlab.sources.store import Store, read_bars
+
+
+def _existing_store(spark: SparkSession, folder: str) -> Store:
+    return scratch_store(spark).adopt(read_bars(spark, folder), read(spark, folder, "audit_log"))
 
 
 def clean_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +54,7 @@ def build_store_from_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_store(spark: SparkSession, folder: str) -> DataFrame:
     """The existing bars plus the downloaded ones that they lacked, which are marked as new."""
-    store = scratch_store(spark).adopt(read_bars(spark, folder), read(spark, folder, "audit_log"))
+    store = _existing_store(spark, folder)
     before = store.bars.version()
     load.load_downloads(store, *downloads(spark, folder))
     return project(store.bars.read_with_origin(), *BAR_COLUMNS, is_new=f"commit > {before}")
@@ -108,6 +115,43 @@ def resume_store_build(spark: SparkSession, folder: str) -> DataFrame:
     return bars.join(rejects, "symbol", "full").fillna(0)
 
 
+def overlapping_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """A concurrency drill: the bar table after the two markets' loads and a compaction overlap.
+
+    The exchange's load prepares its bars, and is then overtaken by the other two jobs. Its write is
+    refused, so it runs again and adds only what is still absent.
+    """
+    raw, listings, as_of = downloads(spark, folder)
+    slow, fast = (listings.where(f"market = '{market}'") for market in MARKETS)
+    store = _existing_store(spark, folder)
+    as_read = store.bars.pinned()
+    with cached(choose_bars(validate(raw, as_of, slow))) as offered:
+        prepared = load.new_bars(as_read, offered)
+        load.load_downloads(store, raw, fast, as_of)
+        store.bars.compact()
+        with suppress(ConcurrentWriteError):
+            as_read.append(prepared)
+    load.load_downloads(store, raw, slow, as_of)
+    old_keys = project(as_read.read(), *BAR_KEY, was_stored="true")
+    marked = store.bars.read().join(old_keys, list(BAR_KEY), "left")
+    return project(marked, *BAR_COLUMNS, is_new="was_stored IS NULL")
+
+
+def restore_rejected_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of each logged reject, once the sound bars that the jump rule threw out are put back."""
+    store = _existing_store(spark, folder)
+    load.load_downloads(store, *downloads(spark, folder))
+    return corrections.restore_rejected(store, *downloads(spark, folder))
+
+
+def split_adjusted_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """The refreshed bars rescaled across corporate actions, with returns and drawdowns free of splits."""
+    raw, listings, as_of = downloads(spark, folder)
+    store = scratch_store(spark).adopt(read_bars(spark, folder))
+    load.load_downloads(store, raw, listings, as_of)
+    return corrections.publish_adjusted(store.bars.read(), raw, as_of, f"{store.location}/adjusted_bars")
+
+
 def compact_audit_log(spark: SparkSession, folder: str) -> DataFrame:
     """The audit log rewritten to one entry per rejected bar and reason."""
     compacted = audit.compact(read(spark, folder, "audit_log"))

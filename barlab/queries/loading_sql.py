@@ -30,7 +30,7 @@ def validated(raw: str) -> str:
                            THEN 'invalid_price' END AS reason
             FROM dated
         ), sound AS (
-            SELECT * EXCLUDE (reason),
+            SELECT * EXCLUDE (reason), lag(trade_date) OVER w AS previous_date,
                    lag(close) OVER w AS previous_close, lag(adj_close) OVER w AS previous_adj_close
             FROM checked WHERE reason IS NULL
             WINDOW w AS (PARTITION BY download_id, symbol, market ORDER BY trade_date, row_no)
@@ -53,7 +53,7 @@ VALIDATED_LISTED = validated(f"FROM raw_bars SEMI JOIN ({TICKERS}) USING (symbol
 REJECTED_KEYS = f"""
     SELECT DISTINCT symbol, trade_date, reason FROM ({VALIDATED_LISTED}) WHERE reason IS NOT NULL"""
 
-CLEAN_BARS = f"SELECT * EXCLUDE (previous_close, previous_adj_close) FROM ({VALIDATED})"
+CLEAN_BARS = f"SELECT * EXCLUDE (previous_date, previous_close, previous_adj_close) FROM ({VALIDATED})"
 
 BUILD_STORE = chosen_bars(VALIDATED_LISTED, "market <> 'TW', download_id, row_no")
 
@@ -132,3 +132,66 @@ BUILD_STORE_FROM_FILES = chosen_bars(
     validated(f"SELECT *, file_id AS download_id, line_no AS row_no FROM ({LOAD_RAW_BARS})"),
     "market <> 'TW', download_id, row_no",
 )
+
+_TWO_FIRST = chosen_bars(VALIDATED_LISTED, "market <> 'TWO', download_id, row_no")
+
+OVERLAPPING_LOADS = f"""
+    SELECT {BAR}, false AS is_new FROM stored_bars
+    UNION ALL
+    SELECT {BAR}, true FROM ({_TWO_FIRST}) ANTI JOIN stored_bars USING (symbol, trade_date)"""
+
+TRIAGED_JUMPS = f"""
+    WITH checked AS ({VALIDATED}), jumps AS (
+        SELECT *, (SELECT close FROM checked k
+                   WHERE k.download_id = j.download_id AND k.symbol = j.symbol
+                     AND k.market = j.market AND k.reason IS NULL
+                     AND (k.trade_date, k.row_no) < (j.trade_date, j.row_no)
+                   ORDER BY trade_date DESC, row_no DESC LIMIT 1) AS last_kept_close
+        FROM checked j WHERE reason = 'price_jump'
+    )
+    SELECT *, CASE WHEN adj_close > 0 AND previous_adj_close > 0
+                        AND abs(adj_close / previous_adj_close - 1) <= 0.5 THEN 'corporate_action'
+                   WHEN abs(close / last_kept_close - 1) <= 0.5 THEN 'rebound'
+                   ELSE 'spike' END AS kind
+    FROM jumps"""
+
+RESTORE_REJECTED_BARS = f"""
+    WITH refreshed AS ({REFRESH_STORE}), bars AS (
+        SELECT {BAR}, 'superseded' AS outcome FROM refreshed
+        UNION ALL
+        SELECT {BAR}, 'restored' FROM ({TRIAGED_JUMPS})
+        SEMI JOIN ({TICKERS}) USING (symbol, market) ANTI JOIN refreshed USING (symbol, trade_date)
+        WHERE kind <> 'spike'
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY symbol, trade_date ORDER BY market <> 'TW', download_id, row_no)
+    )
+    SELECT symbol, trade_date, reason, coalesce(outcome, 'unresolved') AS outcome,
+           open, high, low, close, volume, market
+    FROM (SELECT symbol, trade_date, reason FROM audit_log UNION {REJECTED_KEYS})
+    LEFT JOIN bars USING (symbol, trade_date)"""
+
+SPLIT_ADJUSTED_BARS = f"""
+    WITH findings AS (
+        SELECT *, (close / adj_close) / (previous_close / previous_adj_close) AS ratio
+        FROM ({TRIAGED_JUMPS})
+        WHERE kind = 'corporate_action' AND previous_date < trade_date AND isfinite(ratio) AND ratio > 0
+    ), actions AS (
+        SELECT symbol, trade_date, first(ratio ORDER BY download_id DESC, row_no DESC) AS ratio
+        FROM findings f
+        WHERE NOT EXISTS (
+            FROM findings earlier JOIN findings later USING (symbol)
+            WHERE symbol = f.symbol AND earlier.trade_date < f.trade_date
+              AND later.trade_date >= f.trade_date AND later.previous_date < earlier.trade_date)
+        GROUP BY symbol, trade_date
+    ), factors AS (
+        SELECT *, coalesce((SELECT product(ratio) FROM actions a
+                            WHERE a.symbol = b.symbol AND a.trade_date > b.trade_date), 1) AS factor
+        FROM ({REFRESH_STORE}) b
+    ), adjusted AS (
+        SELECT symbol, trade_date, open * factor AS open, high * factor AS high, low * factor AS low,
+               close * factor AS close, volume / factor AS volume, market, factor
+        FROM factors
+    )
+    SELECT *, close / lag(close) OVER w - 1 AS close_ret,
+           1 - close / max(close) OVER (w RANGE INTERVAL 364 DAYS PRECEDING) AS drawdown
+    FROM adjusted WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)"""

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlab.functions.formulas import day, derive, project
 from barlab.models import evaluation, forecasts, linear
-from barlab.models.forecasts import CLOSE_MODEL, CLOSE_REGRESSORS, RETURN_REGRESSORS
+from barlab.models.forecasts import CLOSE_MODEL, RETURN_REGRESSORS
 from barlab.models.per_symbol import forecast_per_symbol
 from barlab.models.robust import fit_huber
 from barlab.models.selection import select_forward
 from barlab.operators.features import feature_history, snapshots
 from barlab.operators.labels import labelled_snapshots, traded_snapshots
 from barlab.operators.lookback import lookback_start
-from barlab.plans import forecasting
+from barlab.plans import forecasting, reports
 from barlab.plans.analysis import HoldOutStudy, run_analysis
 from barlab.queries.common import (
     AS_OF,
@@ -24,6 +24,7 @@ from barlab.queries.common import (
 )
 from barlab.runtime import checkpoint, scratch_folder
 from barlab.sources.inputs import Inputs
+from barlab.sources.outputs import publish
 from barlab.sources.store import read_bars
 
 _IS_TEST = f"pred_date >= {day(TEST_FROM)}"
@@ -33,9 +34,12 @@ def _study(spark: SparkSession, folder: str) -> HoldOutStudy:
     return HoldOutStudy.run(read_bars(spark, folder), PREDICTION_DATE)
 
 
-def close_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The close model's errors on the held-out fifth of the symbols."""
-    return _study(spark, folder).close_residuals()
+def close_model(spark: SparkSession, folder: str, models: str | None = None) -> DataFrame:
+    """The close model's errors on the held-out fifth of the symbols. Its weights are saved at ``models``."""
+    study = _study(spark, folder)
+    location = models or scratch_folder(spark, "model")
+    linear.save_models(spark, {CLOSE_MODEL: study.models[CLOSE_MODEL]}, location)
+    return study.close_residuals()
 
 
 def return_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,8 +67,7 @@ def model_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_ols(spark: SparkSession, folder: str) -> DataFrame:
     """The close model fitted with nothing held out, as saved for scoring other snapshots."""
-    labelled = traded_snapshots(read_bars(spark, folder), [PREDICTION_DATE])
-    model = linear.fit(labelled, CLOSE_REGRESSORS, "label_exact")
+    model = forecasting.train_on_all_symbols(read_bars(spark, folder), PREDICTION_DATE)
     saved = linear.save_models(spark, {CLOSE_MODEL: model}, scratch_folder(spark, "model"))
     return project(saved, "term", "coefficient", n_rows="n_train")
 
@@ -91,6 +94,13 @@ def top_picks(spark: SparkSession, folder: str) -> DataFrame:
     return forecasts.top_picks(expected, read(spark, folder, "listings"), PREDICTION_DATE)
 
 
+def stock_reports_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """For each date on the list, every symbol's eligibility, screen, forecast and place among the picks."""
+    tables, output = Inputs(spark, folder), scratch_folder(spark, "reports")
+    bars, listings = read_bars(spark, folder), tables.read("listings")
+    return reports.publish_stock_reports(bars, listings, tables.prediction_dates(), output)
+
+
 def nightly_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Tomorrow's forecasts from the evening run, which first refreshes the store and retrains."""
     store = scratch_store(spark).adopt(read_bars(spark, folder), read(spark, folder, "audit_log"))
@@ -125,7 +135,9 @@ def pooled_return_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def robust_return_model(spark: SparkSession, folder: str) -> DataFrame:
     """The pooled return model under a Huber loss, with its errors on training and test rows."""
-    history = checkpoint(derive(feature_history(read_bars(spark, folder)), is_test=_IS_TEST))
+    split = derive(feature_history(read_bars(spark, folder)), is_test=_IS_TEST)
+    # In folders of their own, the test rows are not read by each pass of the fit.
+    history = publish(split, scratch_folder(spark, "history"), partition_by=["is_test"])
     model = fit_huber(history.where("NOT is_test"), RETURN_REGRESSORS, "label_return")
     scored = forecasts.with_return_errors(model.predict(history))
     return scored.select("symbol", "pred_date", "is_test", "label_return", "prediction", "residual")

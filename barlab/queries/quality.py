@@ -36,7 +36,9 @@ def approx_raw_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def jump_triage(spark: SparkSession, folder: str) -> DataFrame:
     """The rejected price jumps, sorted into corporate actions, rebounds and spikes."""
-    return triage_jumps(read(spark, folder, "raw_bars"), AS_OF)
+    jumps = triage_jumps(read(spark, folder, "raw_bars"), AS_OF)
+    closes = ("close", "previous_close", "last_kept_close")
+    return jumps.select("download_id", "row_no", "symbol", "trade_date", *closes, "kind")
 
 
 def revised_bars(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from barlab.queries.loading_sql import (
     FILE_LINES,
     INSPECTED_FILES,
     TICKERS,
+    TRIAGED_JUMPS,
     VALIDATED,
     chosen_bars,
 )
@@ -63,20 +64,8 @@ LOAD_RECONCILIATION = f"""
     FROM copies LEFT JOIN outcomes USING (download_id, row_no) GROUP BY symbol, market"""
 
 JUMP_TRIAGE = f"""
-    WITH checked AS ({VALIDATED}), jumps AS (
-        SELECT *, (SELECT close FROM checked k
-                   WHERE k.download_id = j.download_id AND k.symbol = j.symbol
-                     AND k.market = j.market AND k.reason IS NULL
-                     AND (k.trade_date, k.row_no) < (j.trade_date, j.row_no)
-                   ORDER BY trade_date DESC, row_no DESC LIMIT 1) AS last_kept_close
-        FROM checked j WHERE reason = 'price_jump'
-    )
-    SELECT download_id, row_no, symbol, trade_date, close, previous_close, last_kept_close,
-           CASE WHEN adj_close > 0 AND previous_adj_close > 0
-                     AND abs(adj_close / previous_adj_close - 1) <= 0.5 THEN 'corporate_action'
-                WHEN abs(close / last_kept_close - 1) <= 0.5 THEN 'rebound'
-                ELSE 'spike' END AS kind
-    FROM jumps"""
+    SELECT download_id, row_no, symbol, trade_date, close, previous_close, last_kept_close, kind
+    FROM ({TRIAGED_JUMPS})"""
 
 REVISED_BARS = f"""
     WITH matches AS (

@@ -9,7 +9,7 @@ from barlab import cli
 from barlab.queries import features_sql, loading_sql
 from barlab.sources.outputs import read_published
 from barlab.sources.store import Store
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, bar, day, download, values, write_table
 
 
 def run(command, **options):
@@ -52,9 +52,32 @@ def test_a_repeated_evening_run_repeats_no_bar_and_no_forecast(spark, awkward, t
     published = []
     for _ in range(2):
         run("nightly", **places, output=tmp_path, as_of="2025-12-03")
-        published.append(read_published(spark, f"{tmp_path}/forecasts/2025-12-04"))
+        published.append(read_published(spark, f"{tmp_path}/forecasts/2025-12-04").toArrow())
     run("compact", store=places["store"])
-    assert published[0].count() > 50
+    assert published[0].num_rows > 50
     assert_same_rows(*published, tolerance=1e-6)
     expected = awkward.sql(loading_sql.REFRESH_STORE).drop_columns("is_new")
     assert_same_rows(Store(spark, str(places["store"])).bars.read(), expected)
+
+
+def test_reports_run_for_dates_in_a_later_year(spark, tmp_path):
+    symbols = [f"{number:04d}" for number in range(40)]
+    histories = [[bar(400 + n, 50 + n * at % 7 + n, symbol) for n in range(30)] for at, symbol in enumerate(symbols)]
+    write_table(tmp_path, "raw_bars", [row for at, bars in enumerate(histories) for row in download(at, *bars)])
+    write_table(tmp_path, "listings", [{"symbol": symbol, "market": "TW"} for symbol in symbols])
+    write_table(tmp_path, "chart_requests", [{"request_id": 1, "symbol": "0001", "duration_days": 1}])
+    store, today, tomorrow = tmp_path / "store", day(429), day(430)
+    assert today.year == 2026
+
+    def output_of(command, to="output", **options):
+        run(command, store=store, **{to: tmp_path / command}, **options)
+        return spark.read.parquet(str(tmp_path / command))
+
+    run("load", inputs=tmp_path, store=store, as_of=today)
+    picks = output_of("picks", inputs=tmp_path, pred_dates=tomorrow).where("place IS NOT NULL")
+    assert values(picks, "pred_date", "train_date", "place") == [(tomorrow, today, n) for n in range(1, 21)]
+    assert values(output_of("chart-requests", inputs=tmp_path, end=today), "trade_date") == [day(428), today]
+    reconciled = output_of("feed-report", report="reconciliation", inputs=tmp_path, as_of=day(427))
+    assert set(values(reconciled, "n_kept", "n_future")) == {(28, 2)}
+    assert set(values(output_of("fit", to="models", pred_date=today), "n_train")) == {40}
+    assert values(output_of("cross-validate", pred_date=today), "symbol") == symbols

@@ -9,11 +9,12 @@ from barlab.functions.formulas import derive
 from barlab.functions.indicators import FEATURES
 from barlab.models import algebra, evaluation
 from barlab.models.factors import correlations
-from barlab.models.forecasts import RETURN_REGRESSORS
+from barlab.models.forecasts import CLOSE_MODEL, RETURN_REGRESSORS
 from barlab.models.linear import LinearModel, fit, load_models, save_models
 from barlab.models.robust import fit_huber
 from barlab.models.selection import select_forward
 from barlab.operators.features import snapshot
+from barlab.queries import modelling
 from barlab.plans.analysis import run_analysis
 from barlab.sources.outputs import read_published
 from tests.support import assert_same_rows, bar, bars_frame, day, values
@@ -115,3 +116,17 @@ def test_the_analysis_writes_weights_that_reproduce_its_predictions(spark, tmp_p
         recomputed = model.predict(features.join(written, "symbol", "left_semi"))
         assert not written.isEmpty()
         assert_same_rows(recomputed.select("symbol", "prediction"), written, tolerance=0)
+
+
+def test_a_tiny_deviation_around_a_large_mean_still_correlates(spark):
+    rows = spark.range(1000).selectExpr("id % 2 AS a", "1e4D + id % 2 * 1e-8D AS b", "1e9D / 3 AS c")
+    found = values(correlations(rows, ["a", "b", "c"]), "feature_a", "feature_b", "correlation")
+    assert found == [("a", "b", pytest.approx(1, abs=1e-3)), ("a", "c", None), ("b", "c", None)]
+
+
+def test_the_saved_close_model_reproduces_its_predictions(spark, awkward, tmp_path):
+    errors = modelling.close_model(spark, str(awkward.folder), str(tmp_path))
+    saved = load_models(spark, str(tmp_path), CLOSE_MODEL)[CLOSE_MODEL]
+    again = dict(values(saved.predict(awkward.run("feature_snapshot")), "symbol", "prediction"))
+    reported = dict(values(errors, "symbol", "prediction"))
+    assert reported and reported == pytest.approx({symbol: again[symbol] for symbol in reported})

@@ -199,6 +199,42 @@ def test_top_picks(tables, next_session):
     check(tables, "top_picks", expected, "symbol place close predicted_return implied_close")
 
 
+def test_stock_reports_by_date(tables):
+    last_bars = """
+        SELECT pred_date, symbol, max(max(trade_date)) OVER (PARTITION BY pred_date) AS train_date,
+               max(trade_date) AS last_date, max_by(close, trade_date) AS close
+        FROM stored_bars JOIN (SELECT DISTINCT * FROM prediction_dates) ON trade_date < pred_date
+        GROUP BY pred_date, symbol"""
+    rows = tables.pandas(f"""
+        SELECT b.*, s.* EXCLUDE (symbol, pred_date, last_date, close),
+               is_listed AND (ma_5_gt_ma_10 * ma_5_gt_ma_20 * ma_10_gt_ma_20 * close_gt_ma_120 = 1) IS TRUE
+                   AS is_bullish,
+               CASE WHEN s.close IS NOT NULL THEN 'eligible' WHEN closes IS NULL THEN 'no_bars'
+                    WHEN len(closes) < 3 THEN 'too_few_bars' ELSE 'missing_volume' END AS status
+        FROM (SELECT *, symbol IN (SELECT symbol FROM listings) AS is_listed FROM ({last_bars})) b
+        LEFT JOIN ({features_sql.SNAPSHOTS_BY_DATE}) s USING (symbol, pred_date)
+        LEFT JOIN ({features_sql.lookbacks("FROM stored_bars", "FROM prediction_dates")})
+            USING (symbol, pred_date)""")
+    labelled = features_sql.labelled("FROM stored_bars", f"SELECT train_date FROM ({last_bars})")
+    training = tables.pandas(f"FROM ({labelled}) WHERE {features_sql.SYMBOL_HASH} >= 0.2 * 4294967296")
+    report = tables.result("stock_reports_by_date")
+    facts = "pred_date symbol train_date last_date close status is_bullish".split()
+    assert_same_rows(report.select(facts), rows[facts])
+
+    rows = rows.merge(report.drop_columns(facts[2:]).to_pandas())
+    is_scored = (rows.status == "eligible") & rows.train_date.isin(training.pred_date)
+    assert is_scored.any() and (rows.predicted_return.notna() == is_scored).all()
+    n_picks = 0
+    for (_, train_date), scored_rows in rows[is_scored].groupby(["pred_date", "train_date"]):
+        fit = Fit(training[training.pred_date == train_date])
+        np.testing.assert_allclose(scored_rows.predicted_return, fit(scored_rows), atol=FIT_TOLERANCE)
+        competing = scored_rows[scored_rows.is_listed & (scored_rows.last_date == train_date)]
+        picks = competing.sort_values(["predicted_return", "symbol"], ascending=[False, True]).head(20)
+        assert list(picks.place) == list(range(1, len(picks) + 1))
+        n_picks += len(picks)
+    assert rows.place.count() == n_picks
+
+
 def test_nightly_forecast(tables):
     refreshed = loading_sql.REFRESH_STORE
     fit = Fit(tables.pandas(features_sql.labelled(refreshed, "SELECT DATE '2025-12-03'")))
