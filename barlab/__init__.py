@@ -5,4 +5,4 @@ symbol on a market. There is no trading calendar: "the previous bar" is always t
 previous stored row.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
