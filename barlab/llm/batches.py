@@ -42,19 +42,19 @@ def over_batches(spark: SparkSession, function: Callable, returns: str, *columns
     return F.arrow_udf(apply, spark_type).asNondeterministic()(*columns)
 
 
-class _WithCode:
-    """Unpickles as the value that it wraps, whose classes travel with it."""
+class Deferred:
+    """Within a shared value, a call that each worker makes as it receives the value."""
 
-    def __init__(self, value: Any):
-        self.value = value
+    def __init__(self, function: Callable, *arguments: Any):
+        self.call = function, arguments
 
     def __reduce__(self):
-        return pickle.loads, (cloudpickle.dumps(self.value),)
+        return self.call
 
 
 def share(spark: SparkSession, value: Any) -> Broadcast:
-    """Broadcast an object of this package. A worker keeps its copy from one task to the next."""
-    return spark.sparkContext.broadcast(_WithCode(value))
+    """Broadcast an object together with its code. A worker keeps its copy from one task to the next."""
+    return spark.sparkContext.broadcast(Deferred(pickle.loads, cloudpickle.dumps(value)))
 
 
 def bounds_of(lengths) -> np.ndarray:

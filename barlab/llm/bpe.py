@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from barlab.llm.batches import bounds_of, cut_bytes, cut_values, flat_bytes, flat_values, over_batches, share
+from barlab.llm.batches import Deferred, bounds_of, cut_bytes, cut_values, flat_bytes, flat_values, over_batches, share
 from barlab.llm.columns import with_fields
 from barlab.llm.pieces import PieceEncoder
 
@@ -63,28 +63,34 @@ class Vocabulary:
         return tokenizer
 
     def token_bytes(self) -> pa.Array:
-        """The bytes of each id; null for an unused one."""
+        """The bytes of each id and of one more. Those of an unused id are the bytes of U+FFFD."""
         by_id = {rank: token.translate(BYTE_OF_CHARACTER).encode("latin-1") for token, rank in self.ids.items()}
-        return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.large_binary())
+        unknown = "\N{REPLACEMENT CHARACTER}".encode()
+        return pa.array([by_id.get(rank, unknown) for rank in range(max(by_id) + 2)], pa.large_binary())
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, offsets: bool = True) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, offsets: bool = True, decoded: bool = False) -> DataFrame:
     """Add the ``token_ids`` of each text and, with ``offsets``, ``token_starts`` and ``token_ends``.
 
     Offsets count characters from 0, without the end. Each token that has a byte of a character spans
-    that whole character. There are no special tokens. A null or empty text has empty arrays, and
-    invalid UTF-8 is read as U+FFFD. Rows are encoded one by one; columns of these names are replaced.
+    that whole character. ``decoded`` adds the ``decoded_bytes`` that ``decode`` would, from the same
+    worker, which takes less memory than a second one beside it.
+
+    There are no special tokens. A null or empty text has empty arrays, and invalid UTF-8 is read as
+    U+FFFD. Rows are encoded one by one; input columns of these names are replaced.
     """
-    encoder = share(docs.sparkSession, PieceEncoder(vocabulary.tokenizer()))
-    byte_counts = np.diff(flat_bytes(vocabulary.token_bytes())[1]).astype(np.int32)
+    shared = share(docs.sparkSession, (PieceEncoder(Deferred(vocabulary.tokenizer)), Deferred(vocabulary.token_bytes)))
     names = ["token_ids", "token_starts", "token_ends"] if offsets else ["token_ids"]
+    fields = dict.fromkeys(names, "array<int>") | ({"decoded_bytes": "binary"} if decoded else {})
 
     def encode_batch(texts: pa.Array) -> pa.Array:
-        ids = encoder.value.encode(texts)
-        spans = _character_spans(texts, ids, byte_counts) if offsets else ()
-        return pa.StructArray.from_arrays([ids, *spans], names)
+        encoder, token_bytes = shared.value
+        ids = encoder.encode(texts)
+        spans = _character_spans(texts, ids, token_bytes) if offsets else []
+        restored = [_decode_batch(ids, token_bytes)] if decoded else []
+        return pa.StructArray.from_arrays([ids, *spans, *restored], list(fields))
 
-    returns = ", ".join(f"{name} array<int>" for name in names)
+    returns = ", ".join(map(" ".join, fields.items()))
     return with_fields(docs, over_batches(docs.sparkSession, encode_batch, returns, F.make_valid_utf8("text")))
 
 
@@ -95,23 +101,24 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     the bytes of neighbouring windows still join up. A null or unknown id gives U+FFFD in both. A null
     array counts as empty.
     """
-    table = pa.concat_arrays([vocabulary.token_bytes(), pa.nulls(1, pa.large_binary())])
-    table = table.fill_null("�".encode())
+    token_bytes = share(rows.sparkSession, vocabulary.token_bytes())
+    restored = over_batches(rows.sparkSession, lambda ids: _decode_batch(ids, token_bytes.value), "binary", "token_ids")
+    readable = F.make_valid_utf8(F.col("decoded_bytes").cast("string"))
+    return rows.withColumn("decoded_bytes", restored).withColumn("decoded_text", readable)
 
-    def decode_batch(lists: pa.Array) -> pa.Array:
-        ids, bounds = flat_values(lists)
-        ids = ids.fill_null(-1).to_numpy()
-        data, token_bounds = flat_bytes(table.take(np.where((ids >= 0) & (ids < len(table)), ids, len(table) - 1)))
-        return cut_bytes(data, token_bounds[bounds])
 
-    decoded = rows.withColumn("decoded_bytes", over_batches(rows.sparkSession, decode_batch, "binary", "token_ids"))
-    return decoded.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
+def _decode_batch(lists: pa.Array, token_bytes: pa.Array) -> pa.Array:
+    ids, bounds = flat_values(lists)
+    ids, unknown = ids.fill_null(-1).to_numpy(), len(token_bytes) - 1
+    data, token_bounds = flat_bytes(token_bytes.take(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
+    return cut_bytes(data, token_bounds[bounds])
 
 
-def _character_spans(texts: pa.Array, ids: pa.ListArray, byte_counts: np.ndarray) -> list[pa.ListArray]:
+def _character_spans(texts: pa.Array, ids: pa.ListArray, token_bytes: pa.Array) -> list[pa.ListArray]:
     """Tokens cover all bytes in order, so their places follow from their lengths."""
     data, text_bounds = flat_bytes(texts)
     tokens, bounds = flat_values(ids)
+    byte_counts = np.diff(flat_bytes(token_bytes)[1])
     token_bounds = bounds_of(byte_counts[tokens.to_numpy()])
     begun_before = bounds_of(data & 0xC0 != 0x80)
     origin = np.repeat(begun_before[text_bounds[:-1]], np.diff(bounds))

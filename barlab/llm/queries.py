@@ -53,20 +53,19 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, digests of its byte-level token ids and of the bytes that they decode to."""
-    return round_trip(read(spark, folder, "documents"), offsets=False).drop("token_ids")
+    return round_trip(read(spark, folder, "documents")).drop("token_ids")
 
 
-def round_trip(docs: DataFrame, offsets: bool) -> DataFrame:
+def round_trip(docs: DataFrame) -> DataFrame:
     """Encode ``docs`` and decode them again: the id, the digests of both steps, and the tokens."""
     vocabulary = bpe.Vocabulary.from_ranks(tokenizer_file(BYTE_RANKS))
-    encoded = bpe.encode(docs.select("doc_id", "text"), vocabulary, offsets).drop("text")
     return project(
-        bpe.decode(encoded, vocabulary),
+        bpe.encode(docs, vocabulary, offsets=False, decoded=True),
         "doc_id",
         n_tokens="bigint(size(token_ids))",
         ids_sha256="sha2(array_join(CAST(token_ids AS ARRAY<STRING>), ','), 256)",
         decoded_sha256="sha2(decoded_bytes, 256)",
-        **{name: name for name in encoded.columns if name != "doc_id"},
+        token_ids="token_ids",
     )
 
 
