@@ -40,7 +40,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's byte-level token ids, with digests of them and of the bytes that they decode to."""
-    return queries.round_trip(docs, offsets=False)
+    return queries.round_trip(docs)
 
 
 STAGES = [
