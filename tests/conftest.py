@@ -57,6 +57,8 @@ def awkward(spark, tmp_path_factory) -> Tables:
 def tables(request, spark) -> Tables:
     if request.param == AWKWARD:
         folder = request.getfixturevalue(AWKWARD).folder
+    elif "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {request.param}", pytrace=False)
     else:
         folder = Path(os.environ["TEST_DATA_DIR"]) / request.param
     return Tables(spark, folder).run_ahead(queries_under_test(request))
