@@ -1,8 +1,9 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate and encode.
 
 A stage is a function of a session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns that they were given. How each treats nulls, repeated rows
-and the like is stated by the operator that it calls.
+tables. All but the last return the columns that they were given, whatever their names. Texts are taken
+whole, and no documents give no rows. Null ids count as highest. Null and empty texts, and rows that are
+repeated, pass every stage but near deduplication, which keeps one of each kind.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
