@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlab.functions.formulas import derive, project
@@ -133,7 +133,7 @@ def _parts(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
         count = count * largest // max_bytes + 1
 
 
-def _scan(spark, index: WindowIndex, earlier: str) -> Column:
+def _scan(spark: SparkSession, index: WindowIndex, earlier: str) -> Column:
     """The findings of one part of the benchmark, merged with those in the column ``earlier``."""
     shared = share(spark, index)
 

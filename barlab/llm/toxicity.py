@@ -26,7 +26,8 @@ from barlab.operators.ranking import first_per_group
 THRESHOLD = 0.7
 MAX_TRAINING_ROWS = 20_000
 
-# A stem is the start of a word, or with a space at its end the whole word.
+# A stem is the start of a longer word or, with a space at its end, a whole word. The two are learned
+# apart, as a harmless word can have offensive derivatives.
 _STEM_LENGTHS = range(4, 13)
 _MIN_SUPPORT = 3
 _MIN_PRECISION = 0.6
@@ -92,7 +93,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
 
 
 def _stems_of(word: str) -> Iterator[str]:
-    return (f"{word} "[:length] for length in _STEM_LENGTHS if length <= len(word) + 1)
+    return (f"{word} "[:size] for size in _STEM_LENGTHS if size < len(word) or size == len(word) + 1)
 
 
 class _ClauseMatcher:
@@ -138,7 +139,7 @@ def _shortlist(sample: DataFrame) -> set[str]:
     words = project(sample, "toxic", word=f"explode(array_distinct(regexp_extract_all(lower(text), {word}, 0)))")
     counts = summarize(words, ["word"], n_toxic="sum(toxic)", n_all="count(*)")
     lengths = derive(counts, size=f"explode(sequence({_STEM_LENGTHS[0]}, {_STEM_LENGTHS[-1]}))")
-    stems = derive(lengths.where("size <= length(word) + 1"), stem="left(word || ' ', size)")
+    stems = derive(lengths.where("size < length(word) OR size = length(word) + 1"), stem="left(word || ' ', size)")
     totals = summarize(stems, ["stem"], n_toxic="sum(n_toxic)", n_all="sum(n_all)")
     telling = totals.where(f"n_toxic >= {_MIN_SUPPORT} AND n_toxic >= {_MIN_PRECISION} * n_all")
     best = telling.orderBy(F.expr("n_all - 2 * n_toxic"), "stem").limit(_SHORTLIST)

@@ -61,3 +61,9 @@ def test_odd_rows_are_scanned_and_redacted(spark, model):
 def test_without_labels_every_candidate_is_a_secret(spark):
     findings = secret_scan.find_candidates(documents(spark, [made_up_file(0)], FILES))
     assert secret_scan.train(findings.selectExpr("*", "int(NULL) AS label")).trees == Forest.constant(1.0)
+
+
+def test_no_documents_have_no_findings(spark, model):
+    docs = documents(spark, [], FILES)
+    findings = secret_scan.scan(docs, model)
+    assert findings.isEmpty() and secret_scan.redact(docs, findings).isEmpty()
