@@ -178,3 +178,8 @@ def test_a_late_download_does_not_widen_the_range_of_ids_to_read(spark):
     batch = raw_frame(spark, [row for id in (-7, 5000, 9000, 9001, 9002) for row in download(id, bar(1, 1))])
     ids = spark.range(-10, 10_000).toDF("download_id")
     assert values(ids.where(id_ranges(batch)), "download_id") == [-7, 5000, 9000, 9001, 9002]
+
+
+def test_the_years_high_is_reduced_before_the_shuffle_without_a_window(awkward, large_tables):
+    plan = plan_of(awkward.run("year_high"))
+    assert "partial_max(close" in plan and not re.search("Window|Sort", plan)
