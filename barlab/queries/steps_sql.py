@@ -19,7 +19,7 @@ OHLC_ENVELOPE_CHECK = f"""
     {_COMPLETE_ROWS} AND (open NOT BETWEEN low AND high OR close NOT BETWEEN low AND high)"""
 
 PRICE_JUMP_CHECK = f"""
-    SELECT * EXCLUDE (previous_close, previous_adj_close, reason),
+    SELECT * EXCLUDE (previous_date, previous_close, previous_adj_close, reason),
            abs(close / previous_close - 1) AS jump
     FROM ({VALIDATED}) WHERE reason = 'price_jump'"""
 
