@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from barlab.functions.formulas import project, summarize
 from barlab.llm.batches import limit_batches
 from barlab.llm.tables import materialize
+from barlab.operators.joins import look_up
 
 LINKS_PER_TASK = 1_000_000
 LINK = "node bigint, root bigint"
@@ -61,10 +62,11 @@ def _are_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its root on to that root's lowest neighbour."""
     lowest = summarize(links, ["node"], lowest="min(root)").withColumnRenamed("node", "root")
-    return project(links.join(lowest, "root", "left"), "node", root="coalesce(lowest, root)")
+    return project(look_up(links, lowest, ["root"], "left"), "node", root="coalesce(lowest, root)")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and its other roots, to its lowest root."""
     lowest = summarize(links, ["node"], lowest="min(root)")
-    return project(links.join(lowest, "node"), node="IF(root = lowest, node, root)", root="lowest").distinct()
+    joined = look_up(links, lowest, ["node"])
+    return project(joined, node="IF(root = lowest, node, root)", root="lowest").distinct()

@@ -24,6 +24,7 @@ from barlab.llm.columns import TEXT, unused_name
 from barlab.llm.components import LINK, connected_components
 from barlab.llm.order_minhash import shingle_sequences, sketches
 from barlab.llm.tables import DOCUMENT, attach, broadcast_if_few, materialize
+from barlab.operators.joins import look_up
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,7 @@ def _classify(docs: DataFrame, settings: Settings) -> DataFrame:
 
     placed = materialize(_with_root(nodes.drop(*same), roots), "classes")
     classes = summarize(placed, ["root"], first=first, class_size="sum(n_rows)")
-    by_digest = placed.select("digest", "root").join(classes, "root")
+    by_digest = look_up(placed.select("digest", "root"), classes, ["root"])
     return project(
         rows.join(by_digest, "digest"),
         "document",
@@ -116,7 +117,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """The members of all buckets that have several, each with its bucket's pivot."""
     members = project(nodes, "node", bucket="explode(sketch)")
     buckets = summarize(members, ["bucket"], pivot="min(node)", size="count(*)").where("size > 1")
-    return materialize(members.join(buckets.drop("size"), "bucket"), "buckets")
+    return materialize(look_up(members, buckets.drop("size"), ["bucket"]), "buckets")
 
 
 def _texts_of(nodes: DataFrame, keyed: DataFrame) -> DataFrame:
