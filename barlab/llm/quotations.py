@@ -2,7 +2,8 @@
 
 Quoted passages are hashed and joined to the messages that first said them. That shows what each message
 answers, so a conversation can be put in reply order and the quotes left out. Only built-in Spark
-functions are used, and no conversation has to fit in one task.
+functions are used, and no conversation has to fit in one task. Texts are parsed once, where they are
+read. Linking and ordering move only hashes and numbers, so quoted text is never shuffled.
 """
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from barlab.operators.joins import look_up
 MESSAGES_PER_PART = 256
 MESSAGE_START, MESSAGE_END = "<|im_start|>", "<|im_end|>"
 
+_MESSAGE_ORDER = ("conv_id", "no_turn", "turn", "role", "text_hash")
+
 _QUOTE_MARKS = string(r"^[ \t]*>[> \t]*")
 _CODE_FENCE = string(r"\n(?=```)")
 _ATTRIBUTION = string(r"(?i)(wrote|writes|said|schrieb[^:]{0,80}|a écrit|escribió) ?:\s*$")
@@ -37,19 +40,13 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     text becomes empty. Rows equal in all four columns count once, and other columns are ignored. Null
     ``conv_id`` is one conversation. Null turns come last, and equal turns go by role and a text hash.
     """
-    rows = project(messages, "conv_id", "turn", "role", text=TEXT).distinct()
-    rows = derive(rows, no_turn="turn IS NULL", text_hash="xxhash64(text)")
-    rows = numbered(rows, "message", "conv_id", "no_turn", "turn", "role", "text_hash")
-    parsed = project(rows, "message", "conv_id", "turn", "role", blocks=_blocks())
-    tree = materialize(_reply_tree(rows, _quotations(parsed)), "replies")
-    return project(
-        parsed.join(tree.join(depth_first(tree), "message"), "message"),
-        "conv_id",
-        "turn",
-        "role",
-        text=r"btrim(array_join(filter(blocks, block -> block.level = 0).body, '\n'), '\n')",
-        **{name: name for name in ("quotes", "reply_to", "position", "depth")},
-    )
+    parsed = materialize(_parse(messages), "messages")
+    distinct = summarize(parsed, _MESSAGE_ORDER, row_id="min(row_id)")
+    rows = numbered(distinct, "message", *_MESSAGE_ORDER)
+    quotations = _quotations(parsed.join(rows.select("row_id", "message"), "row_id"))
+    tree = materialize(_reply_tree(rows, quotations), "replies")
+    placed = parsed.join(tree.join(depth_first(tree), "message"), "row_id")
+    return placed.select("conv_id", "turn", "role", "text", "quotes", "reply_to", "position", "depth")
 
 
 def format_conversations(threaded: DataFrame, messages_per_part: int = MESSAGES_PER_PART) -> DataFrame:
@@ -72,6 +69,20 @@ def format_conversations(threaded: DataFrame, messages_per_part: int = MESSAGES_
     return project(parts, "conv_id", "part", "n_messages", "n_quoting", **listed)
 
 
+def _parse(messages: DataFrame) -> DataFrame:
+    """Each row's own ``text``, and the hashed passages that it has ``said`` and ``quoted``."""
+    texts = project(messages, "conv_id", "turn", "role", text=TEXT)
+    own, others = (f"filter(blocks, block -> block.level {test} 0)" for test in ("=", ">"))
+    return project(
+        derive(texts, no_turn="turn IS NULL", text_hash="xxhash64(text)", blocks=_blocks()),
+        *_MESSAGE_ORDER,
+        row_id="monotonically_increasing_id()",
+        text=rf"btrim(array_join({own}.body, '\n'), '\n')",
+        said=f"{_passages(own)}.passage_hash",
+        quoted=_passages(others),
+    )
+
+
 def _blocks() -> str:
     """``text`` as its runs of lines at one quote ``level``, each with its ``body`` free of marks."""
     marks = f"IF(number % 2 = 0, regexp_extract(line, {_QUOTE_MARKS}, 0), '')"
@@ -90,22 +101,23 @@ def _blocks() -> str:
     )
 
 
-def _passages(blocks: DataFrame) -> DataFrame:
-    cut = rf"explode(array_union(split(body, {_SENTENCE_BREAK}), split(body, '\n')))"
-    normalized = derive(derive(blocks, passage=cut), passage=f"lower(regexp_replace(passage, {_NOT_WORDS}, ''))")
-    # As a struct, a null conversation id joins with itself.
-    key = "struct(conv_id, xxhash64(passage) AS passage_hash, length(passage) AS n_chars)"
-    return project(normalized, "message", "turn", "level", key=key)
+def _passages(blocks: str) -> str:
+    """The distinct sentences and lines of ``blocks``, each as its level and its normalized hash and length."""
+    cut = rf"array_union(split(block.body, {_SENTENCE_BREAK}), split(block.body, '\n'))"
+    normalized = f"array_remove(transform({cut}, passage -> lower(regexp_replace(passage, {_NOT_WORDS}, ''))), '')"
+    described = record(level="block.level", passage_hash="xxhash64(passage)", n_chars="length(passage)")
+    return f"flatten(transform({blocks}, block -> transform(array_distinct({normalized}), passage -> {described})))"
 
 
 def _quotations(parsed: DataFrame) -> DataFrame:
     """How many characters each message quotes, at each level, from each earlier ``original``."""
-    blocks = parsed.selectExpr("message", "conv_id", "turn", "inline_outer(blocks)")
-    said = _passages(blocks.where("level = 0"))
-    originals = summarize(said, ["key"], original="min(message)", original_turn="min_by(turn, message)")
-    matches = look_up(_passages(blocks.where("level > 0")), originals, ["key"]).where("original < message")
-    totals = summarize(matches, ["message", "level", "original", "original_turn"], n_chars="sum(key.n_chars)")
-    return totals.where("n_chars > 0")
+    # As a struct, a null conversation id joins with itself.
+    keyed, key = derive(parsed, conversation="struct(conv_id)"), ["conversation", "passage_hash"]
+    said = project(keyed, "conversation", "message", "turn", passage_hash="explode(said)")
+    originals = summarize(said, key, original="min(message)", original_turn="min_by(turn, message)")
+    quoted = keyed.selectExpr("conversation", "message", "inline(quoted)")
+    matches = look_up(quoted, originals, key).where("original < message")
+    return summarize(matches, ["message", "level", "original", "original_turn"], n_chars="sum(n_chars)")
 
 
 def _reply_tree(rows: DataFrame, quotations: DataFrame) -> DataFrame:
@@ -115,7 +127,7 @@ def _reply_tree(rows: DataFrame, quotations: DataFrame) -> DataFrame:
         answered="min_by(struct(original, original_turn), struct(level, -n_chars, -original))",
         quotes="sort_array(collect_list(struct(level, original_turn AS turn)))",
     )
-    own = project(rows, "message", conversation="struct(conv_id)")
+    own = project(rows, "message", "row_id", conversation="struct(conv_id)")
     before = rows.selectExpr(
         "message + 1 AS message", "struct(conv_id) AS conversation", "message AS original", "turn AS original_turn"
     )
@@ -123,6 +135,7 @@ def _reply_tree(rows: DataFrame, quotations: DataFrame) -> DataFrame:
     return project(
         derive(linked, answered="coalesce(answered, struct(original, original_turn))"),
         "message",
+        "row_id",
         parent="answered.original",
         reply_to="answered.original_turn",
         quotes="coalesce(quotes, array())",
