@@ -1,10 +1,13 @@
 """Rescaling bars across splits and other corporate actions, which change the price but not the value."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from barlab.functions.formulas import derive, project, summarize
+from barlab.functions.formulas import day, derive, project, summarize
 from barlab.functions.indicators import relative_change
 from barlab.functions.prices import PRICES
+from barlab.operators.features import snapshot
 from barlab.operators.history import NEWEST_FIRST, OLDEST_FIRST
 from barlab.operators.rolling import with_lookback_totals
 from barlab.sources.schemas import BAR_KEY
@@ -30,20 +33,34 @@ def corporate_actions(jumps: DataFrame) -> DataFrame:
     return marked.where("overlaps IS NOT TRUE").select(*BAR_KEY, "ratio")
 
 
-def adjust_bars(bars: DataFrame, actions: DataFrame) -> DataFrame:
-    """The bars in terms of the newest shares, with the ``close_ret`` and ``drawdown`` of those prices.
-
-    Prices are multiplied, and volumes divided, by ``factor``: the product of the ratios of later actions.
-    The drawdown is the fall below the highest close of the 365 days through the bar.
-    """
+def rescale(bars: DataFrame, actions: DataFrame) -> DataFrame:
+    """Multiply prices, and divide volumes, by ``factor``: the product of the ratios of later actions."""
     per_symbol = summarize(actions, ["symbol"], actions="sort_array(collect_list(struct(trade_date, ratio)))")
     later = "filter(actions, action -> action.trade_date > trade_date)"
     factor = f"coalesce(aggregate({later}, 1D, (product, action) -> product * action.ratio), 1D)"
-    scaled = derive(
-        derive(bars.join(per_symbol, "symbol", "left"), factor=factor),
+    return derive(
+        derive(bars.join(per_symbol, "symbol", "left"), factor=factor).drop("actions"),
         **{price: f"{price} * factor" for price in PRICES},
         volume="try_divide(volume, factor)",
     )
+
+
+def adjusted_snapshot(bars: DataFrame, jumps: DataFrame, pred_date: date) -> DataFrame:
+    """The features for ``pred_date`` in terms of the shares that were traded the evening before.
+
+    A split in the lookback is then neither a return nor a drawdown. Triaged ``jumps`` from ``pred_date``
+    on are ignored, as rescaled prices would give them away. Volumes become fractional.
+    """
+    known = corporate_actions(jumps.where(f"trade_date < {day(pred_date)}"))
+    return snapshot(rescale(bars, known), pred_date)
+
+
+def adjust_bars(bars: DataFrame, actions: DataFrame) -> DataFrame:
+    """The bars in terms of the newest shares, with the ``close_ret`` and ``drawdown`` of those prices.
+
+    The drawdown is the fall below the highest close of the 365 days through the bar.
+    """
+    scaled = rescale(bars, actions)
     return project(
         with_lookback_totals(scaled, after_close=True, keep=("open", "high", "low", "market", "factor")),
         *BAR_KEY,

@@ -3,7 +3,7 @@
 Each lookback is spelt out as lists of its closes and volumes, newest first.
 """
 
-from barlab.queries.loading_sql import BUILD_STORE, UPSERT_BARS
+from barlab.queries.loading_sql import BUILD_STORE, TRIAGED_JUMPS, UPSERT_BARS, adjusted
 from barlab.queries.series_sql import LENGTHS, SERIES
 
 SYMBOL_HASH = "('0x' || left(md5('42:' || symbol), 8))::BIGINT"
@@ -75,6 +75,10 @@ LOOKBACK = lookbacks(_STORED, _PREDICTION_DATE)
 
 FEATURE_SNAPSHOT = _features(LOOKBACK, "symbol")
 
+_EARLIER_JUMPS = f"FROM ({TRIAGED_JUMPS}) WHERE trade_date < ({_PREDICTION_DATE})"
+
+ADJUSTED_FEATURE_SNAPSHOT = _features(lookbacks(adjusted(_STORED, _EARLIER_JUMPS), _PREDICTION_DATE), "symbol")
+
 NEXT_SESSION_SNAPSHOT = _features(lookbacks(_STORED, "SELECT DATE '2025-12-02'"), "symbol, last_date")
 
 SNAPSHOT_FROM_RAW = _features(lookbacks(BUILD_STORE, "SELECT DATE '2025-12-04'"), "symbol, last_date")

@@ -170,28 +170,33 @@ RESTORE_REJECTED_BARS = f"""
     FROM (SELECT symbol, trade_date, reason FROM audit_log UNION {REJECTED_KEYS})
     LEFT JOIN bars USING (symbol, trade_date)"""
 
-SPLIT_ADJUSTED_BARS = f"""
-    WITH findings AS (
-        SELECT *, (close / adj_close) / (previous_close / previous_adj_close) AS ratio
-        FROM ({TRIAGED_JUMPS})
-        WHERE kind = 'corporate_action' AND previous_date < trade_date AND isfinite(ratio) AND ratio > 0
-    ), actions AS (
-        SELECT symbol, trade_date, first(ratio ORDER BY download_id DESC, row_no DESC) AS ratio
-        FROM findings f
-        WHERE NOT EXISTS (
-            FROM findings earlier JOIN findings later USING (symbol)
-            WHERE symbol = f.symbol AND earlier.trade_date < f.trade_date
-              AND later.trade_date >= f.trade_date AND later.previous_date < earlier.trade_date)
-        GROUP BY symbol, trade_date
-    ), factors AS (
-        SELECT *, coalesce((SELECT product(ratio) FROM actions a
-                            WHERE a.symbol = b.symbol AND a.trade_date > b.trade_date), 1) AS factor
-        FROM ({REFRESH_STORE}) b
-    ), adjusted AS (
+
+def adjusted(bars: str, jumps: str) -> str:
+    """``bars`` rescaled across the corporate actions among the triaged ``jumps``."""
+    return f"""
+        WITH findings AS (
+            SELECT *, (close / adj_close) / (previous_close / previous_adj_close) AS ratio
+            FROM ({jumps})
+            WHERE kind = 'corporate_action' AND previous_date < trade_date AND isfinite(ratio) AND ratio > 0
+        ), actions AS (
+            SELECT symbol, trade_date, first(ratio ORDER BY download_id DESC, row_no DESC) AS ratio
+            FROM findings f
+            WHERE NOT EXISTS (
+                FROM findings earlier JOIN findings later USING (symbol)
+                WHERE symbol = f.symbol AND earlier.trade_date < f.trade_date
+                  AND later.trade_date >= f.trade_date AND later.previous_date < earlier.trade_date)
+            GROUP BY symbol, trade_date
+        ), factors AS (
+            SELECT *, coalesce((SELECT product(ratio) FROM actions a
+                                WHERE a.symbol = b.symbol AND a.trade_date > b.trade_date), 1) AS factor
+            FROM ({bars}) b
+        )
         SELECT symbol, trade_date, open * factor AS open, high * factor AS high, low * factor AS low,
                close * factor AS close, volume / factor AS volume, market, factor
-        FROM factors
-    )
+        FROM factors"""
+
+
+SPLIT_ADJUSTED_BARS = f"""
     SELECT *, close / lag(close) OVER w - 1 AS close_ret,
            1 - close / max(close) OVER (w RANGE INTERVAL 364 DAYS PRECEDING) AS drawdown
-    FROM adjusted WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)"""
+    FROM ({adjusted(REFRESH_STORE, TRIAGED_JUMPS)}) WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from barlab.operators.adjustments import corporate_actions
+from barlab.operators.adjustments import adjusted_snapshot, corporate_actions
 from barlab.operators.validation import triage_jumps
 from barlab.plans import corrections, load
 from barlab.sources.store import Store
@@ -27,6 +27,15 @@ def test_a_split_is_neither_a_return_nor_a_drawdown(spark, tmp_path):
     ]
 
 
+def test_features_are_adjusted_for_earlier_splits_only(spark):
+    bars = bars_frame(spark, [bar(1, 100), bar(2, 100), bar(3, 25, volume=400), bar(4, 5, volume=2000)])
+    coming = download(2, bar(3, 25), bar(4, 5), adj_close=5)
+    jumps = triage_jumps(raw_frame(spark, split(1, 2, 3) + coming), TODAY)
+    features = ("close", "close_ret", "drawdown", "volume", "rel_volume")
+    assert values(adjusted_snapshot(bars, jumps, day(4)), *features) == [(25, 0, 0, 400, 1)]
+    assert values(adjusted_snapshot(bars, jumps, day(5)), *features) == [(5, 0, 0, 2000, 1)]
+
+
 def test_findings_that_share_a_day_through_others_are_one_action(spark):
     chained = split(1, 2, 3, close=10) + split(2, 2, 3, close=20) + split(3, 4, 5) + split(4, 1, 6)
     adjoining, same_day = split(5, 6, 7, close=40), split(6, 9, 9)
