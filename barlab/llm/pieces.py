@@ -3,6 +3,7 @@
 import os
 import string
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -76,19 +77,34 @@ class PieceEncoder:
         self.row_in_slot[slots[missing]] = rows[missing]
         return self.known_ids.take(rows)
 
+    @cached_property
+    def _word_ends(self) -> tuple[str, int, np.ndarray]:
+        """The marker to put after each word, its number of ids, and for each id whether it ends a word.
+
+        A vocabulary that spells the ends of words needs no marker.
+        """
+        vocabulary = self.tokenizer.get_vocab()
+        is_end = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(self.tokenizer.model, "end_of_word_suffix", None):
+            is_end[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+            return "", 0, is_end
+        (marker_ids,) = self._library([_MARKER])
+        is_end[marker_ids[-1:]] = True
+        return _MARKER, len(marker_ids), is_end
+
     def _encode_joined(self, words: pa.Array) -> Iterator[pa.ListArray]:
-        """Many words as one text, which halves their cost. A marker's ids show where each one ends."""
-        (marker,) = self._library([_MARKER])
+        """Many words as one text, which more than halves their cost."""
+        marker, marker_length, is_end = self._word_ends
         for start in range(0, len(words), _WORDS_PER_TEXT):
             some = words.slice(start, _WORDS_PER_TEXT)
-            (ids,) = self._library([_MARKER.join([*some.to_numpy(zero_copy_only=False), ""])])
+            (ids,) = self._library([marker.join([*some.to_numpy(zero_copy_only=False), ""])])
             ids = np.array(ids, np.int32)
-            ends = np.flatnonzero(ids == (marker[-1] if marker else -1)) + 1
+            ends = np.flatnonzero(is_end[ids]) + 1
             if len(ends) != len(some):
                 yield from self._encode_apart(some)
                 continue
-            of_markers = (ends[:, None] - np.arange(1, len(marker) + 1)).ravel()
-            bounds = np.append(0, ends) - len(marker) * np.arange(len(some) + 1)
+            of_markers = (ends[:, None] - np.arange(1, marker_length + 1)).ravel()
+            bounds = np.append(0, ends) - marker_length * np.arange(len(some) + 1)
             yield cut_values(np.delete(ids, of_markers), bounds)
 
     def _encode_apart(self, pieces: pa.Array) -> Iterator[pa.ListArray]:
