@@ -22,8 +22,8 @@ _MESSAGE_ORDER = ("conv_id", "no_turn", "turn", "role", "text_hash")
 _QUOTE_MARKS = string(r"^[ \t]*>[> \t]*")
 _CODE_FENCE = string(r"\n(?=```)")
 _ATTRIBUTION = string(r"(?i)(wrote|writes|said|schrieb[^:]{0,80}|a écrit|escribió) ?:\s*$")
-_SENTENCE_BREAK = string(r"[.!?]\s|\n\n")
-_NOT_WORDS = string(r"[^\p{L}\p{N}]+")
+_SENTENCE_END = string(r"[.!?\n](?:(?<!\n)(?=\s)|(?=\n))")
+_NOT_WORDS = string(r"[^\p{L}\p{N}\r\n]+")
 
 
 def thread_messages(messages: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def _parse(messages: DataFrame) -> DataFrame:
 
 def _blocks() -> str:
     """``text`` as its runs of lines at one quote ``level``, each with its ``body`` free of marks."""
-    marks = f"IF(number % 2 = 0, regexp_extract(line, {_QUOTE_MARKS}, 0), '')"
+    marks = f"IF(number % 2 = 0 AND contains(line, '>'), regexp_extract(line, {_QUOTE_MARKS}, 0), '')"
     level = "length(marks) - length(replace(marks, '>', ''))"
     line = let(record(level=level, body="substring(line, length(marks) + 1)"), marks=marks)
     # Every second section lies within a code fence.
@@ -103,10 +103,14 @@ def _blocks() -> str:
 
 def _passages(blocks: str) -> str:
     """The distinct sentences and lines of ``blocks``, each as its level and its normalized hash and length."""
-    cut = rf"array_union(split(block.body, {_SENTENCE_BREAK}), split(block.body, '\n'))"
-    normalized = f"array_remove(transform({cut}, passage -> lower(regexp_replace(passage, {_NOT_WORDS}, ''))), '')"
+    # A body has no carriage returns, so they can mark its sentence ends while it is normalized as a whole.
+    marked = rf"replace(regexp_replace(block.body, {_SENTENCE_END}, '\r'), ' ', '')"
+    cut = let(
+        r"array_union(split(replace(bare, '\n', ''), '\r'), split(replace(bare, '\r', ''), '\n'))",
+        bare=f"upper(regexp_replace({marked}, {_NOT_WORDS}, ''))",
+    )
     described = record(level="block.level", passage_hash="xxhash64(passage)", n_chars="length(passage)")
-    return f"flatten(transform({blocks}, block -> transform(array_distinct({normalized}), passage -> {described})))"
+    return f"flatten(transform({blocks}, block -> transform(array_remove({cut}, ''), passage -> {described})))"
 
 
 def _quotations(parsed: DataFrame) -> DataFrame:
