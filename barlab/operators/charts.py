@@ -25,8 +25,17 @@ def chart_series(
     if symbol is not None:
         bars = bars.where(F.col("symbol") == symbol)
     ladder = with_moving_averages(date_range(bars, date.min, end))
-    charted = ladder.where(f"datediff({day(end)}, trade_date) <= {duration_days:d}")
-    return charted.unpivot(list(BAR_KEY), list(SERIES), "series", "value")
+    return in_long_form(ladder.where(is_charted(end, duration_days)))
+
+
+def is_charted(end: date, duration_days: int) -> str:
+    """A condition that a bar lies in a chart's period."""
+    return f"datediff({day(end)}, trade_date) BETWEEN 0 AND {duration_days:d}"
+
+
+def in_long_form(ladder: DataFrame) -> DataFrame:
+    """A row of ``series`` and ``value`` for the close and for each average of every bar."""
+    return ladder.unpivot(list(BAR_KEY), list(SERIES), "series", "value")
 
 
 def answer_requests(

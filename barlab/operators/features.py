@@ -59,8 +59,13 @@ def eligibility(bars: DataFrame, pred_date: date) -> DataFrame:
 def latest_returns(bars: DataFrame) -> DataFrame:
     """Each symbol's last two one-bar changes of the close and its averages, with no lookback."""
     needed = latest_bars(bars, take=max(MA_WINDOWS) + max(BARS_BACK))
+    return last_changes(summarize_ranked(needed, ["symbol"]))
+
+
+def last_changes(summaries: DataFrame) -> DataFrame:
+    """Those changes, from each symbol's ``n_bars``, ``last_date`` and series at its last three bars."""
     return project(
-        summarize_ranked(needed, ["symbol"]).where("n_bars >= 2"),
+        summaries.where("n_bars >= 2"),
         "symbol",
         trade_date="last_date",
         close="close",

@@ -70,6 +70,11 @@ def history_lengths(bars: DataFrame) -> DataFrame:
     spans = summarize(
         bars, ["symbol"], n_bars="count(*)", first_date="min(trade_date)", last_date="max(trade_date)"
     )
+    return compare_spans(spans)
+
+
+def compare_spans(spans: DataFrame) -> DataFrame:
+    """Hold each symbol's ``n_bars`` and ``last_date`` against the greatest of all symbols."""
     overall = summarize(spans, [], overall="struct(max(n_bars) AS most, max(last_date) AS newest)")
     return project(
         spans.withColumn("overall", overall.scalar()),

@@ -12,11 +12,9 @@ from barlab.functions.indicators import FEATURES
 from barlab.models import forecasts
 from barlab.models.forecasts import CLOSE_MODEL, RETURN_MODEL
 from barlab.models.linear import LinearModel, coefficient_table
-from barlab.operators.charts import chart_series
-from barlab.operators.features import latest_returns
-from barlab.operators.history import history_lengths
 from barlab.operators.labels import labelled_set
-from barlab.runtime import checkpoint, concurrently
+from barlab.operators.overview import Overview
+from barlab.runtime import cached, checkpoint, concurrently
 from barlab.sources.outputs import publish
 
 CHARTED_DAYS = 365
@@ -62,11 +60,13 @@ def run_analysis(bars: DataFrame, output: str, pred_date: date, chart_end: date)
         return dict(zip(tables, concurrently(spark, *writes)))
 
     def describe() -> dict[str, DataFrame]:
-        return write(
-            ma_chart_series=chart_series(bars, chart_end, CHARTED_DAYS),
-            latest_returns=latest_returns(bars),
-            longest_history=history_lengths(bars),
-        )
+        overview = Overview.of(bars, chart_end, CHARTED_DAYS)
+        with cached(overview.rows):
+            return write(
+                ma_chart_series=overview.chart_series(),
+                latest_returns=overview.latest_returns(),
+                longest_history=overview.history_lengths(),
+            )
 
     def model() -> dict[str, DataFrame]:
         study = HoldOutStudy.run(bars, pred_date)
