@@ -2,19 +2,26 @@
 
 Quoted passages are hashed and joined to the messages that first said them. That shows what each message
 answers, so a conversation can be put in reply order and the quotes left out. Only built-in Spark
-functions are used, and no conversation has to fit in one task. Texts are parsed once, where they are
-read. Linking and ordering move only hashes and numbers, so quoted text is never shuffled.
+functions are used. Texts are parsed once, where they are read, so quoted text is never shuffled.
+
+An ordinary conversation takes one shuffle, see ``short_threads``. A long one gives the same result by
+joins of hashes and numbers, which spread it over any number of tasks.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barlab.functions.formulas import derive, project, summarize
+from barlab.llm import short_threads
 from barlab.llm.columns import TEXT, indices, let, record, string
 from barlab.llm.reply_order import depth_first
-from barlab.llm.tables import materialize, numbered
+from barlab.llm.tables import broadcast_if_few, materialize, numbered
 from barlab.operators.joins import look_up
 
 MESSAGES_PER_PART = 256
+MAX_MESSAGES_IN_ONE_TASK = 256
 MESSAGE_START, MESSAGE_END = "<|im_start|>", "<|im_end|>"
 
 _MESSAGE_ORDER = ("conv_id", "no_turn", "turn", "role", "text_hash")
@@ -26,7 +33,7 @@ _SENTENCE_END = string(r"[.!?\n](?:(?<!\n)(?=\s)|(?=\n))")
 _NOT_WORDS = string(r"[^\p{L}\p{N}\r\n]+")
 
 
-def thread_messages(messages: DataFrame) -> DataFrame:
+def thread_messages(messages: DataFrame, max_task_messages: int = MAX_MESSAGES_IN_ONE_TASK) -> DataFrame:
     """Link and order ``messages`` (``conv_id``, ``turn``, ``role``, ``text``), and remove their quotes.
 
     A line's quote *level* is the number of ``>`` before it, outside fenced code. Adds to those columns:
@@ -39,14 +46,17 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     ``text`` loses its quoted lines, linked or not, and lines such as "Kim wrote:" before them. A null
     text becomes empty. Rows equal in all four columns count once, and other columns are ignored. Null
     ``conv_id`` is one conversation. Null turns come last, and equal turns go by role and a text hash.
+    Conversations of over ``max_task_messages`` rows are spread over tasks, which does not affect the result.
     """
-    parsed = materialize(_parse(messages), "messages")
-    distinct = summarize(parsed, _MESSAGE_ORDER, row_id="min(row_id)")
-    rows = numbered(distinct, "message", *_MESSAGE_ORDER)
-    quotations = _quotations(parsed.join(rows.select("row_id", "message"), "row_id"))
-    tree = materialize(_reply_tree(rows, quotations), "replies")
-    placed = parsed.join(tree.join(depth_first(tree), "message"), "row_id")
-    return placed.select("conv_id", "turn", "role", "text", "quotes", "reply_to", "position", "depth")
+    return reduce(DataFrame.union, _threads_by_length(messages, max_task_messages))
+
+
+def transcripts(
+    messages: DataFrame, messages_per_part: int = MESSAGES_PER_PART, max_task_messages: int = MAX_MESSAGES_IN_ONE_TASK
+) -> DataFrame:
+    """``format_conversations`` of ``thread_messages``, without a second shuffle of ordinary conversations."""
+    threads = _threads_by_length(messages, max_task_messages)
+    return reduce(DataFrame.union, (format_conversations(threaded, messages_per_part) for threaded in threads))
 
 
 def format_conversations(threaded: DataFrame, messages_per_part: int = MESSAGES_PER_PART) -> DataFrame:
@@ -69,6 +79,31 @@ def format_conversations(threaded: DataFrame, messages_per_part: int = MESSAGES_
     return project(parts, "conv_id", "part", "n_messages", "n_quoting", **listed)
 
 
+def _threads_by_length(messages: DataFrame, max_task_messages: int) -> list[DataFrame]:
+    """The threaded messages of the ordinary conversations and, if there are any, of the long ones."""
+    rows = messages.select("conv_id", "turn", "role", "text")
+    sizes = rows.groupBy("conv_id").count().where(f"count > {max_task_messages:d}")
+    long_ids = materialize(project(sizes, long_id="conv_id"), "long-conversations")
+    if not (n_long := long_ids.count()):
+        return [_thread_short(rows)]
+    long_ids, is_long = broadcast_if_few(long_ids, n_long), F.expr("conv_id <=> long_id")
+    return [_thread_short(rows.join(long_ids, is_long, "anti")), _thread_long(rows.join(long_ids, is_long, "semi"))]
+
+
+def _thread_short(messages: DataFrame) -> DataFrame:
+    return short_threads.link_and_order(_parse(messages), _MESSAGE_ORDER[1:])
+
+
+def _thread_long(messages: DataFrame) -> DataFrame:
+    parsed = materialize(derive(_parse(messages), row_id="monotonically_increasing_id()"), "messages")
+    distinct = summarize(parsed, _MESSAGE_ORDER, row_id="min(row_id)")
+    rows = numbered(distinct, "message", *_MESSAGE_ORDER)
+    quotations = _quotations(parsed.join(rows.select("row_id", "message"), "row_id"))
+    tree = materialize(_reply_tree(rows, quotations), "replies")
+    placed = parsed.join(tree.join(depth_first(tree), "message"), "row_id")
+    return placed.select("conv_id", "turn", "role", "text", "quotes", "reply_to", "position", "depth")
+
+
 def _parse(messages: DataFrame) -> DataFrame:
     """Each row's own ``text``, and the hashed passages that it has ``said`` and ``quoted``."""
     texts = project(messages, "conv_id", "turn", "role", text=TEXT)
@@ -76,7 +111,6 @@ def _parse(messages: DataFrame) -> DataFrame:
     return project(
         derive(texts, no_turn="turn IS NULL", text_hash="xxhash64(text)", blocks=_blocks()),
         *_MESSAGE_ORDER,
-        row_id="monotonically_increasing_id()",
         text=rf"btrim(array_join({own}.body, '\n'), '\n')",
         said=f"{_passages(own)}.passage_hash",
         quoted=_passages(others),

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from barlab.llm.quotations import format_conversations, thread_messages
+from barlab.llm.quotations import format_conversations, thread_messages, transcripts
 from barlab.llm.reply_order import depth_first
 from tests.llm.support import collect_all, documents, with_extras
 
@@ -36,15 +36,33 @@ def random_tree() -> list[tuple]:
     return [(0, None), *enumerate(parents, 1), (30, None)]
 
 
+def random_threads() -> list[tuple]:
+    """Conversations that say and quote the same few sentences again and again, so that links tie."""
+    chance = random.Random(5)
+
+    def lines(marks: list[str]) -> list[str]:
+        return [f"{chance.choice(marks)}Point {chance.randrange(25)}." for _ in range(chance.randrange(5))]
+
+    return [
+        (conversation, turn // 2, chance.choice(["user", None]), "\n".join(lines(["> ", "> > "]) + lines([""])))
+        for conversation in range(10, 40)
+        for turn in range(chance.randint(1, 16))
+    ]
+
+
 @pytest.fixture(scope="module")
-def threaded(spark):
-    return thread_messages(with_extras(documents(spark, THREAD + ODD_ROWS, MESSAGES), "line", "message", "depth"))
+def messages(spark):
+    rows = documents(spark, THREAD + ODD_ROWS + random_threads(), MESSAGES)
+    return with_extras(rows, "line", "message", "depth", "long_id", "count")
 
 
 @pytest.fixture(scope="module")
-def results(spark, threaded):
+def results(spark, messages):
+    threaded = thread_messages(messages)
     return collect_all(
         threaded=lambda: threaded.sort("conv_id", "position"),
+        all_spread=lambda: thread_messages(messages, max_task_messages=0).sort("conv_id", "position"),
+        some_spread=lambda: transcripts(messages, 4, max_task_messages=6).sort("conv_id", "part"),
         formatted=lambda: format_conversations(threaded, 4).sort("conv_id", "part"),
         empty=lambda: format_conversations(thread_messages(documents(spark, [], MESSAGES))),
         tree=lambda: depth_first(documents(spark, random_tree(), "message long, parent long")),
@@ -86,6 +104,25 @@ def test_a_long_conversation_continues_in_parts(results):
     )
 
 
+def test_spreading_conversations_over_tasks_changes_nothing(results):
+    assert sum(len(row.quotes) > 1 for row in results["threaded"]) > 20
+    assert results["all_spread"] == results["threaded"]
+    assert results["some_spread"] == results["formatted"]
+
+
+def test_ordinary_conversations_take_one_shuffle(spark, messages, tmp_path):
+    messages.write.parquet(str(tmp_path / "messages"))
+    plan = transcripts(spark.read.parquet(str(tmp_path / "messages")))._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("Exchange") == 1
+
+
+def test_a_quote_of_very_many_passages_is_linked(spark):
+    said = [f"Remark number {number}." for number in range(40_000)]
+    rows = [(1, 0, "user", "\n".join(said)), (1, 1, "user", "Aside."), (1, 2, "user", "> " + "\n> ".join(said))]
+    threaded = thread_messages(documents(spark, rows, MESSAGES)).select("turn", "reply_to", "quotes").sort("turn")
+    assert list(map(tuple, threaded.collect())) == [(0, None, []), (1, 0, []), (2, 0, [(1, 0)])]
+
+
 def test_the_order_is_that_of_a_recursive_walk(results):
     def walk(message, depth):
         yield message, depth
