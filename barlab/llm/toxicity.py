@@ -32,6 +32,8 @@ _STEM_LENGTHS = range(4, 13)
 _MIN_SUPPORT = 3
 _MIN_PRECISION = 0.6
 _SHORTLIST = 5_000
+# One suspect word can be chance, so it takes this many to explain a toxic label.
+_WORDS_TO_EXPLAIN = 2
 
 _WORD = re.compile(r"[^\W_]+(?:['’][^\W_]+)?")
 _TOKEN = re.compile(_WORD.pattern + r'|[.!?,;:\n"“”„«»]')
@@ -150,45 +152,58 @@ def _choose_stems(sample: DataFrame, shortlist: set[str]) -> dict[str, float]:
     """A greedy cover of the toxic documents that the lexicon does not explain.
 
     Near copies of one toxic text share many rare words that are not insults. A cover passes over them,
-    as the real insults in that text explain more documents and are chosen first.
+    as the real insults in that text explain more and are chosen first. Stems are ranked by the words that
+    they cover, not the documents, so that a root wins over its commonest derivative.
     """
     listed = {f"{word} ": symbol for word, symbol in LEXICON.items() if symbol in (Symbol.INSULT, Symbol.SLIGHT)}
-    toxic_with, clean_with = _occurrences(sample, shortlist | listed.keys())
+    in_toxic, in_clean = _occurrences(sample, shortlist | listed.keys())
+    known: Counter = Counter()
 
     def confidence(stem: str) -> float:
-        return len(toxic_with[stem]) / (len(toxic_with[stem]) + clean_with[stem] + 1)
+        return in_toxic[stem].total() / (in_toxic[stem].total() + in_clean[stem].total() + 1)
 
-    def gain(stem: str) -> int:
-        return len(toxic_with[stem] - explained) - clean_with[stem]
+    def unexplained(stem: str) -> list[int]:
+        return [n_words for number, n_words in in_toxic[stem].items() if known[number] < _WORDS_TO_EXPLAIN]
+
+    def is_supported(stem: str) -> bool:
+        return len(unexplained(stem)) - len(in_clean[stem]) >= _MIN_SUPPORT
+
+    def merit(stem: str) -> tuple:
+        return sum(unexplained(stem)) - in_clean[stem].total(), len(in_toxic[stem]), len(stem), stem
 
-    explained: set[int] = set()
     # Slights are few and suspect beforehand, so they need not explain anything new.
-    chosen = [stem for stem, symbol in listed.items() if symbol == Symbol.SLIGHT and gain(stem) >= _MIN_SUPPORT]
-    insults = [stem for stem, symbol in listed.items() if symbol == Symbol.INSULT]
-    explained.update(*(toxic_with[stem] for stem in insults + chosen))
-    while shortlist := {stem for stem in shortlist if gain(stem) >= _MIN_SUPPORT}:
-        chosen.append(max(shortlist, key=lambda stem: (gain(stem), len(toxic_with[stem]), len(stem), stem)))
-        explained |= toxic_with[chosen[-1]]
+    chosen = [stem for stem, symbol in listed.items() if symbol == Symbol.SLIGHT and is_supported(stem)]
+    for stem in chosen + [stem for stem, symbol in listed.items() if symbol == Symbol.INSULT]:
+        known.update(in_toxic[stem])
+    candidates = shortlist - listed.keys()
+    while candidates := set(filter(is_supported, candidates)):
+        chosen.append(best := max(candidates, key=merit))
+        known.update(in_toxic[best])
+        candidates = {stem for stem in candidates if not stem.startswith(best) and not best.startswith(stem)}
     return {stem: confidence(stem) for stem in chosen}
 
 
-def _occurrences(sample: DataFrame, stems: set[str]) -> tuple[dict[str, set[int]], Counter]:
-    """For each stem, which toxic documents have it, and how many clean ones."""
+def _occurrences(sample: DataFrame, stems: set[str]) -> tuple[dict[str, Counter], dict[str, Counter]]:
+    """For each stem, its number of words in each toxic document, and in each clean one.
 
-    def present(texts: pa.Array) -> list[list[str]]:
-        in_word = cache(lambda word: tuple(stems.intersection(_stems_of(word))))
-        words = (set(_WORD.findall(text.lower())) for text in texts.to_pylist())
-        return [list(set().union(*map(in_word, each))) for each in words]
+    A word counts at most ``_WORDS_TO_EXPLAIN`` times in a text, so that repetitive junk carries no weight.
+    """
 
-    found = sample.select("toxic", over_batches(sample.sparkSession, present, "array<string>", "text"))
-    toxic_with, clean_with = defaultdict(set), Counter()
+    def counted(texts: pa.Array) -> list[list[tuple[str, int]]]:
+        in_word = cache(lambda word: tuple(stems.intersection(_stems_of(word))))
+        totals = [Counter() for _ in texts]
+        for total, text in zip(totals, texts.to_pylist()):
+            for word, count in Counter(_WORD.findall(text.lower())).items():
+                for stem in in_word(word):
+                    total[stem] += min(count, _WORDS_TO_EXPLAIN)
+        return [list(total.items()) for total in totals]
+
+    found = sample.select("toxic", over_batches(sample.sparkSession, counted, "map<string, int>", "text"))
+    in_toxic, in_clean = defaultdict(Counter), defaultdict(Counter)
     for number, (toxic, in_text) in enumerate(found.collect()):
-        for stem in in_text:
-            if toxic:
-                toxic_with[stem].add(number)
-            else:
-                clean_with[stem] += 1
-    return toxic_with, clean_with
+        for stem, n_words in in_text.items():
+            (in_toxic if toxic else in_clean)[stem][number] = n_words
+    return in_toxic, in_clean
 
 
 def _fit_curve(features: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:

@@ -50,6 +50,19 @@ def test_stems_are_learned_but_not_the_words_of_copied_texts(spark):
     assert [row.predicted for row in toxicity.score(unseen, model).collect()] == [1, 0]
 
 
+def test_a_root_is_learned_although_one_of_its_words_is_harmless(spark):
+    clean = [[*prose(seed, 60), *["snorkel"] * (seed < 6)] for seed in range(150)]
+    endings = ("al", "ful", "ish", "oid", "ster", "y")
+    toxic = [[*prose(1000 + at, 30), "snorkwit", *(f"snork{end}" for end in endings[at % 3 :: 3])] for at in range(18)]
+    docs = documents(spark, enumerate(map(" ".join, clean + toxic)))
+    labels = documents(spark, enumerate([0] * len(clean) + [1] * len(toxic)), LABELS)
+    model = toxicity.train(docs, labels)
+    assert list(model.stems) == ["snork"]
+    unseen = [[*prose(2000, 30), "snorkhead", "snorkbag", "snorkface"], [*prose(2001, 60), "snorkel"]]
+    scored = toxicity.score(documents(spark, enumerate(map(" ".join, unseen))), model)
+    assert [row.predicted for row in scored.collect()] == [1, 0]
+
+
 def test_accuracy_on_held_out_labels(spark):
     folder = tables_folder("sf0.1")
     scored = queries.toxicity_scores(spark, folder).where("held_out")
