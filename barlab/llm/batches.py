@@ -1,5 +1,6 @@
 """Running NumPy code over Arrow batches, on executors that need not have this package."""
 
+import ctypes
 import pickle
 import sys
 from collections.abc import Callable
@@ -36,12 +37,20 @@ def over_batches(spark: SparkSession, function: Callable, returns: str, *columns
 
     def apply(*arrays: pa.Array) -> pa.Array:
         result = function(*arrays)
+        _release_freed_memory()
         return result.cast(arrow_type) if isinstance(result, pa.Array) else pa.array(result, arrow_type)
 
     # Marked so only to keep the optimizer from copying the call into each filter on its result.
     return F.arrow_udf(apply, spark_type).asNondeterministic()(*columns)
 
 
+def _release_freed_memory() -> None:
+    """Workers outlive their tasks, and their allocators would keep each job's peak beside the next one's."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(ctypes.pythonapi, "malloc_trim"):
+        ctypes.pythonapi.malloc_trim(0)
+
+
 class Deferred:
     """Within a shared value, a call that each worker makes as it receives the value."""
 

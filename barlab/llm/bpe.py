@@ -20,6 +20,8 @@ from barlab.llm.pieces import PieceEncoder
 
 # The GPT-2 pattern. Each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Encoding tends to come last in a job, when the executor's heap has grown and leaves its workers least room.
+WORD_MEMORY_BYTES = 16 * 2**20
 
 
 def _byte_table() -> dict[int, int]:
@@ -79,7 +81,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, offsets: bool = True, decode
     There are no special tokens. A null or empty text has empty arrays, and invalid UTF-8 is read as
     U+FFFD. Rows are encoded one by one; input columns of these names are replaced.
     """
-    shared = share(docs.sparkSession, (PieceEncoder(Deferred(vocabulary.tokenizer)), Deferred(vocabulary.token_bytes)))
+    by_piece = PieceEncoder(Deferred(vocabulary.tokenizer), memory_bytes=WORD_MEMORY_BYTES)
+    shared = share(docs.sparkSession, (by_piece, Deferred(vocabulary.token_bytes)))
     names = ["token_ids", "token_starts", "token_ends"] if offsets else ["token_ids"]
     fields = dict.fromkeys(names, "array<int>") | ({"decoded_bytes": "binary"} if decoded else {})
 

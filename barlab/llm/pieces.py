@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from barlab.llm.batches import cut_bytes, cut_values, flat_bytes
 
 MEMORY_BYTES = 64 * 2**20
-_SLOTS = 2**22
+_BYTES_PER_SLOT = 16
 _WORDS_PER_TEXT = 256
 _MARKER = " 0"
 _IDS = pa.list_(pa.int32())
@@ -38,11 +38,11 @@ class PieceEncoder:
     Texts are cut into pieces before the last space or line break ahead of a word, and between a
     letter and a following punctuation mark. The tokenizer must not join or look across such cuts,
     which holds for those that split by the GPT-2 or CLIP patterns; pass ``by_word=False`` for others.
-    Up to ``MEMORY_BYTES`` of pieces and their ids are remembered from batch to batch.
+    Up to ``memory_bytes`` of pieces and their ids are remembered from batch to batch, which only saves time.
     """
 
-    def __init__(self, tokenizer: Tokenizer, by_word: bool = True):
-        self.tokenizer, self.by_word = tokenizer, by_word
+    def __init__(self, tokenizer: Tokenizer, by_word: bool = True, memory_bytes: int = MEMORY_BYTES):
+        self.tokenizer, self.by_word, self.memory_bytes = tokenizer, by_word, memory_bytes
         self.known_pieces = self.known_ids = self.row_in_slot = None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -60,11 +60,11 @@ class PieceEncoder:
         return cut_values(ids.values, ids.offsets.to_numpy()[np.searchsorted(starts, bounds)])
 
     def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
-        if self.row_in_slot is None or self.known_pieces.nbytes + self.known_ids.nbytes > MEMORY_BYTES:
+        if self.row_in_slot is None or self.known_pieces.nbytes + self.known_ids.nbytes > self.memory_bytes:
             # Free slots point to the empty piece, which no text has.
             self.known_pieces, self.known_ids = pa.array([b""], pieces.type), pa.array([[]], _IDS)
-            self.row_in_slot = np.zeros(_SLOTS, np.int32)
-        slots = np.fromiter(map(hash, pieces.to_numpy(zero_copy_only=False)), np.int64) & (_SLOTS - 1)
+            self.row_in_slot = np.zeros(self.memory_bytes // _BYTES_PER_SLOT + 1, np.int32)
+        slots = np.fromiter(map(hash, pieces.to_numpy(zero_copy_only=False)), np.int64) % len(self.row_in_slot)
         rows = self.row_in_slot[slots]
         missing = pc.indices_nonzero(pc.not_equal(self.known_pieces.take(rows), pieces)).to_numpy()
         unknown = pieces.take(missing).cast(pa.large_string())

@@ -61,12 +61,11 @@ def test_encoding_by_pieces_changes_no_id(encoders, by_tiktoken, word_tokenizer,
 
 
 def test_a_full_memory_and_shared_slots_change_no_id(word_tokenizer, monkeypatch):
-    monkeypatch.setattr(pieces, "MEMORY_BYTES", 10_000)
-    monkeypatch.setattr(pieces, "_SLOTS", 16)
-    encoder = PieceEncoder(word_tokenizer)
+    monkeypatch.setattr(pieces, "_BYTES_PER_SLOT", 650)
+    encoder = PieceEncoder(word_tokenizer, memory_bytes=10_000)
     for text in (" ".join(prose(seed % 3, 200)) for seed in range(8)):
         assert encoder.encode(pa.array([text])).to_pylist() == [word_tokenizer.encode(text).ids]
-    assert len(encoder.known_pieces) < 500
+    assert len(encoder.known_pieces) < 500 and len(encoder.row_in_slot) == 16
 
 
 def test_ids_offsets_and_the_round_trip(spark, vocabulary, by_tiktoken):
