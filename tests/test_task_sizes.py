@@ -111,3 +111,8 @@ def test_rows_of_unknown_size_get_the_sessions_partitions(spark, outgrown):
 def test_the_robust_models_history_is_sorted_in_parts_that_fit_a_task(outgrown, written):
     outgrown.run("robust_return_model")
     assert of_prices(written[0]) == [16]
+
+
+def test_the_feature_history_is_sorted_in_parts_that_fit_a_task(outgrown, written):
+    outgrown.run("feature_history")
+    assert of_prices(written[0]) == [16]
