@@ -116,3 +116,7 @@ def test_the_robust_models_history_is_sorted_in_parts_that_fit_a_task(outgrown,
 def test_the_feature_history_is_sorted_in_parts_that_fit_a_task(outgrown, written):
     outgrown.run("feature_history")
     assert of_prices(written[0]) == [16]
+
+
+def test_the_tasks_of_the_models_per_symbol_follow_the_input(outgrown, configure):
+    assert_tasks_follow_the_input(outgrown, configure, "per_symbol_models")
