@@ -8,8 +8,8 @@ from barlab.functions.formulas import day, derive, project, summarize
 from barlab.functions.indicators import relative_change
 from barlab.functions.prices import PRICES
 from barlab.operators.features import snapshot
-from barlab.operators.history import NEWEST_FIRST, OLDEST_FIRST
-from barlab.operators.rolling import with_lookback_totals
+from barlab.operators.history import NEWEST_FIRST
+from barlab.operators.rolling import IN_TOTALS_ORDER, lookback_tasks, with_lookback_totals
 from barlab.sources.schemas import BAR_KEY
 
 
@@ -60,14 +60,16 @@ def adjust_bars(bars: DataFrame, actions: DataFrame) -> DataFrame:
 
     The drawdown is the fall below the highest close of the 365 days through the bar.
     """
-    scaled = rescale(bars, actions)
+    n_tasks = lookback_tasks(bars)
+    scaled = rescale(bars.repartition(n_tasks, "symbol"), actions.repartition(n_tasks, "symbol"))
+    others = ("open", "high", "low", "market", "factor")
     return project(
-        with_lookback_totals(scaled, after_close=True, keep=("open", "high", "low", "market", "factor")),
+        with_lookback_totals(scaled, after_close=True, keep=others, n_tasks=n_tasks),
         *BAR_KEY,
         *PRICES,
         "volume",
         "market",
         "factor",
-        close_ret=relative_change("close", f"lag(close) OVER ({OLDEST_FIRST})"),
+        close_ret=relative_change("close", f"lag(close) OVER ({IN_TOTALS_ORDER})"),
         drawdown="1 - try_divide(close, max_close)",
     )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from barlab.functions.formulas import derive, project, summarize
+from barlab.operators.joins import look_up
 
 
 def absent(rows: DataFrame, current: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -12,14 +13,20 @@ def absent(rows: DataFrame, current: DataFrame, key: Sequence[str]) -> DataFrame
     return rows.join(current, list(key), "left_anti")
 
 
-def absent_bars(rows: DataFrame, stored: DataFrame) -> DataFrame:
+def absent_bars(rows: DataFrame, stored: DataFrame, by_symbol: bool = False) -> DataFrame:
     """The rows whose symbol and date are not stored.
 
     A symbol's stored dates are folded into one bitmap for every 64 days before they are shuffled.
+    If ``rows`` are partitioned ``by_symbol``, the bitmaps go to them and they stay where they are.
     """
     block, bit = "shiftright(unix_date(trade_date), 6)", "shiftleft(1L, unix_date(trade_date) & 63)"
     taken = summarize(derive(stored, block=block), ["symbol", "block"], days=f"bit_or({bit})")
-    compared = derive(rows, block=block).join(taken, ["symbol", "block"], "left")
+    if by_symbol:
+        blocks = "map_from_entries(collect_list(struct(block, days)))"
+        calendars = summarize(taken.where("block IS NOT NULL"), ["symbol"], blocks=blocks)
+        compared = derive(look_up(rows, calendars, ["symbol"], "left"), days=f"try_element_at(blocks, {block})")
+    else:
+        compared = derive(rows, block=block).join(taken, ["symbol", "block"], "left")
     return compared.where(f"coalesce(days, 0) & {bit} = 0").select(*rows.columns)
 
 

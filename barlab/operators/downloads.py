@@ -7,7 +7,8 @@ download id and row number are copies of each other.
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from barlab.functions.formulas import derive, project, summarize
 from barlab.operators.joins import look_up
@@ -20,6 +21,8 @@ from barlab.sources.schemas import DOWNLOAD, TICKER
 MAX_ROWS_IN_ONE_TASK = 50_000
 # With more oversized downloads than this, all downloads are treated as oversized.
 MAX_NAMED_DOWNLOADS = 1_000
+# Likewise for symbols that have too many rows in all their downloads together.
+MAX_CROWDED_SYMBOLS = 1_000
 
 # Adds, for each named formula, its last non-null value among the download's earlier rows.
 LookBack = Callable[..., DataFrame]
@@ -67,6 +70,31 @@ def find_oversized(raw: DataFrame, max_rows: int = MAX_ROWS_IN_ONE_TASK) -> str
     return f"download_id IN ({', '.join(ids)})" if ids else None
 
 
+def find_crowded(raw: DataFrame, max_rows: int = MAX_ROWS_IN_ONE_TASK) -> Column | None:
+    """A condition that matches the symbols with over ``max_rows`` rows; None if there are none.
+
+    This too runs a job at once, over a single column.
+    """
+    sizes = raw.where("symbol IS NOT NULL").groupBy("symbol").count().where(f"count > {max_rows:d}")
+    symbols = [row.symbol for row in sizes.take(MAX_CROWDED_SYMBOLS + 1)]
+    if len(symbols) > MAX_CROWDED_SYMBOLS:
+        return F.lit(True)
+    return F.col("symbol").isin(symbols) if symbols else None
+
+
+def gather_symbols(rows: DataFrame, listings: DataFrame, n_tasks: int) -> Downloads:
+    """The downloads of listed shares, all those of a symbol in the same one of ``n_tasks`` partitions."""
+    if fits_broadcast(listings):
+        listed = only_tickers(rows, listings).repartition(n_tasks, "symbol")
+    else:
+        # A join by symbol and market would shuffle the rows a second time.
+        shares = tickers(listings.repartition(n_tasks, "symbol"))
+        markets = summarize(shares, ["symbol"], markets="collect_list(market)")
+        joined = rows.repartition(n_tasks, "symbol").join(markets, "symbol")
+        listed = joined.where("array_contains(markets, market)").drop("markets")
+    return Downloads(_without_copies(listed), _look_back_whole)
+
+
 def count_row_numbers(raw: DataFrame, by: list[str]) -> DataFrame:
     """Count the rows received and the distinct rows per group, download and block of 64 rows.
 

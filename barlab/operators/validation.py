@@ -1,5 +1,6 @@
 """Deciding which downloaded rows are fit to store."""
 
+from collections.abc import Callable
 from datetime import date
 from functools import reduce
 
@@ -12,10 +13,13 @@ from barlab.functions.prices import FIRST_DELIVERED, PRICE_FAULT, PRICES
 from barlab.operators.downloads import (
     MAX_ROWS_IN_ONE_TASK,
     Downloads,
+    find_crowded,
     find_oversized,
+    gather_symbols,
     split_by_size,
 )
 from barlab.operators.ranking import first_per_group
+from barlab.runtime import tasks_for
 from barlab.sources.schemas import BAR_COLUMNS, BAR_KEY, TICKER
 
 
@@ -52,6 +56,30 @@ def validate(
     return checked.selectExpr(*rows.columns, "reason", "jump")
 
 
+def validate_by_symbol(
+    raw: DataFrame,
+    as_of: date | None,
+    listings: DataFrame,
+    choose: Callable[[DataFrame], DataFrame],
+    threshold: float = JUMP_THRESHOLD,
+    max_task_rows: int = MAX_ROWS_IN_ONE_TASK,
+    n_tasks: int | None = None,
+) -> DataFrame:
+    """The rows that ``choose`` picks for each symbol and date among those of ``validate``, partitioned by symbol.
+
+    One shuffle then serves the rules, the choice and later joins by symbol. A symbol with too many rows
+    for that is validated by many tasks, and only its chosen rows are brought together.
+    """
+    n_tasks, crowded = n_tasks or tasks_for(raw), find_crowded(raw, max_task_rows)
+    rows = drop_future(conform(raw if crowded is None else raw.where(~crowded)), as_of)
+    checked = _apply_rules(gather_symbols(rows, listings, n_tasks), threshold)
+    chosen = choose(checked.selectExpr(*rows.columns, "reason", "jump"))
+    if crowded is None:
+        return chosen
+    others = choose(validate(raw.where(crowded), as_of, listings, threshold, max_task_rows))
+    return chosen.unionByName(others.repartition(n_tasks, "symbol"))
+
+
 def kept(validated: DataFrame) -> DataFrame:
     """The rows that passed validation."""
     return validated.where("reason IS NULL")

@@ -18,7 +18,7 @@ from barlab.operators.audit import with_payload
 from barlab.operators.changes import absent, absent_bars, differences
 from barlab.operators.ranking import first_per_group
 from barlab.operators.transactions import settle_downloads
-from barlab.operators.validation import choose_bars, kept, rejected, validate
+from barlab.operators.validation import choose_bars, kept, rejected, validate, validate_by_symbol
 from barlab.runtime import cached, checkpoint, concurrently
 from barlab.sources.outputs import publish
 from barlab.sources.schemas import AUDIT_KEY, BAR_KEY, DOWNLOAD
@@ -33,7 +33,7 @@ def first_outcomes(validated: DataFrame) -> DataFrame:
 
 def new_bars(bars: Table, offered: DataFrame) -> DataFrame:
     """The offered bars, one per symbol and date, that the table lacks."""
-    return absent_bars(offered, read_around(bars, offered))
+    return absent_bars(offered, read_around(bars, offered), by_symbol=True)
 
 
 def append_bars(store: Store, outcomes: DataFrame) -> None:
@@ -55,7 +55,7 @@ def append_audit(store: Store, outcomes: DataFrame) -> None:
 def load_downloads(store: Store, raw: DataFrame, listings: DataFrame, as_of: date) -> None:
     """The standard load: add absent bars, log new rejects, and change nothing that is stored."""
     store.create()
-    with cached(first_outcomes(validate(raw, as_of, listings))) as outcomes:
+    with cached(validate_by_symbol(raw, as_of, listings, first_outcomes)) as outcomes:
         concurrently(
             store.spark, lambda: append_bars(store, outcomes), lambda: append_audit(store, outcomes)
         )

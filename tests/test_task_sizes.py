@@ -6,9 +6,10 @@ from uuid import uuid4
 
 import pytest
 
+from barlab.operators.validation import choose_bars, validate_by_symbol
 from barlab.runtime import ADVISED_SIZE_SETTING, tasks_for
 from barlab.sources import outputs, schemas, table
-from tests.support import Tables, bar, download, write_table
+from tests.support import TODAY, Tables, bar, download, listings_frame, raw_frame, values, write_table
 
 SYMBOLS = [f"{number:04d}" for number in range(12)]
 
@@ -120,3 +121,23 @@ def test_the_feature_history_is_sorted_in_parts_that_fit_a_task(outgrown, writte
 
 def test_the_tasks_of_the_models_per_symbol_follow_the_input(outgrown, configure):
     assert_tasks_follow_the_input(outgrown, configure, "per_symbol_models")
+
+
+def test_adjusting_a_refreshed_store_shuffles_no_prices_twice(outgrown, written):
+    outgrown.run("split_adjusted_bars")
+    *loads, adjusted = written
+    assert [of_prices(load) for load in loads] == [[], [], []]
+    triaging, rescaling = sorted(of_prices(adjusted))
+    assert triaging == 3 and rescaling > 16
+
+
+@pytest.mark.parametrize(("max_task_rows", "max_named"), [(100, 5), (4, 5), (4, 0)])
+def test_crowded_and_ordinary_symbols_get_the_same_bars(spark, outgrown, monkeypatch, max_task_rows, max_named):
+    monkeypatch.setattr("barlab.operators.downloads.MAX_CROWDED_SYMBOLS", max_named)
+    polled = [row for id in range(5) for row in download(id, bar(1, 10 + id), bar(2, 99), bar(3, 90 + id))]
+    quiet = download(7, bar(1, 5, "0051"), bar(2, None, "0051")) * 2
+    unlisted = download(8, bar(1, 5, "0052")) + download(9, bar(1, 5, "0053"), market="TWO")
+    listings = listings_frame(spark, "0050", "0051", "0051", "0053").where("market = 'TW'")
+    raw = raw_frame(spark, polled + quiet + unlisted)
+    chosen = validate_by_symbol(raw, TODAY, listings, choose_bars, max_task_rows=max_task_rows)
+    assert values(chosen, "symbol", "close") == [("0050", 10), ("0050", 90), ("0051", 5)]
