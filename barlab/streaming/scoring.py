@@ -12,8 +12,9 @@ from barlab.models.linear import LinearModel
 from barlab.operators.changes import absent_bars
 from barlab.operators.features import IS_ELIGIBLE
 from barlab.operators.history import date_range
+from barlab.operators.joins import join_by_symbol
 from barlab.operators.lookback import lookback_start, summarize_ranked
-from barlab.operators.rolling import summarize_every_bar
+from barlab.operators.rolling import lookback_tasks, summarize_every_bar
 from barlab.sources import schemas
 from barlab.sources.store import BY_YEAR, dated_between, read_around
 from barlab.streaming.job import StreamJob
@@ -76,14 +77,17 @@ class LiveForecasts(StreamJob):
 
     def _revise(self, history: DataFrame, new_bars: DataFrame) -> DataFrame:
         """The changes to the forecasts that have a new bar, or one between two, in their lookback."""
+        # With both sides in the same partitions, neither join shuffles the history or its summaries again.
+        n_tasks = lookback_tasks(history)
         reach = summarize(
-            new_bars,
+            new_bars.repartition(n_tasks, "symbol"),
             ["symbol"],
             due_from=f"greatest(min(trade_date), {day(self.first_date)})",
             due_until=f"date_add(max(trade_date), {LOOKBACK_DAYS - 1})",
         )
         needed = f"trade_date BETWEEN date_sub(due_from, {LOOKBACK_DAYS}) AND due_until"
-        summaries = summarize_every_bar(history.join(reach, "symbol").where(needed), after_close=True)
+        within_reach = join_by_symbol(history, reach, n_tasks).where(needed)
+        summaries = summarize_every_bar(within_reach, after_close=True, n_tasks=n_tasks)
         due = summaries.join(reach, "symbol").where("trade_date >= due_from")
         features = project(due, *schemas.BAR_KEY, change=_UPDATE_OR_WITHDRAW, **FEATURE_FORMULAS)
         return derive(self.model.predict(features), implied_close=implied_close("prediction"))

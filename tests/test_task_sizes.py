@@ -141,3 +141,9 @@ def test_crowded_and_ordinary_symbols_get_the_same_bars(spark, outgrown, monkeyp
     raw = raw_frame(spark, polled + quiet + unlisted)
     chosen = validate_by_symbol(raw, TODAY, listings, choose_bars, max_task_rows=max_task_rows)
     assert values(chosen, "symbol", "close") == [("0050", 10), ("0050", 90), ("0051", 5)]
+
+
+def test_live_forecasts_shuffle_their_history_once_and_never_its_summaries(outgrown, written):
+    outgrown.run("stream_forecasts")
+    (n_tasks,) = of_prices(written[-1])
+    assert n_tasks > 3
