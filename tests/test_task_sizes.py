@@ -147,3 +147,7 @@ def test_live_forecasts_shuffle_their_history_once_and_never_its_summaries(outgr
     outgrown.run("stream_forecasts")
     (n_tasks,) = of_prices(written[-1])
     assert n_tasks > 3
+
+
+def test_the_tasks_of_the_pooled_model_follow_the_input(outgrown, configure):
+    assert_tasks_follow_the_input(outgrown, configure, "pooled_return_model")
