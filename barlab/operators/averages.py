@@ -9,7 +9,8 @@ from barlab.defaults import MA_WINDOWS
 from barlab.functions import indicators
 from barlab.functions.formulas import derive, project
 from barlab.operators.history import OLDEST_FIRST, symbols
-from barlab.runtime import spread
+from barlab.operators.joins import join_by_symbol
+from barlab.runtime import tasks_for
 from barlab.sources.schemas import BAR_KEY
 
 _BLOCK = 20
@@ -46,7 +47,8 @@ def with_trailing_sums(
 
 def with_moving_averages(bars: DataFrame, lengths: Sequence[int] = MA_WINDOWS) -> DataFrame:
     """Add ``ma_N`` for each length, with one shuffle and one sort for all of them."""
-    counted = derive(spread(bars, "symbol"), n_so_far=f"row_number() OVER ({OLDEST_FIRST})")
+    by_symbol = bars.repartition(tasks_for(bars), "symbol")
+    counted = derive(by_symbol, n_so_far=f"row_number() OVER ({OLDEST_FIRST})")
     return _averaged(counted, lengths).drop("n_so_far")
 
 
@@ -59,14 +61,17 @@ def ma_indexes(bars: DataFrame, lengths: Sequence[int] = MA_WINDOWS) -> DataFram
     return project(with_moving_averages(bars, lengths), *BAR_KEY, "close", **indexes)
 
 
-def near_changes(bars: DataFrame, changes: DataFrame) -> DataFrame:
+def near_changes(bars: DataFrame, changes: DataFrame, n_tasks: int | None = None) -> DataFrame:
     """The inserted and updated bars, and those of ``bars`` that share a longest window with one.
 
     Each has its place in the history as ``n_so_far``. It ``is_affected`` if its own window holds a
     change; the others are needed only as the earlier part of such windows.
     """
     longest = max(MA_WINDOWS)
-    together = bars.join(symbols(changes), "symbol", "left_semi").unionByName(changes, True)
+    # With both sides in the same partitions, one shuffle serves the join, the union and the windows.
+    n_tasks = n_tasks or tasks_for(bars, changes)
+    changed = changes.repartition(n_tasks, "symbol")
+    together = join_by_symbol(bars, symbols(changed), n_tasks).unionByName(changed, True)
     # An updated bar sorts right before the one that it replaces.
     order = f"{OLDEST_FIRST}, change NULLS LAST"
     standing = derive(together, replaced=f"trade_date <=> lag(trade_date) OVER ({order})").where("NOT replaced")
@@ -80,12 +85,12 @@ def near_changes(bars: DataFrame, changes: DataFrame) -> DataFrame:
     return marked.where("is_affected OR is_needed").drop("replaced", "is_needed")
 
 
-def restate_averages(bars: DataFrame, changes: DataFrame) -> DataFrame:
+def restate_averages(bars: DataFrame, changes: DataFrame, n_tasks: int | None = None) -> DataFrame:
     """What inserted and updated bars change in the averages of ``bars``, each row with its ``change``.
 
     That is the changed bars themselves and those whose longest window holds one.
     """
-    affected = _averaged(near_changes(bars, changes), MA_WINDOWS).where("is_affected")
+    affected = _averaged(near_changes(bars, changes, n_tasks), MA_WINDOWS).where("is_affected")
     return derive(affected, change="coalesce(change, 'update')").drop("n_so_far", "is_affected")
 
 

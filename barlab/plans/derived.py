@@ -27,8 +27,11 @@ def snapshot_table(spark: SparkSession, location: str) -> Table:
     return Table(spark, location, schemas.SNAPSHOTS, ("symbol", "pred_date"), by_date).create()
 
 
-def update_ladder(ladder: Table, bars: DataFrame, take_corrections: bool = True) -> None:
-    """Work new bars, and optionally corrected ones, into the table and the averages after them."""
+def update_ladder(ladder: Table, bars: DataFrame, take_corrections: bool = True, n_tasks: int | None = None) -> None:
+    """Work new bars, and optionally corrected ones, into the table and the averages after them.
+
+    New bars that lie in ``n_tasks`` partitions by symbol are not shuffled again.
+    """
     ladder = ladder.pinned()
     if ladder.version() == 0:
         ladder.append(with_moving_averages(bars))
@@ -38,9 +41,9 @@ def update_ladder(ladder: Table, bars: DataFrame, take_corrections: bool = True)
         if take_corrections:
             changes = differences(bars, nearby, ladder.key)
         else:
-            changes = derive(absent_bars(bars, nearby), change="'insert'")
+            changes = derive(absent_bars(bars, nearby, by_symbol=True), change="'insert'")
         with cached(changes):
-            ladder.commit(restate_averages(ladder.read().selectExpr(*schemas.BAR_COLUMNS), changes))
+            ladder.commit(restate_averages(ladder.read().selectExpr(*schemas.BAR_COLUMNS), changes, n_tasks))
 
 
 def write_snapshots(

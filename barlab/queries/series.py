@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlab.functions.formulas import project
 from barlab.operators import averages, charts, features, history
-from barlab.operators.validation import choose_bars, validate
+from barlab.operators.validation import choose_bars, validate_by_symbol
 from barlab.plans import derived, exports
 from barlab.plans.analysis import CHARTED_DAYS
 from barlab.queries.common import AS_OF, downloads, read
-from barlab.runtime import scratch_folder
+from barlab.runtime import scratch_folder, tasks_for
 from barlab.sources.store import read_bars
 
 
@@ -40,10 +40,13 @@ def ma_ladder(spark: SparkSession, folder: str) -> DataFrame:
 def update_ma_ladder(spark: SparkSession, folder: str) -> DataFrame:
     """A written table of averages after the downloads' new and late bars are worked in."""
     ladder = derived.ladder_table(spark, scratch_folder(spark, "ladder"))
-    derived.update_ladder(ladder, read_bars(spark, folder))
+    stored = read_bars(spark, folder)
+    derived.update_ladder(ladder, stored)
     before = ladder.version()
     raw, listings, as_of = downloads(spark, folder)
-    derived.update_ladder(ladder, choose_bars(validate(raw, as_of, listings)), take_corrections=False)
+    n_tasks = tasks_for(stored, raw)
+    offered = validate_by_symbol(raw, as_of, listings, choose_bars, n_tasks=n_tasks)
+    derived.update_ladder(ladder, offered, take_corrections=False, n_tasks=n_tasks)
     return project(ladder.read_with_origin(), *ladder.columns, is_affected=f"commit > {before}")
 
 

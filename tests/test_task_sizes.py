@@ -151,3 +151,9 @@ def test_live_forecasts_shuffle_their_history_once_and_never_its_summaries(outgr
 
 def test_the_tasks_of_the_pooled_model_follow_the_input(outgrown, configure):
     assert_tasks_follow_the_input(outgrown, configure, "pooled_return_model")
+
+
+def test_updating_averages_shuffles_the_held_bars_once_and_the_new_ones_no_more(outgrown, written):
+    outgrown.run("update_ma_ladder")
+    (n_tasks,) = of_prices(written[-1])
+    assert n_tasks > 8
