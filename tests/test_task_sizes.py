@@ -157,3 +157,7 @@ def test_updating_averages_shuffles_the_held_bars_once_and_the_new_ones_no_more(
     outgrown.run("update_ma_ladder")
     (n_tasks,) = of_prices(written[-1])
     assert n_tasks > 8
+
+
+def test_the_tasks_of_the_worst_drawdowns_follow_the_input(outgrown, configure):
+    assert_tasks_follow_the_input(outgrown, configure, "worst_drawdowns")
