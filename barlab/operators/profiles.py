@@ -15,7 +15,7 @@ PERCENT_POINTS = (1, 5, 25, 50, 75, 95, 99)
 # A KLL sketch of this size misses a rank by under 0.03% of the values, with 99% confidence.
 SKETCH_SIZE = 10_000
 # The partitions' sketches are first merged in this many lanes, so that no task gets them all.
-MERGE_LANES = 256
+MERGE_LANES = 32
 
 
 def feature_profile(snapshots: DataFrame) -> DataFrame:

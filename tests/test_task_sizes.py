@@ -161,3 +161,7 @@ def test_updating_averages_shuffles_the_held_bars_once_and_the_new_ones_no_more(
 
 def test_the_tasks_of_the_worst_drawdowns_follow_the_input(outgrown, configure):
     assert_tasks_follow_the_input(outgrown, configure, "worst_drawdowns")
+
+
+def test_the_tasks_of_the_feature_quantiles_follow_the_input(outgrown, configure):
+    assert_tasks_follow_the_input(outgrown, configure, "approx_feature_quantiles")
