@@ -165,3 +165,7 @@ def test_the_tasks_of_the_worst_drawdowns_follow_the_input(outgrown, configure):
 
 def test_the_tasks_of_the_feature_quantiles_follow_the_input(outgrown, configure):
     assert_tasks_follow_the_input(outgrown, configure, "approx_feature_quantiles")
+
+
+def test_the_tasks_of_the_feature_correlations_follow_the_input(outgrown, configure):
+    assert_tasks_follow_the_input(outgrown, configure, "feature_correlations")
