@@ -169,3 +169,7 @@ def test_the_tasks_of_the_feature_quantiles_follow_the_input(outgrown, configure
 
 def test_the_tasks_of_the_feature_correlations_follow_the_input(outgrown, configure):
     assert_tasks_follow_the_input(outgrown, configure, "feature_correlations")
+
+
+def test_the_tasks_of_the_feature_selection_follow_the_input(outgrown, configure):
+    assert_tasks_follow_the_input(outgrown, configure, "forward_feature_selection")
