@@ -173,3 +173,7 @@ def test_the_tasks_of_the_feature_correlations_follow_the_input(outgrown, config
 
 def test_the_tasks_of_the_feature_selection_follow_the_input(outgrown, configure):
     assert_tasks_follow_the_input(outgrown, configure, "forward_feature_selection")
+
+
+def test_the_tasks_of_the_signal_outcomes_follow_the_input(outgrown, configure):
+    assert_tasks_follow_the_input(outgrown, configure, "signal_outcomes")
