@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from barlab.defaults import MARKETS
 from barlab.functions.formulas import project, summarize
 from barlab.operators import audit
-from barlab.operators.validation import choose_bars, validate
+from barlab.operators.validation import choose_bars, validate, validate_by_symbol
 from barlab.plans import corrections, load
 from barlab.queries.common import AS_OF, downloads, landed_files, read, scratch_store
 from barlab.runtime import cached, scratch_folder
 from barlab.sources.folders import ConcurrentWriteError
 from barlab.sources.outputs import publish
-from barlab.sources.schemas import AUDIT_KEY, BAR_COLUMNS, BAR_KEY
+from barlab.sources.schemas import AUDIT_KEY, BAR_COLUMNS
 from barlab.sources.store import Store, read_bars
 
 
@@ -125,16 +125,14 @@ def overlapping_loads(spark: SparkSession, folder: str) -> DataFrame:
     slow, fast = (listings.where(f"market = '{market}'") for market in MARKETS)
     store = _existing_store(spark, folder)
     as_read = store.bars.pinned()
-    with cached(choose_bars(validate(raw, as_of, slow))) as offered:
+    with cached(validate_by_symbol(raw, as_of, slow, choose_bars)) as offered:
         prepared = load.new_bars(as_read, offered)
         load.load_downloads(store, raw, fast, as_of)
         store.bars.compact()
         with suppress(ConcurrentWriteError):
             as_read.append(prepared)
     load.load_downloads(store, raw, slow, as_of)
-    old_keys = project(as_read.read(), *BAR_KEY, was_stored="true")
-    marked = store.bars.read().join(old_keys, list(BAR_KEY), "left")
-    return project(marked, *BAR_COLUMNS, is_new="was_stored IS NULL")
+    return project(store.bars.read_with_origin(), *BAR_COLUMNS, is_new=f"changed_in > {as_read.version()}")
 
 
 def restore_rejected_bars(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,7 +85,10 @@ class Table:
         return self.read_with_origin(where).selectExpr(*self.columns)
 
     def read_with_origin(self, where: str | Column = "true") -> DataFrame:
-        """The current rows, each with the ``commit`` and the ``change`` that wrote it."""
+        """The current rows, each with the ``commit`` and the ``change`` that wrote it.
+
+        ``changed_in`` is the commit that inserted or last updated the row, which compaction leaves as it is.
+        """
         return self._resolve(self._history().in_force(), where)
 
     def changes_since(self, version: int) -> DataFrame:
@@ -126,7 +129,7 @@ class Table:
         pieces = table._history().in_force()
         n_commits = Counter(partition for _, partition in {(p.commit, p.partition) for p in pieces})
         if crowded := [piece for piece in pieces if n_commits[piece.partition] >= min_commits]:
-            table._write(derive(table._resolve(crowded), change="'base'"), table.position())
+            table._write(derive(table._resolve(crowded), change="'base'"), table.position(), "changed_in")
 
     def superseded_folders(self) -> list[str]:
         """The folders that compaction has made redundant, to be removed in this order."""
@@ -138,11 +141,11 @@ class Table:
         redundant |= {(p.commit, p.folder) for p in set(history.pieces) - in_force if p.commit not in unused}
         return [f"{self.location}/{folder}" for _, folder in sorted(redundant)]
 
-    def _write(self, changes: DataFrame, position: int | None) -> None:
+    def _write(self, changes: DataFrame, position: int | None, *carried: str) -> None:
         target = f"{self.location}/commit={self._history().next_commit}"
         subfolders = ["change", *self.partitions]
         in_files = [name for name in self.columns if name not in self.partitions]
-        laid_out = project(changes, *in_files, "change", **self.partitions)
+        laid_out = project(changes, *in_files, *carried, "change", **self.partitions)
         with folders.staging(self.spark, self.location) as staged:
             write_parquet(laid_out.sortWithinPartitions(*subfolders, *self.key), staged, subfolders)
             folders.touch(self.spark, f"{staged}/{FINISHED}{'' if position is None else f'_{position}'}")
@@ -188,10 +191,10 @@ class Table:
             older = rows.where(f"commit < {revising[-1]}").join(revised, list(self.key), "left")
             standing = older.where("revised_in IS NULL OR commit >= revised_in").drop("revised_in")
             rows = standing.unionByName(rows.where(f"commit >= {revising[-1]}"))
-        return rows.selectExpr(*self.columns, "commit", "change")
+        return project(rows, *self.columns, "commit", "change", changed_in="coalesce(changed_in, commit)")
 
     def _scan(self, pieces: Sequence[Piece]) -> DataFrame:
-        schema = f"{self.schema}, commit INT, change STRING"
+        schema = f"{self.schema}, changed_in INT, commit INT, change STRING"
         if not pieces:
             return derive(local_frame(self.spark, [], schema), **self.partitions)
         paths = (f"{self.location}/{piece.folder}" for piece in pieces)

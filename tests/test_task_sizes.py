@@ -177,3 +177,19 @@ def test_the_tasks_of_the_feature_selection_follow_the_input(outgrown, configure
 
 def test_the_tasks_of_the_signal_outcomes_follow_the_input(outgrown, configure):
     assert_tasks_follow_the_input(outgrown, configure, "signal_outcomes")
+
+
+def test_new_bars_are_told_from_compacted_ones_without_a_shuffle(outgrown):
+    bars = outgrown.run("overlapping_loads")
+    assert shuffles_behind(bars) == []
+    assert values(bars.groupBy("is_new").count(), "is_new", "count") == [(False, 300), (True, 60)]
+
+
+def test_compaction_keeps_the_commit_that_changed_each_row(spark, tmp_path):
+    held = table.Table(spark, str(tmp_path), "id BIGINT", ("id",)).create()
+    held.append(spark.range(2))
+    held.append(spark.range(2, 3))
+    held.compact()
+    held.commit(spark.range(1, 2).selectExpr("id", "'update' AS change"))
+    held.compact()
+    assert values(held.read_with_origin(), "id", "commit", "changed_in") == [(0, 5, 1), (1, 5, 4), (2, 5, 2)]
