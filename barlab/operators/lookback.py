@@ -23,6 +23,8 @@ from barlab.defaults import LOOKBACK_DAYS, MA_WINDOWS, RECENT_BARS
 from barlab.functions.formulas import day, days, derive, project, summarize
 from barlab.functions.indicators import earlier, ratio
 from barlab.operators.history import NEWEST_FIRST, date_range
+from barlab.operators.joins import join_by_symbol
+from barlab.runtime import tasks_for
 
 # A return needs the last two bars, and an acceleration a third.
 BARS_BACK = (0, 1, 2)
@@ -100,7 +102,10 @@ def _summarize_scan(bars: DataFrame, dates: list[date], only: DataFrame | None =
     )
     values, wanted = ["symbol", "trade_date", "close", "volume"], _IN_LOOKBACK
     if only is not None:
-        period = period.join(summarize(only, ["symbol"], due="collect_set(pred_date)"), "symbol")
+        # The bars are sorted for the join, and again with their due dates for the ranks.
+        n_tasks = tasks_for(bars, copies=2)
+        due = summarize(only.repartition(n_tasks, "symbol"), ["symbol"], due="collect_set(pred_date)")
+        period = join_by_symbol(period, due, n_tasks)
         values, wanted = [*values, "due"], f"{wanted} AND array_contains(due, pred_date)"
     ranked = project(period, *values, views=f"array({views})").selectExpr(*values, "inline(views)")
     return summarize_ranked(ranked.where(wanted), ["symbol", "pred_date"])

@@ -10,7 +10,7 @@ from barlab.operators.averages import restate_averages, with_moving_averages
 from barlab.operators.changes import absent_bars, differences
 from barlab.operators.features import snapshots
 from barlab.operators.lookback import lookbacks_holding
-from barlab.runtime import cached
+from barlab.runtime import cached, tasks_for
 from barlab.sources import schemas
 from barlab.sources.store import BY_YEAR, read_around
 from barlab.sources.table import Table
@@ -52,7 +52,8 @@ def write_snapshots(
     """Replace the snapshots of the given dates, leaving all other dates as they are."""
     table = table.pinned()
     outdated = table.read().where(is_any_day("pred_date", pred_dates)).select(*table.key)
-    changes = derive(snapshots(bars, pred_dates), change="'insert'").unionByName(
+    by_symbol = bars.repartition(tasks_for(bars), "symbol")
+    changes = derive(snapshots(by_symbol, pred_dates), change="'insert'").unionByName(
         derive(outdated, change="'delete'"), allowMissingColumns=True
     )
     table.commit(changes, position)

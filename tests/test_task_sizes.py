@@ -193,3 +193,8 @@ def test_compaction_keeps_the_commit_that_changed_each_row(spark, tmp_path):
     held.commit(spark.range(1, 2).selectExpr("id", "'update' AS change"))
     held.compact()
     assert values(held.read_with_origin(), "id", "commit", "changed_in") == [(0, 5, 1), (1, 5, 4), (2, 5, 2)]
+
+
+def test_snapshots_are_restated_in_parts_that_fit_a_task(outgrown, written):
+    outgrown.run("update_snapshots")
+    assert max(of_prices(written[-1])) > 8
