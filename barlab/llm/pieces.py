@@ -4,20 +4,29 @@ import os
 import string
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from barlab.llm.batches import cut_bytes, cut_values, flat_bytes
 
 MEMORY_BYTES = 64 * 2**20
 _BYTES_PER_SLOT = 16
 _WORDS_PER_TEXT = 256
+_PLAIN_WORDS_PER_TEXT = 64
 _MARKER = " 0"
 _IDS = pa.list_(pa.int32())
 
+_CLIP_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# The Latin, Greek and Cyrillic letters that stay letters in lower case. None combines with the one before it.
+_PLAIN_LETTERS = "".join(letter for letter in map(chr, range(0x530)) if letter.lower().isalpha())
+_PLAIN_WORD = rf"^[ \n]?[{_PLAIN_LETTERS}]+$"
+_IS_TWO_BYTE_LETTER = np.zeros((256, 256), bool)
+_IS_TWO_BYTE_LETTER[tuple(zip(*(letter.encode() for letter in _PLAIN_LETTERS if not letter.isascii())))] = True
+
 _MAYBE_SPACE, _SPACE, _OTHER, _LETTER, _STOP = range(5)
 _KINDS = np.full(256, _OTHER, np.uint8)
 # Control characters, and the bytes with which the UTF-8 of all other white space begins.
@@ -32,6 +41,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _prepares_like_clip(tokenizer: Tokenizer) -> bool:
+    """Whether its normalizer and pre-tokenizer are exactly those of CLIP."""
+    one_space = normalizers.Replace(Regex(r"\s+"), " ")
+    split = pre_tokenizers.Split(Regex(_CLIP_PATTERN), "removed", invert=True)
+    to_characters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    steps = (
+        (tokenizer.normalizer, normalizers.Sequence([normalizers.NFC(), one_space, normalizers.Lowercase()])),
+        (tokenizer.pre_tokenizer, pre_tokenizers.Sequence([split, to_characters])),
+    )
+    return all(own is not None and own.__getstate__() == clip.__getstate__() for own, clip in steps)
+
+
 class PieceEncoder:
     """Gives the same ids as ``tokenizer``, without special tokens added, several times faster.
 
@@ -50,15 +71,28 @@ class PieceEncoder:
         data, bounds = flat_bytes(texts)
         cuts = np.zeros(len(data) + 1, bool)
         if self.by_word:
-            kind = np.frombuffer(data.tobytes().translate(_KINDS.tobytes()), np.uint8)
+            kind = np.frombuffer(data.tobytes().translate(self._kinds), np.uint8)
             cuts[:-2] = (kind[:-1] == _SPACE) & (kind[1:] > _SPACE)
-            cuts[1:-1] |= (kind[:-1] == _LETTER) & (kind[1:] == _STOP)
+            ends = np.flatnonzero(kind[1:] == _STOP)
+            cuts[ends + 1] = (kind[ends] == _LETTER) | _IS_TWO_BYTE_LETTER[data[ends - 1], data[ends]]
         cuts[bounds] = True
         starts = np.flatnonzero(cuts)
         pieces = cut_bytes(data, starts).dictionary_encode()
         ids = self._ids_of(pieces.dictionary).take(pieces.indices)
         return cut_values(ids.values, ids.offsets.to_numpy()[np.searchsorted(starts, bounds)])
 
+    @cached_property
+    def _added_tokens(self) -> list[str]:
+        return [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+
+    @cached_property
+    def _kinds(self) -> bytes:
+        """The kind of each byte. Any other ASCII mark also stops a word, unless an added token has it."""
+        kinds = _KINDS.copy()
+        # To an added token that must stand as a single word, an underscore is part of the word.
+        kinds[[ord(mark) for mark in set(string.punctuation).difference("_", *self._added_tokens)]] = _STOP
+        return kinds.tobytes()
+
     def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
         if self.row_in_slot is None or self.known_pieces.nbytes + self.known_ids.nbytes > self.memory_bytes:
             # Free slots point to the empty piece, which no text has.
@@ -68,9 +102,15 @@ class PieceEncoder:
         rows = self.row_in_slot[slots]
         missing = pc.indices_nonzero(pc.not_equal(self.known_pieces.take(rows), pieces)).to_numpy()
         unknown = pieces.take(missing).cast(pa.large_string())
-        is_word = pc.match_substring_regex(unknown, r"^[ \n]\pL+$").to_numpy(False) & self.by_word
-        ids = [*self._encode_joined(unknown.filter(is_word)), *self._encode_apart(unknown.filter(~is_word))]
-        missing = np.concatenate([missing[is_word], missing[~is_word]])
+        is_plain = self._is_plain(unknown)
+        is_word = pc.match_substring_regex(unknown, r"^[ \n]\pL+$").to_numpy(False) & self.by_word & ~is_plain
+        is_other = ~(is_plain | is_word)
+        ids = [
+            *self._encode_plain(unknown.filter(is_plain)),
+            *self._encode_joined(unknown.filter(is_word)),
+            *self._encode_apart(unknown.filter(is_other)),
+        ]
+        missing = np.concatenate([missing[is_plain], missing[is_word], missing[is_other]])
         rows[missing] = len(self.known_ids) + np.arange(len(missing))
         self.known_pieces = pa.concat_arrays([self.known_pieces, pieces.take(missing)])
         self.known_ids = pa.concat_arrays([self.known_ids, *ids])
@@ -88,16 +128,51 @@ class PieceEncoder:
         if suffix := getattr(self.tokenizer.model, "end_of_word_suffix", None):
             is_end[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
             return "", 0, is_end
-        (marker_ids,) = self._library([_MARKER])
+        (marker_ids,) = _library(self.tokenizer, [_MARKER])
         is_end[marker_ids[-1:]] = True
         return _MARKER, len(marker_ids), is_end
 
+    @cached_property
+    def _spellings(self) -> list[str] | None:
+        """By code point, what the tokenizer makes of each plain letter before its model sees it.
+
+        None unless a word of such letters is known to reach the model whole, as their spellings in a row.
+        """
+        marks_ends = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        adds_words = any(set(token).isdisjoint(string.punctuation) for token in self._added_tokens)
+        if not self.by_word or not marks_ends or adds_words or not _prepares_like_clip(self.tokenizer):
+            return None
+        normalize, split = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        spellings = [" "] * (ord(_PLAIN_LETTERS[-1]) + 1)
+        for letter in _PLAIN_LETTERS:
+            ((spellings[ord(letter)], _),) = split(normalize(letter))
+        return spellings
+
+    def _is_plain(self, pieces: pa.Array) -> np.ndarray:
+        if self._spellings is None:
+            return np.zeros(len(pieces), bool)
+        return pc.match_substring_regex(pieces, _PLAIN_WORD).to_numpy(False)
+
+    def _encode_plain(self, words: pa.Array) -> Iterator[pa.ListArray]:
+        """Words spelled for the tokenizer's model. Normalizing and splitting each would double their cost."""
+        *_, is_end = self._word_ends
+        merger = Tokenizer(self.tokenizer.model)
+        merger.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        bare, step = pc.ascii_ltrim_whitespace(words).to_numpy(False).tolist(), _PLAIN_WORDS_PER_TEXT
+        texts = (" ".join(bare[at : at + step]).translate(self._spellings) for at in range(0, len(bare), step))
+        ids = np.fromiter(chain.from_iterable(_library(merger, [text])[0] for text in texts), np.int32)
+        ends = np.flatnonzero(is_end[ids]) + 1
+        if len(ends) == len(words):
+            yield cut_values(ids, np.append(0, ends))
+        else:
+            yield from self._encode_apart(words)
+
     def _encode_joined(self, words: pa.Array) -> Iterator[pa.ListArray]:
         """Many words as one text, which more than halves their cost."""
         marker, marker_length, is_end = self._word_ends
         for start in range(0, len(words), _WORDS_PER_TEXT):
             some = words.slice(start, _WORDS_PER_TEXT)
-            (ids,) = self._library([marker.join([*some.to_numpy(zero_copy_only=False), ""])])
+            (ids,) = _library(self.tokenizer, [marker.join([*some.to_numpy(zero_copy_only=False), ""])])
             ids = np.array(ids, np.int32)
             ends = np.flatnonzero(is_end[ids]) + 1
             if len(ends) != len(some):
@@ -109,9 +184,10 @@ class PieceEncoder:
 
     def _encode_apart(self, pieces: pa.Array) -> Iterator[pa.ListArray]:
         for start in range(0, len(pieces), _WORDS_PER_TEXT):
-            yield pa.array(self._library(pieces.slice(start, _WORDS_PER_TEXT).to_pylist()), _IDS)
+            yield pa.array(_library(self.tokenizer, pieces.slice(start, _WORDS_PER_TEXT).to_pylist()), _IDS)
+
 
-    def _library(self, texts: list[str]) -> list[list[int]]:
-        # Spark gives a task one core, so the library's own threads would only compete with other tasks.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+def _library(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    # Spark gives a task one core, so the library's own threads would only compete with other tasks.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

@@ -54,57 +54,69 @@ def compress(tokens: np.ndarray, min_count: int = MIN_COUNT, min_gain: float = M
     """Replace pairs that occur ``min_count`` times, until a pass saves under ``min_gain`` of the symbols."""
     used = np.bincount(tokens) > 0
     terminals = np.flatnonzero(used)
-    sequence = (np.cumsum(used) - 1)[tokens]
+    # Nothing is moved between passes: a symbol stands at the first and the last of the tokens that it covers.
+    symbols = (np.cumsum(used, dtype=np.int32) - 1).take(tokens)
+    is_first, size = np.ones(len(tokens), bool), len(tokens)
     rules, lengths = [np.zeros((0, 2), np.int64)], np.ones(len(terminals), np.int64)
-    # A pair of old symbols never becomes more frequent, so a place that held a rare one is left out.
+    # A place is the gap after a token. Joining symbols on either side never makes the pair across it more
+    # frequent, so a place that held a rare pair is left out for good.
     places = np.arange(max(len(tokens) - 1, 0))
     while True:
-        places, pair_at, pairs = _frequent_pairs(sequence, places, len(lengths), min_count)
-        chosen, chosen_pair = _without_overlaps(places, pair_at, len(sequence))
+        places, pair_at, pairs = _frequent_pairs(symbols, places, len(lengths), min_count)
+        left_lengths, right_lengths = lengths[pairs.T]
+        chosen = _without_overlaps(pair_at, np.diff(places) == right_lengths.take(pair_at[:-1]))
+        chosen_pair = pair_at.take(chosen)
         worthwhile = np.bincount(chosen_pair, minlength=len(pairs)) >= min_count
-        taken = np.flatnonzero(worthwhile[chosen_pair])
-        chosen, new_rules = chosen[taken], pairs[worthwhile]
-        sequence[chosen] = (len(lengths) - 1 + np.cumsum(worthwhile))[chosen_pair[taken]]
-        rules.append(new_rules)
-        lengths = np.concatenate([lengths, lengths[new_rules].sum(axis=1)])
-
-        stays, promising = np.ones(len(sequence), bool), np.zeros(len(sequence), bool)
-        stays[chosen + 1] = False
-        promising[places] = promising[chosen - 1] = True
-        remaining = np.flatnonzero(stays)
-        sequence, places = sequence[remaining], np.flatnonzero(promising[remaining[:-1]])
-        if len(chosen) <= min_gain * len(sequence):
+        chosen = chosen.compress(worthwhile.take(chosen_pair))
+
+        closed, pair = places.take(chosen), pair_at.take(chosen).astype(np.intp)
+        joined = (len(lengths) - 1 + np.cumsum(worthwhile, dtype=np.int32)).take(pair)
+        symbols[closed - (left_lengths - 1).take(pair)] = symbols[closed + right_lengths.take(pair)] = joined
+        is_first[1:][closed] = False
+        rules.append(pairs[worthwhile])
+        lengths = np.concatenate([lengths, (left_lengths + right_lengths)[worthwhile]])
+        size -= len(chosen)
+        if len(chosen) <= min_gain * size:
+            sequence = symbols.compress(is_first).astype(np.int64)
             return Grammar(terminals, np.concatenate(rules), lengths[len(terminals) :], sequence)
+        places[chosen] = -1
+        places = places.compress(places >= 0)
 
 
-def _frequent_pairs(sequence: np.ndarray, places: np.ndarray, n_symbols: int, min_count: int):
-    """The places of frequent pairs, the pair at each, and those pairs from least to most frequent."""
-    symbol_bits, place_bits = n_symbols.bit_length(), len(sequence).bit_length()
+def _frequent_pairs(symbols: np.ndarray, places: np.ndarray, n_symbols: int, min_count: int):
+    """The places of frequent pairs in order, the pair at each, and those pairs from least to most frequent."""
+    symbol_bits, place_bits = n_symbols.bit_length(), len(places).bit_length()
     if 2 * symbol_bits + place_bits > 63:
         raise ValueError("Too many tokens for one grammar")
-    packed = (sequence[places] << symbol_bits | sequence[1:][places]) << place_bits | places
+    packed = symbols.take(places).astype(np.int64)
+    packed <<= symbol_bits
+    packed |= symbols[1:].take(places)
+    packed <<= place_bits
+    packed |= np.arange(len(places))
     packed.sort()
     keys = packed >> place_bits
     firsts = np.flatnonzero(np.concatenate([[len(keys) > 0], keys[1:] != keys[:-1]]))
     counts = np.diff(firsts, append=len(keys))
-    frequent = counts >= min_count
-    places = packed[np.repeat(frequent, counts)] & (2**place_bits - 1)
-    keys, counts = keys[firsts[frequent]], counts[frequent]
+    frequent = np.flatnonzero(counts >= min_count)
+    keys = keys[firsts[frequent]]
     # Ties go by a hash. In order of ids, a repeated run of rising ids would yield one pair per pass.
-    order = np.argsort(counts << 32 | (keys * 0x2545F4914F6CDD1D >> 32) & (2**32 - 1), kind="stable")
-    priority = np.empty(len(order), np.int32)
-    priority[order] = np.arange(len(order))
-    return places, np.repeat(priority, counts), np.stack(np.divmod(keys[order], 2**symbol_bits), axis=1)
-
-
-def _without_overlaps(places: np.ndarray, pair_at: np.ndarray, size: int):
-    """The places, with their pairs, where no overlapping pair is more frequent."""
-    priority = np.full(size + 1, -1, np.int32)
-    priority[1:][places] = pair_at
-    before, here, after = priority[:-2], priority[1:-1], priority[2:]
-    chosen = np.flatnonzero((here >= 0) & (here >= before) & (here >= after))
+    order = np.argsort(counts[frequent] << 32 | (keys * 0x2545F4914F6CDD1D >> 32) & (2**32 - 1), kind="stable")
+    priority = np.full(len(counts), -1, np.int32)
+    priority[frequent[order]] = np.arange(len(order))
+    packed &= 2**place_bits - 1
+    pair_at = np.empty(len(places), np.int32)
+    pair_at[packed] = np.repeat(priority, counts)
+    kept = np.flatnonzero(pair_at >= 0)
+    return places.take(kept), pair_at.take(kept), np.stack(np.divmod(keys[order], 2**symbol_bits), axis=1)
+
+
+def _without_overlaps(pair_at: np.ndarray, overlaps_next: np.ndarray) -> np.ndarray:
+    """Which of the pairs, given in order of their places, overlap no more frequent one."""
+    wins = np.ones(len(pair_at), bool)
+    wins[:-1] = ~(overlaps_next & (pair_at[:-1] < pair_at[1:]))
+    wins[1:] &= ~(overlaps_next & (pair_at[:-1] > pair_at[1:]))
     # Neighbours tie only in a run of one symbol, of which every second pair is taken.
-    tied = np.flatnonzero(np.diff(chosen) == 1) + 1
+    tied = np.flatnonzero(overlaps_next & wins[:-1] & wins[1:]) + 1
     run_starts = np.maximum.accumulate(np.where(np.diff(tied, prepend=-1) > 1, tied, 0))
-    chosen = np.delete(chosen, tied[(tied - run_starts) % 2 == 0])
-    return chosen, here[chosen]
+    wins[tied[(tied - run_starts) % 2 == 0]] = False
+    return np.flatnonzero(wins)

@@ -1,9 +1,11 @@
 """Byte-level BPE against tiktoken, and token files and their grammars by exact round trips."""
 
 import base64
+import string
 import zlib
 from itertools import accumulate
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer, normalizers
 
 from barlab.llm import bpe, pieces, repair, token_files
 from barlab.llm.pieces import PieceEncoder, tokenizer_file
@@ -68,6 +70,45 @@ def test_a_full_memory_and_shared_slots_change_no_id(word_tokenizer, monkeypatch
     assert len(encoder.known_pieces) < 500 and len(encoder.row_in_slot) == 16
 
 
+def test_plain_words_are_not_normalized_and_split_one_by_one(word_tokenizer):
+    parts = {name: getattr(word_tokenizer, name) for name in ("model", "normalizer", "pre_tokenizer")}
+    watched = Mock(wraps=word_tokenizer, **parts)
+    text = " ".join(["Straße", "CAFÉ\nΟΔΟΣ", "Привет", *prose(1, 500), "42"])
+    assert PieceEncoder(watched).encode(pa.array([text])).to_pylist() == [word_tokenizer.encode(text).ids]
+    assert [piece for call in watched.encode_batch_fast.call_args_list for piece in call.args[0]] == [" 42"]
+
+
+def test_a_word_is_encoded_once_whatever_mark_follows_it(word_tokenizer):
+    encoder = PieceEncoder(word_tokenizer)
+    encoder.encode(pa.array([f" café{mark} tea{mark}" for mark in '.,)"*']))
+    assert [piece.decode() for piece in encoder.known_pieces.to_pylist() if len(piece) > 1] == [" café", " tea"]
+
+
+def test_every_letter_keeps_its_ids_in_a_word_and_before_a_mark(encoders, by_tiktoken, word_tokenizer):
+    texts = [f"{letter} A{letter}{letter}z {letter}. b{letter}'s {letter})" for letter in map(chr, range(0x1200))]
+    texts += [f"a{mark} é{mark}s İ{mark} b{mark}\u0338" for mark in string.punctuation]
+    texts += ["\u1100\u1161\u11a8", "a<|endoftext|>é<|ENDOFTEXT|>"]
+    byte_ids, word_ids = (encoder.encode(pa.array(texts)).to_pylist() for encoder in encoders)
+    assert byte_ids == [by_tiktoken.encode_ordinary(text) for text in texts]
+    assert word_ids == [word_tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: tokenizer.add_tokens([AddedToken("thin", single_word=True)]),
+        lambda tokenizer: tokenizer.add_special_tokens(["[MASK]"]),
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.Replace("th", "d")),
+    ],
+    ids=["added word", "added marks", "other normalizer"],
+)
+def test_a_changed_tokenizer_keeps_its_own_ids(change):
+    tokenizer = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+    change(tokenizer)
+    text = "A thin thing, thin_ice and the[MASK] Path"
+    assert PieceEncoder(tokenizer).encode(pa.array([text])).to_pylist() == [tokenizer.encode(text).ids]
+
+
 def test_ids_offsets_and_the_round_trip(spark, vocabulary, by_tiktoken):
     docs = with_extras(documents(spark, ((None, text) for text in TEXTS + TEXTS[:1])), "token_ids", "a.b")
     tokenizer = vocabulary.tokenizer()
@@ -104,6 +145,15 @@ def test_repeats_become_nested_rules():
     assert len(repair.compress(np.full(4096, 5)).sequence) <= 8
 
 
+def test_a_place_that_held_a_rare_pair_is_not_counted_again(monkeypatch):
+    count = Mock(wraps=repair._frequent_pairs)
+    monkeypatch.setattr(repair, "_frequent_pairs", count)
+    tokens = [token for unique in range(2, 102) for token in (0, 1, unique)]
+    grammar = repair.compress(np.array(tokens))
+    assert (grammar.rules.tolist(), grammar.tokens().tolist()) == ([[0, 1]], tokens)
+    assert [len(call.args[1]) for call in count.call_args_list] == [299, 0]
+
+
 def test_token_files_hold_the_stream_in_order(spark, word_tokenizer, tmp_path, many_partitions):
     rows = [*enumerate(TEXTS), *((number, " ".join(prose(number, 40))) for number in range(10, 90))]
     rows += [rows[-1], (None, "last of all")]
